@@ -17,7 +17,8 @@ from stockpile.functions import expressions as X
 WAREHOUSE_TYPES = ("RECEIPT", "TRANSFER_IN", "TRANSFER_OUT", "ADJUSTMENT")
 ECOMMERCE_TYPES = ("RESERVATION", "RELEASE", "FULFILLMENT")
 
-_NULL_TEXT = F.lit(None).cast("string")
+def _null_text() -> F.Column:
+    return F.lit(None).cast("string")
 
 
 def _one_per_seq(feed: DataFrame) -> DataFrame:
@@ -40,8 +41,8 @@ def normalize_warehouse_feed(movements: DataFrame, distinct: bool = True) -> Dat
         _units().alias("quantity_delta"),
         F.lit("WMS").alias("source_system"),
         F.col("moved_at").alias("event_ts"),
-        _NULL_TEXT.alias("correlation_id"),
-        _NULL_TEXT.alias("user_id"),
+        _null_text().alias("correlation_id"),
+        _null_text().alias("user_id"),
         F.col("note").alias("reason"),
     )
 
@@ -58,9 +59,9 @@ def normalize_store_feed(tickets: DataFrame, distinct: bool = True) -> DataFrame
         _units().alias("quantity_delta"),
         F.lit("POS").alias("source_system"),
         F.col("rung_at").alias("event_ts"),
-        _NULL_TEXT.alias("correlation_id"),
+        _null_text().alias("correlation_id"),
         F.col("cashier").alias("user_id"),
-        _NULL_TEXT.alias("reason"),
+        _null_text().alias("reason"),
     )
 
 
@@ -77,8 +78,8 @@ def normalize_ecommerce_feed(messages: DataFrame, distinct: bool = True) -> Data
         F.lit("ECOMMERCE").alias("source_system"),
         F.timestamp_micros(F.col("epoch_micros")).alias("event_ts"),
         F.col("order_id").alias("correlation_id"),
-        _NULL_TEXT.alias("user_id"),
-        _NULL_TEXT.alias("reason"),
+        _null_text().alias("user_id"),
+        _null_text().alias("reason"),
     )
 
 

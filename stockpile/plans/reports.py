@@ -14,7 +14,8 @@ from stockpile import schemas
 from stockpile.functions import expressions as X
 from stockpile.operators.segments import running_sum_in_key
 
-_ZERO = F.lit(0).cast("bigint")
+def _zero() -> F.Column:
+    return F.lit(0).cast("bigint")
 
 
 def sku_network_availability(stock: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def sku_network_availability(stock: DataFrame) -> DataFrame:
         F.sum("reserved").alias("reserved"),
         F.sum("in_transit").alias("in_transit"),
         F.sum("available_to_sell").alias("available_to_sell"),
-        F.coalesce(F.sum(F.when(F.col("location_id") == "ONLINE", F.col("available_to_sell"))), _ZERO).alias(
+        F.coalesce(F.sum(F.when(F.col("location_id") == "ONLINE", F.col("available_to_sell"))), _zero()).alias(
             "online_available"
         ),
     )
@@ -164,7 +165,7 @@ def daily_demand(deduped: DataFrame) -> DataFrame:
     events = deduped.where(X.abs_quantity_in_range(q)).withColumn("event_date", F.to_date(F.col("event_ts")))
 
     def total(expr):
-        return F.coalesce(F.sum(expr), _ZERO)
+        return F.coalesce(F.sum(expr), _zero())
 
     return events.groupBy("record_key", "event_date").agg(
         total(F.when(t == "SALE", F.abs(q))).alias("sold"),
@@ -182,8 +183,8 @@ def transfer_reconciliation(deduped: DataFrame) -> DataFrame:
         t.isin("TRANSFER_OUT", "TRANSFER_IN") & F.col("correlation_id").isNotNull() & X.abs_quantity_in_range(q)
     )
     agg = legs.groupBy("correlation_id").agg(
-        F.coalesce(F.sum(F.when(t == "TRANSFER_OUT", F.abs(q))), _ZERO).alias("out_units"),
-        F.coalesce(F.sum(F.when(t == "TRANSFER_IN", q)), _ZERO).alias("in_units"),
+        F.coalesce(F.sum(F.when(t == "TRANSFER_OUT", F.abs(q))), _zero()).alias("out_units"),
+        F.coalesce(F.sum(F.when(t == "TRANSFER_IN", q)), _zero()).alias("in_units"),
         F.count_distinct(F.when(t == "TRANSFER_OUT", F.col("location_id"))).alias("out_locations"),
         F.count_distinct(F.when(t == "TRANSFER_IN", F.col("location_id"))).alias("in_locations"),
     )
@@ -232,7 +233,7 @@ def hourly_event_volume(valid: DataFrame) -> DataFrame:
         .groupBy("window_start", "event_type")
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.coalesce(F.sum(F.when(X.abs_quantity_in_range(q), F.abs(q))), _ZERO).alias("units"),
+            F.coalesce(F.sum(F.when(X.abs_quantity_in_range(q), F.abs(q))), _zero()).alias("units"),
         )
     )
 
