@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 
 from stockpile import schemas
 from stockpile.operators.decode import applicable_events, event_deltas
+from stockpile.session import checkpointed
 
 COUNTERS = ("on_hand", "reserved", "in_transit")
 ORDER = ("log_offset", "log_partition")
@@ -290,6 +291,9 @@ def _segment_entries(summary: DataFrame, initial: DataFrame | None) -> DataFrame
         F.coalesce(F.col("snap_sku"), F.first("first_sku").over(w_first)).alias("key_sku"),
         F.coalesce(F.col("snap_location"), F.first("first_location").over(w_first)).alias("key_location"),
         F.max("max_ts").over(w_prev).alias("max_ts_before"),
+        (F.coalesce(F.col("v0"), F.lit(0).cast("bigint")) + F.sum("n").over(Window.partitionBy("record_key"))).alias(
+            "key_versions"
+        ),
     ]
     return summary.select(*cols)
 
@@ -301,9 +305,14 @@ def stock_changelog(events: DataFrame, initial: DataFrame | None = None, details
     ``record_ts``, ``event_ts``, ``event_type``, its deltas, the state before it
     (``old_*``), the amounts the zero floor discarded (``clipped_*``) and
     ``is_late``: its event time is before ``latest_before``, the latest event
-    time among the key's earlier applied events.
+    time among the key's earlier applied events; ``key_versions`` is the
+    key's final version.
     """
-    scanned = _scan_segments(events, per_event=True)
+    # The segment scan is read twice (segment summaries first, then every
+    # event with its entering state). It is written once to the checkpoint
+    # folder, slim columns only and still partitioned by (key, segment), so
+    # the log is decoded once and the join below needs no exchange on this side.
+    scanned = checkpointed(_scan_segments(events, per_event=True))
     entries = _segment_entries(_summarise_segments(scanned), initial)
     joined = scanned.join(entries, ["record_key", "segment"])
     out = joined.select(
@@ -334,5 +343,6 @@ def stock_changelog(events: DataFrame, initial: DataFrame | None = None, details
         *[f"clipped_{c}" for c in COUNTERS],
         "latest_before",
         "is_late",
+        "key_versions",
     ]
     return out.select(*schemas.STOCK_COLUMNS, *extra)

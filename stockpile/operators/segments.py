@@ -5,7 +5,9 @@ helpers here work on rows that carry a ``segment`` column (see
 ``fold.assign_segments``): they evaluate the window within each
 ``(record_key, segment)`` and carry what crosses a segment boundary through a
 small per-segment summary, so a hot key is spread over as many tasks as it has
-segments and the result is the same as an unsegmented window.
+segments and the result is the same as an unsegmented window. The input is
+repartitioned by ``(key, segment)`` once and both the row-level window and
+the segment summary read that one exchange.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ def previous_in_key(df: DataFrame, columns: list[str], key: str = "record_key")
     """
     w = _within(key)
     order = F.struct(*[F.col(c) for c in ORDER])
+    df = df.repartition(key, "segment")
     with_lag = df.withColumn("_seg_row", F.row_number().over(w))
     for c in columns:
         with_lag = with_lag.withColumn(f"prev_{c}", F.lag(c).over(w))
@@ -51,6 +54,7 @@ def previous_in_key(df: DataFrame, columns: list[str], key: str = "record_key")
 def running_sum_in_key(df: DataFrame, column: str, name: str, key: str = "record_key") -> DataFrame:
     """Add ``name``: the running sum of ``column`` over the key's rows so far (inclusive)."""
     w = _within(key)
+    df = df.repartition(key, "segment")
     inside = df.withColumn("_inside", F.sum(column).over(w.rowsBetween(_UNBOUNDED, Window.currentRow)))
     totals = df.groupBy(key, "segment").agg(F.sum(column).alias("_total"))
     before = totals.withColumn(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Retention periods of the landed topics, in milliseconds.
@@ -52,9 +52,9 @@ def latest_commits(offsets: DataFrame) -> DataFrame:
 def processing_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """Unprocessed records per consumer group and partition, and the oldest one's arrival.
 
-    The log is reduced to per-partition offset summaries before it meets the
-    commits: the commit table is small (groups x partitions) and broadcast,
-    and the join emits only log rows above a commit.
+    The latest commits (one row per group and partition, a fixed-size table)
+    are broadcast to the log scan; each log row meets only its partition's
+    commits, and the grouped count is combined map-side.
     """
     commits = latest_commits(offsets)
     log = records.select("log_partition", "log_offset", "record_ts")
@@ -75,17 +75,25 @@ def processing_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
 
 
 def partition_load(records: DataFrame) -> DataFrame:
-    """Records, keys and the hottest key's share per log partition."""
+    """Records, keys and the hottest key's share per log partition.
+
+    Only grouped aggregates: per (partition, key) counts, then per partition
+    the largest count and the smallest key that has it. No window over a log
+    partition's keys, which would leave one task per log partition.
+    """
     per_key = records.groupBy("log_partition", "record_key").agg(F.count(F.lit(1)).alias("n"))
     totals = per_key.groupBy("log_partition").agg(
         F.sum("n").alias("records"),
         F.count("record_key").alias("key_count"),
         F.coalesce(F.sum(F.when(F.col("record_key").isNull(), F.col("n"))), F.lit(0).cast("bigint")).alias("null_keys"),
+        F.max(F.when(F.col("record_key").isNotNull(), F.col("n"))).alias("_top_n"),
     )
-    keyed = per_key.where(F.col("record_key").isNotNull())
-    w = Window.partitionBy("log_partition").orderBy(F.col("n").desc(), F.col("record_key").asc())
-    top = keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(
-        "log_partition", F.col("record_key").alias("top_key"), F.col("n").alias("_top_n")
+    top = (
+        per_key.where(F.col("record_key").isNotNull())
+        .join(totals.select("log_partition", "_top_n"), "log_partition")
+        .where(F.col("n") == F.col("_top_n"))
+        .groupBy("log_partition")
+        .agg(F.min("record_key").alias("top_key"))
     )
     bounds = records.groupBy("log_partition").agg(F.min("log_offset").alias("min_offset"), F.max("log_offset").alias("max_offset"))
     return (

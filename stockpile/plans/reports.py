@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stockpile import schemas
 from stockpile.functions import expressions as X
 from stockpile.operators.segments import running_sum_in_key
+from stockpile.session import checkpointed
 
 def _zero() -> F.Column:
     return F.lit(0).cast("bigint")
@@ -72,17 +73,24 @@ def stockout_intervals(changelog_details: DataFrame) -> DataFrame:
         "_start", ((F.col("on_hand") == 0) & ((F.col("version") == 1) | (F.col("old_on_hand") > 0))).cast("int")
     ).withColumn("_end", ((F.col("on_hand") > 0) & (F.col("version") > 1) & (F.col("old_on_hand") == 0)).cast("int"))
     marked = events.where((F.col("_start") == 1) | (F.col("_end") == 1)).select(
-        "record_key", "segment", F.col("last_offset").alias("log_offset"), "log_partition", "version", "record_ts", "_start", "_end"
+        "record_key",
+        "segment",
+        F.col("last_offset").alias("log_offset"),
+        "log_partition",
+        "version",
+        "record_ts",
+        "key_versions",
+        "_start",
+        "_end",
     )
     numbered = running_sum_in_key(marked, "_start", "_run")
     starts = numbered.where(F.col("_start") == 1).select(
-        "record_key", "_run", F.col("version").alias("start_version"), F.col("record_ts").alias("start_ts")
+        "record_key", "_run", "key_versions", F.col("version").alias("start_version"), F.col("record_ts").alias("start_ts")
     )
     ends = numbered.where(F.col("_end") == 1).select(
         "record_key", "_run", F.col("version").alias("end_version"), F.col("record_ts").alias("end_ts")
     )
-    last_version = changelog_details.groupBy("record_key").agg(F.max("version").alias("_last_version"))
-    runs = starts.join(ends, ["record_key", "_run"], "left").join(last_version, "record_key")
+    runs = starts.join(ends, ["record_key", "_run"], "left")
     return runs.select(
         "record_key",
         "start_version",
@@ -90,7 +98,7 @@ def stockout_intervals(changelog_details: DataFrame) -> DataFrame:
         "end_version",
         "end_ts",
         F.coalesce(
-            F.col("end_version") - F.col("start_version"), F.col("_last_version") - F.col("start_version") + 1
+            F.col("end_version") - F.col("start_version"), F.col("key_versions") - F.col("start_version") + 1
         ).alias("updates"),
     )
 
@@ -147,7 +155,10 @@ def daily_stock_snapshots(changelog_details: DataFrame) -> DataFrame:
         .groupBy("record_key", "stock_date")
         .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("version")).alias("r"))
     )
-    last_day = changelog_details.agg(F.max(day)).scalar()
+    # Keys x days rows, far smaller than the log: written to the checkpoint
+    # folder once so that the global last day does not re-run the fold.
+    end_of_day = checkpointed(end_of_day)
+    last_day = end_of_day.agg(F.max("stock_date")).scalar()
     first_days = end_of_day.groupBy("record_key").agg(F.min("stock_date").alias("_first_day"))
     calendar = first_days.select(
         "record_key", F.explode(F.sequence(F.col("_first_day"), last_day)).alias("stock_date")
@@ -274,11 +285,12 @@ def heavy_keys(valid: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Keys carrying at least ``min_share`` of keyed valid events.
 
     Counts are exact (a map-side-combined grouped count) and so lie within any
-    error bound; the total is a scalar subquery evaluated once.
+    error bound; the total is a scalar subquery over the per-key counts.
     """
     keyed = valid.where(F.col("record_key").isNotNull())
-    counts = keyed.groupBy("record_key").agg(F.count(F.lit(1)).alias("approx_events"))
-    total = keyed.agg(F.count(F.lit(1))).scalar()
+    # One row per key, written once so the total does not decode the log again.
+    counts = checkpointed(keyed.groupBy("record_key").agg(F.count(F.lit(1)).alias("approx_events")))
+    total = counts.agg(F.sum("approx_events")).scalar()
     return (
         counts.withColumn("share", F.col("approx_events") / total)
         .where(F.col("share") >= min_share)
