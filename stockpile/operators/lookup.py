@@ -23,9 +23,19 @@ def lookup_by_keys(stock: DataFrame, keys: list[str]) -> DataFrame:
     return stock.join(wanted, "record_key", "left_semi")
 
 
+def key_filter(keys: list[str]) -> F.Column:
+    """Predicate on ``record_key`` for a requested key list (pushed to the Parquet scan)."""
+    return F.col("record_key").isin(*dict.fromkeys(keys))
+
+
+def range_filter(lo: str, hi: str) -> F.Column:
+    """Predicate ``lo <= record_key < hi`` (pushed to the Parquet scan)."""
+    return (F.col("record_key") >= lo) & (F.col("record_key") < hi)
+
+
 def lookup_by_range(stock: DataFrame, lo: str, hi: str) -> DataFrame:
     """Keys with ``lo <= record_key < hi`` in code-point order, sorted by key."""
-    return stock.where((F.col("record_key") >= lo) & (F.col("record_key") < hi)).orderBy("record_key")
+    return stock.where(range_filter(lo, hi)).orderBy("record_key")
 
 
 def lookup_by_sku(stock: DataFrame, sku: str) -> DataFrame:

@@ -15,7 +15,6 @@ from stockpile.operators.fold import assign_segments
 from stockpile.operators.segments import previous_in_key
 
 _NUMBER_FIELDS = ("onHand", "reserved", "inTransit", "version", "availableToSell", "totalQuantity")
-_TEXT_FIELDS = ("sku", "locationId")
 
 DECODED_STOCK_COLUMNS = [
     "log_partition",

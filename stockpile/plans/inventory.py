@@ -21,10 +21,22 @@ from stockpile.sources.event_log import read_event_log
 class Inventory:
     """Stages of the stock job over ``<base_dir>/<table>.parquet`` tables."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, segment_plan: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_dir: str,
+        segment_plan: DataFrame | None = None,
+        key_filter: F.Column | None = None,
+    ):
+        """``key_filter`` restricts every stage to records whose ``record_key`` passes it.
+
+        The fold is per key, so restricting keys first gives exactly the rows
+        of those keys; the filter reaches the Parquet scan (row-group pruning).
+        """
         self.spark = spark
         self.base_dir = base_dir
         self._plan = segment_plan
+        self._key_filter = key_filter
 
     def path(self, name: str) -> str:
         return tables.table_path(self.base_dir, name)
@@ -32,7 +44,10 @@ class Inventory:
     # Sources -----------------------------------------------------------
     def raw_records(self) -> DataFrame:
         """Event log rows as landed, copies included."""
-        return tables.read_log_records(self.spark, self.path("event_log"))
+        records = tables.read_log_records(self.spark, self.path("event_log"))
+        if self._key_filter is not None:
+            records = records.where(self._key_filter)
+        return records
 
     def decodable_records(self, keyed_only: bool = False) -> DataFrame:
         """Raw records ready for decoding; ``keyed_only`` pushes the key filter into the scan."""
@@ -43,6 +58,8 @@ class Inventory:
 
     def records(self) -> DataFrame:
         """One row per event log record."""
+        if self._key_filter is not None:
+            return tables.distinct_records(self.raw_records())
         return read_event_log(self.spark, self.path("event_log"))
 
     def stock_topic(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpile import schemas, sinks
+from stockpile import sinks
 from stockpile.operators import channels as C
 from stockpile.operators import decode as D
 from stockpile.operators import fold
@@ -121,7 +121,3 @@ def merge_channels_to_log(spark: SparkSession, base_dir: str, output_root: str)
     )
     ordered = merged.sortWithinPartitions("log_offset")
     return sinks.write_parquet(ordered, sinks.run_dir(output_root, sinks.new_run_id()))
-
-
-def stock_columns(df: DataFrame) -> DataFrame:
-    return df.select(*schemas.STOCK_COLUMNS)

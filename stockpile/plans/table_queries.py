@@ -200,19 +200,27 @@ def encode_stock_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lookup_stock_by_keys(spark: SparkSession, base_dir: str, keys: list[str] | None = None) -> DataFrame:
-    """Stock of the requested keys; by default the hot key, the first two keys and one absent key."""
-    stock = _inv(spark, base_dir).stock_levels()
+    """Stock of the requested keys; by default the hot key, the first two keys of the log and one absent key.
+
+    Only the requested keys' records are read and folded: the key list becomes
+    an ``IN`` filter on the log scan.
+    """
     if keys is None:
-        first_two = [r["record_key"] for r in stock.select("record_key").orderBy("record_key").limit(2).collect()]
+        log = tables.read_log_records(spark, tables.table_path(base_dir, "event_log"))
+        first_two = [r[0] for r in log.where(F.col("record_key").isNotNull()).select("record_key").distinct().orderBy("record_key").limit(2).collect()]
         keys = [HOT_KEY, *first_two, ABSENT_KEY]
-    return L.lookup_by_keys(stock, keys)
+    inv = Inventory(spark, base_dir, key_filter=L.key_filter(keys))
+    return L.lookup_by_keys(inv.stock_levels(), keys)
 
 
 def lookup_stock_by_range(spark: SparkSession, base_dir: str, lo: str = RANGE_LO, hi: str = RANGE_HI) -> DataFrame:
-    return L.lookup_by_range(_inv(spark, base_dir).stock_levels(), lo, hi)
+    """Stock of the keys in ``[lo, hi)``, read from the matching log records only."""
+    inv = Inventory(spark, base_dir, key_filter=L.range_filter(lo, hi))
+    return L.lookup_by_range(inv.stock_levels(), lo, hi)
 
 
 def lookup_stock_by_sku(spark: SparkSession, base_dir: str, sku: str = LOOKUP_SKU) -> DataFrame:
+    """Stock of one SKU everywhere. The SKU comes from each key's first event, so all keys are folded."""
     return L.lookup_by_sku(_inv(spark, base_dir).stock_levels(), sku)
 
 
