@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockpile import schemas
 from stockpile.functions import expressions as X
-from stockpile.sources.tables import distinct_records
+from stockpile.sources.tables import distinct_records, spread_input
 
 DECODED_COLUMNS = schemas.EVENT_COLUMNS + ["decode_error"]
 VALIDATED_COLUMNS = schemas.EVENT_COLUMNS + ["reject_reason"]
@@ -143,10 +143,15 @@ def event_deltas(events: DataFrame) -> DataFrame:
 
 
 def validated_log(records: DataFrame, keep_value: bool = False, distinct: bool = True) -> DataFrame:
-    """Records → decoded → validated, one row per log record when ``distinct``."""
-    if distinct:
-        records = distinct_records(records)
-    return validate_events(decode_events(records, keep_value=keep_value), keep_value=keep_value)
+    """Records → decoded → validated, one row per log record when ``distinct``.
+
+    Landed copies are whole-row duplicates, so they are removed after decoding:
+    the de-duplicating shuffle then carries only the decoded columns a query
+    uses (and only the rows it keeps, when a filter follows), never the raw
+    payloads.
+    """
+    validated = validate_events(decode_events(spread_input(records), keep_value=keep_value), keep_value=keep_value)
+    return distinct_records(validated) if distinct else validated
 
 
 def derive_record_key(valid: DataFrame) -> DataFrame:

@@ -70,21 +70,26 @@ class Inventory:
 
     # Decoding and validation ---------------------------------------------
     def decoded(self, keep_value: bool = False) -> DataFrame:
-        return D.decode_events(self.records(), keep_value=keep_value)
+        """Decoded records, one row per record (copies removed after decoding)."""
+        decoded = D.decode_events(tables.spread_input(self.raw_records()), keep_value=keep_value)
+        return tables.distinct_records(decoded)
 
     def validated(self, keep_value: bool = False) -> DataFrame:
         return D.validated_log(self.raw_records(), keep_value=keep_value, distinct=True)
 
     def valid(self) -> DataFrame:
-        """Valid events, one row per record."""
-        return D.valid_events(self.validated())
+        """Valid events, one row per record: filtered before copies are removed."""
+        valid = D.valid_events(D.validated_log(self.raw_records(), distinct=False))
+        return tables.distinct_records(valid)
 
     def valid_with_copies(self) -> DataFrame:
         """Keyed valid events without removing landed copies (the fold drops them itself)."""
         return D.valid_events(D.validated_log(self.decodable_records(keyed_only=True), distinct=False))
 
     def dead_letters(self) -> DataFrame:
-        return D.dead_letters(self.validated(keep_value=True))
+        """Rejected records with raw payload, filtered before copies are removed."""
+        rejected = D.dead_letters(D.validated_log(self.raw_records(), keep_value=True, distinct=False))
+        return tables.distinct_records(rejected)
 
     # The fold ---------------------------------------------------------------
     @property

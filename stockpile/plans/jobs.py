@@ -65,7 +65,7 @@ def stock_sync_batch(spark: SparkSession, event_log_path: str, output_root: str,
 def route_dead_letters(spark: SparkSession, event_log_path: str, dead_letter_root: str) -> str:
     """Append the log's rejected records, each once, to the dead-letter folder."""
     records = tables.read_log_records(spark, event_log_path)
-    dead = D.dead_letters(D.validated_log(records, keep_value=True, distinct=True))
+    dead = distinct_records(D.dead_letters(D.validated_log(records, keep_value=True, distinct=False)))
     path = f"{dead_letter_root.rstrip('/')}/{sinks.RUN_PREFIX}{sinks.new_run_id()}"
     dead.write.mode("append").parquet(path)
     return path

@@ -55,8 +55,9 @@ def decode_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def assign_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    decoded = _inv(spark, base_dir).decoded().where(F.col("decode_error").isNull())
-    return D.assign_event_time(decoded).select(
+    inv = _inv(spark, base_dir)
+    decodable = D.decode_events(tables.spread_input(inv.raw_records())).where(F.col("decode_error").isNull())
+    return D.assign_event_time(tables.distinct_records(decodable)).select(
         "log_partition", "log_offset", "record_key", "event_id", "event_ts", "record_ts", "event_time", "event_millis"
     )
 
@@ -226,8 +227,9 @@ def lookup_stock_by_sku(spark: SparkSession, base_dir: str, sku: str = LOOKUP_SK
 
 # Event reports ------------------------------------------------------------------
 def duplicate_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    valid = _inv(spark, base_dir).validated(keep_value=True).where(F.col("reject_reason").isNull())
-    return _duplicate_report(valid)
+    inv = _inv(spark, base_dir)
+    valid = D.validated_log(inv.raw_records(), keep_value=True, distinct=False).where(F.col("reject_reason").isNull())
+    return _duplicate_report(tables.distinct_records(valid))
 
 
 def daily_demand(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -264,7 +266,7 @@ def count_events_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reject_reason_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.reject_reason_summary(_inv(spark, base_dir).validated().where(F.col("reject_reason").isNotNull()))
+    return M.reject_reason_summary(_inv(spark, base_dir).dead_letters())
 
 
 def error_rates(spark: SparkSession, base_dir: str) -> DataFrame:
