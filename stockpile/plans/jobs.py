@@ -18,7 +18,8 @@ from stockpile.operators import channels as C
 from stockpile.operators import decode as D
 from stockpile.operators import fold
 from stockpile.operators.encode import encode_stock_records
-from stockpile.plans.monitoring import EVENT_LOG_RETENTION_MS, apply_retention
+from stockpile.operators.topic import state_recovery
+from stockpile.plans.monitoring import EVENT_LOG_RETENTION_MS, apply_retention, latest_commits
 from stockpile.sources import tables
 from stockpile.sources.tables import distinct_records
 
@@ -121,3 +122,36 @@ def merge_channels_to_log(spark: SparkSession, base_dir: str, output_root: str)
     )
     ordered = merged.sortWithinPartitions("log_offset")
     return sinks.write_parquet(ordered, sinks.run_dir(output_root, sinks.new_run_id()))
+
+
+def resume_from_topic(
+    spark: SparkSession,
+    topic_path: str,
+    event_log_path: str,
+    offsets_path: str,
+    consumer_group: str = "stock-levels-app",
+    plan: DataFrame | None = None,
+) -> DataFrame:
+    """Rebuild stock from the landed stock-level topic and resume the log after the group's commits.
+
+    The recovered state (newest well-formed record per key, tombstones
+    deleting keys) is the starting point; event log records above the
+    group's latest committed offset of their partition are applied to it in
+    log order (all records of partitions without a commit). Keys first seen
+    in those records start empty. ``last_offset`` is the highest applied
+    event log offset, null for recovered keys that received no event.
+    """
+    recovered = state_recovery(tables.read_log_records(spark, topic_path)).withColumn(
+        "last_offset", F.lit(None).cast("bigint")
+    )
+    commits = latest_commits(tables.read_consumer_offsets(spark, offsets_path)).where(
+        F.col("consumer_group") == consumer_group
+    )
+    records = tables.read_log_records(spark, event_log_path)
+    pending = records.join(F.broadcast(commits.select("log_partition", "committed_offset")), "log_partition", "left").where(
+        F.col("committed_offset").isNull() | (F.col("log_offset") > F.col("committed_offset"))
+    ).drop("committed_offset")
+    valid = D.valid_events(D.validated_log(pending.where(F.col("record_key").isNotNull()), distinct=False))
+    if plan is None:
+        plan = fold.plan_segments(records)
+    return fold.stock_levels(fold.fold_input(valid, plan), initial=recovered)

@@ -340,3 +340,13 @@ def feed_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def channel_merge_to_log(spark: SparkSession, base_dir: str) -> DataFrame:
     path = jobs.merge_channels_to_log(spark, base_dir, new_work_dir(spark, "channel-log"))
     return spark.read.parquet(path).select("record_key", *schemas.CANONICAL_COLUMNS)
+
+
+def resume_from_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock recovered from the stock-level topic, advanced by the log past the stock consumer's commits."""
+    return jobs.resume_from_topic(
+        spark,
+        tables.table_path(base_dir, "stock_topic"),
+        tables.table_path(base_dir, "event_log"),
+        tables.table_path(base_dir, "consumer_offsets"),
+    )

@@ -199,3 +199,27 @@ def current_stock(updates: DataFrame, seed: DataFrame | None = None) -> DataFram
         return latest
     untouched = seed.join(latest.select("record_key"), "record_key", "left_anti").select(*schemas.STOCK_COLUMNS)
     return latest.select(*schemas.STOCK_COLUMNS).unionByName(untouched)
+
+
+def live_stock(spark: SparkSession, checkpoint: str, keys: list[str] | None = None) -> DataFrame:
+    """Current stock straight from a running (or stopped) stock stream's state store.
+
+    Reads the per-key state of the fold through Spark's state data source at
+    the latest committed batch, so keys can be looked up without a published
+    table. ``keys`` narrows it to the requested keys.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    stock = state.select(
+        F.col("key.record_key").alias("record_key"),
+        F.col("value.groupState.sku").alias("sku"),
+        F.col("value.groupState.location_id").alias("location_id"),
+        F.col("value.groupState.on_hand").alias("on_hand"),
+        F.col("value.groupState.reserved").alias("reserved"),
+        F.col("value.groupState.in_transit").alias("in_transit"),
+        F.timestamp_micros(F.col("value.groupState.last_updated_micros")).alias("last_updated"),
+        F.col("value.groupState.version").alias("version"),
+        F.col("value.groupState.last_offset").alias("last_offset"),
+    ).where(F.col("version") > 0)
+    if keys is not None:
+        stock = stock.where(F.col("record_key").isin(*dict.fromkeys(keys)))
+    return with_derived(stock).select(*schemas.STOCK_COLUMNS)

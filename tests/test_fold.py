@@ -1,6 +1,7 @@
 """The stock fold and its variants against the plain-Python model."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -165,3 +166,42 @@ def test_golden_cases(spark, segment_rows):
     stock = fold.stock_levels(fold.fold_input(events, plan))
     got = {r["sku"]: (r["on_hand"], r["reserved"], r["in_transit"], r["version"]) for r in stock.collect()}
     assert got == {case: expected for case, _, expected in GOLDEN}
+
+
+def test_resume_from_topic_matches_model(spark):
+    d = data_dir("odd")
+    topic = B.read_rows(f"{d}/stock_topic.parquet")
+    usable = {}
+    for r in topic:
+        if r["value"] is not None:
+            try:
+                o = json.loads(r["value"])
+            except ValueError:
+                continue
+            if not isinstance(o, dict):
+                continue
+        k = r["record_key"]
+        if k not in usable or (r["log_offset"], r["log_partition"]) > (usable[k]["log_offset"], usable[k]["log_partition"]):
+            usable[k] = r
+    initial = {}
+    for k, r in usable.items():
+        if r["value"] is None:
+            continue
+        o = json.loads(r["value"])
+        initial[k] = {"sku": o["sku"], "location_id": o["locationId"], "on_hand": o["onHand"], "reserved": o["reserved"],
+                      "in_transit": o["inTransit"], "version": o["version"], "last_offset": None, "last_updated": None}
+    commits = {}
+    for c in B.read_rows(f"{d}/consumer_offsets.parquet"):
+        if c["consumer_group"] != "stock-levels-app":
+            continue
+        p = c["log_partition"]
+        if p not in commits or (c["committed_at"], c["committed_offset"]) > commits[p][0]:
+            commits[p] = ((c["committed_at"], c["committed_offset"]), c["committed_offset"])
+    valid = B.valid_events(B.read_rows(f"{d}/event_log.parquet"))
+    pending = [e for e in valid if e["log_partition"] not in commits or e["log_offset"] > commits[e["log_partition"]][1]]
+    expected = B.stock_levels(pending, initial=initial)
+    for k, s in initial.items():
+        expected.setdefault(k, dict(s, record_key=k))
+    got = as_dicts(Q.resume_from_topic(spark, d).collect(), lambda r: r["record_key"])
+    fields = ["sku", "location_id", "on_hand", "reserved", "in_transit", "version", "last_offset"]
+    assert_same(got, expected, fields)
