@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,15 +11,19 @@ def dedup_events(valid: DataFrame) -> DataFrame:
 
     First means lowest ``log_offset``, then lowest ``log_partition``; ids and
     keys compare exactly. Rows without a key are not part of any fold and are
-    left out. The window is partitioned by key *and* id, so a hot key spreads
-    over many tasks. Applying it twice changes nothing.
+    left out. The earliest row is a grouped ``min`` over a struct led by the
+    log position, which is combined map-side, so an id redelivered any number
+    of times costs one partial row per input split. Applying it twice changes
+    nothing.
     """
-    w = Window.partitionBy("record_key", "event_id").orderBy("log_offset", "log_partition")
+    others = [c for c in valid.columns if c not in ("record_key", "event_id", "log_offset", "log_partition")]
+    first = F.min(F.struct("log_offset", "log_partition", *others)).alias("_first")
     return (
         valid.where(F.col("record_key").isNotNull())
-        .withColumn("_arrival", F.row_number().over(w))
-        .where(F.col("_arrival") == 1)
-        .drop("_arrival")
+        .groupBy("record_key", "event_id")
+        .agg(first)
+        .select("record_key", "event_id", "_first.*")
+        .select(*valid.columns)
     )
 
 

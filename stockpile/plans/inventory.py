@@ -82,10 +82,6 @@ class Inventory:
         valid = D.valid_events(D.validated_log(self.raw_records(), distinct=False))
         return tables.distinct_records(valid)
 
-    def valid_with_copies(self) -> DataFrame:
-        """Keyed valid events without removing landed copies (the fold drops them itself)."""
-        return D.valid_events(D.validated_log(self.decodable_records(keyed_only=True), distinct=False))
-
     def dead_letters(self) -> DataFrame:
         """Rejected records with raw payload, filtered before copies are removed."""
         rejected = D.dead_letters(D.validated_log(self.raw_records(), keep_value=True, distinct=False))
@@ -99,7 +95,13 @@ class Inventory:
         return self._plan
 
     def fold_events(self) -> DataFrame:
-        return fold.fold_input(self.valid_with_copies(), self.segment_plan)
+        """Fold input from valid events with copies removed by a map-side-combined aggregate.
+
+        A group of landed copies, however large, is reduced within each input
+        split before any shuffle; only the fold's own columns are carried.
+        """
+        keyed = D.valid_events(D.validated_log(self.decodable_records(keyed_only=True), distinct=False))
+        return fold.fold_input(tables.distinct_records(keyed), self.segment_plan)
 
     def deduped(self) -> DataFrame:
         return dedup_events(self.valid())
