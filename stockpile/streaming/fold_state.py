@@ -83,12 +83,10 @@ def make_fold(emit: str = "all", dedup: bool = False, seen_horizon_micros: int |
     """
 
     def fold_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
+        frames = list(batches)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         record_key = key[0]
-        if state.exists:
-            st = state.get
-        else:
-            st = _initial(pdf)
+        st = state.get if state.exists else _initial(pdf)
         if st is None:
             x0 = [0, 0, 0]
             version, last_off, last_part = 0, None, None
@@ -102,102 +100,97 @@ def make_fold(emit: str = "all", dedup: bool = False, seen_horizon_micros: int |
             seen_ids = list(st[9] or [])
             seen_at = list(st[10] or [])
 
-        pdf = pdf.sort_values(["log_offset", "log_partition"], kind="stable")
-        pdf = pdf.drop_duplicates(["log_offset", "log_partition"], keep="first")
         offsets = pdf["log_offset"].to_numpy(dtype=np.int64)
         parts = pdf["log_partition"].to_numpy(dtype=np.int64)
+        order = np.lexsort((parts, offsets))
+        offsets, parts = offsets[order], parts[order]
+        # Landed copies of one record are adjacent after the sort; keep the first.
+        first = np.ones(len(order), dtype=bool)
+        first[1:] = (offsets[1:] != offsets[:-1]) | (parts[1:] != parts[:-1])
+        order, offsets, parts = order[first], offsets[first], parts[first]
         if last_off is None:
-            stale = np.zeros(len(pdf), dtype=bool)
+            stale = np.zeros(len(order), dtype=bool)
         else:
             stale = (offsets < last_off) | ((offsets == last_off) & (parts <= last_part))
         batch_max = int(pdf["record_micros"].max())
-        out = []
-        if stale.any():
-            s = pdf[stale]
-            out.append(
-                pd.DataFrame(
-                    {
-                        "record_key": record_key,
-                        "kind": "stale",
-                        "last_offset": s["log_offset"].to_numpy(dtype=np.int64),
-                        "log_partition": s["log_partition"].to_numpy(dtype=np.int32),
-                    }
-                )
-            )
-        fresh = pdf[~stale]
-        if dedup and len(fresh):
+
+        kinds = ["stale"] * int(stale.sum())
+        out_offsets = [offsets[stale]]
+        out_parts = [parts[stale]]
+        fresh = ~stale
+        rows = order[fresh]
+        f_offsets, f_parts = offsets[fresh], parts[fresh]
+        if dedup and len(rows):
+            ids = pdf["event_id"].to_numpy()[rows]
             seen = set(seen_ids)
-            ids = fresh["event_id"].tolist()
-            keep = []
-            for i in ids:
-                keep.append(i not in seen)
-                seen.add(i)
-            keep = np.array(keep, dtype=bool)
-            dup = fresh[~keep]
-            if len(dup):
-                out.append(
-                    pd.DataFrame(
-                        {
-                            "record_key": record_key,
-                            "kind": "duplicate",
-                            "last_offset": dup["log_offset"].to_numpy(dtype=np.int64),
-                            "log_partition": dup["log_partition"].to_numpy(dtype=np.int32),
-                        }
-                    )
-                )
-            applied_ids = fresh[keep]
-            seen_ids = seen_ids + applied_ids["event_id"].tolist()
-            seen_at = seen_at + applied_ids["record_micros"].astype("int64").tolist()
+            keep = np.empty(len(ids), dtype=bool)
+            for i, event_id in enumerate(ids):
+                keep[i] = event_id not in seen
+                seen.add(event_id)
+            kinds += ["duplicate"] * int((~keep).sum())
+            out_offsets.append(f_offsets[~keep])
+            out_parts.append(f_parts[~keep])
+            rows, f_offsets, f_parts = rows[keep], f_offsets[keep], f_parts[keep]
+            seen_ids = seen_ids + list(ids[keep])
+            seen_at = seen_at + pdf["record_micros"].to_numpy(dtype=np.int64)[rows].tolist()
             if seen_horizon_micros is not None and seen_ids:
                 cutoff = batch_max - seen_horizon_micros
-                pairs = [(i, t) for i, t in zip(seen_ids, seen_at) if t >= cutoff]
-                seen_ids = [i for i, _ in pairs]
-                seen_at = [t for _, t in pairs]
-            fresh = applied_ids
-
-        n = len(fresh)
+                kept = [(i, t) for i, t in zip(seen_ids, seen_at) if t >= cutoff]
+                seen_ids = [i for i, _ in kept]
+                seen_at = [t for _, t in kept]
+
+        n = len(rows)
+        columns = {c: [] for c in COUNTERS}
+        versions = np.empty(0, dtype=np.int64)
+        updated = np.empty(0, dtype=np.int64)
         if n:
             if version == 0 and sku is None:
-                sku = fresh["sku"].iloc[0]
-                location = fresh["location_id"].iloc[0]
-            values = {}
+                sku = pdf["sku"].iloc[rows[0]]
+                location = pdf["location_id"].iloc[rows[0]]
             for i, c in enumerate(COUNTERS):
-                d = fresh[f"d_{c}"].to_numpy(dtype=np.int64)
-                s = np.cumsum(d)
-                m = np.minimum.accumulate(s)
-                values[c] = s + np.maximum(x0[i], -m)
+                s = np.cumsum(pdf[f"d_{c}"].to_numpy(dtype=np.int64)[rows])
+                columns[c] = s + np.maximum(x0[i], -np.minimum.accumulate(s))
             versions = version + np.arange(1, n + 1, dtype=np.int64)
-            updated = fresh["event_micros"].to_numpy(dtype=np.int64)
-            upd = pd.DataFrame(
-                {
-                    "record_key": record_key,
-                    "kind": "update",
-                    "sku": sku,
-                    "location_id": location,
-                    "on_hand": values["on_hand"],
-                    "reserved": values["reserved"],
-                    "in_transit": values["in_transit"],
-                    "last_updated_micros": updated,
-                    "version": versions,
-                    "last_offset": fresh["log_offset"].to_numpy(dtype=np.int64),
-                    "log_partition": fresh["log_partition"].to_numpy(dtype=np.int32),
-                }
-            )
-            if emit == "last":
-                upd = upd.iloc[[-1]]
-            out.append(upd)
-            x0 = [int(values[c][-1]) for c in COUNTERS]
+            updated = pdf["event_micros"].to_numpy(dtype=np.int64)[rows]
+            x0 = [int(columns[c][-1]) for c in COUNTERS]
             version = int(versions[-1])
-            last_off = int(fresh["log_offset"].iloc[-1])
-            last_part = int(fresh["log_partition"].iloc[-1])
+            last_off, last_part = int(f_offsets[-1]), int(f_parts[-1])
             last_updated = int(updated[-1])
+            take = slice(n - 1, n) if emit == "last" else slice(0, n)
+            kinds += ["update"] * len(range(n)[take])
+            out_offsets.append(f_offsets[take])
+            out_parts.append(f_parts[take])
+            for c in COUNTERS:
+                columns[c] = columns[c][take]
+            versions, updated = versions[take], updated[take]
         if n or dedup or not state.exists:
             state.update(
                 (x0[0], x0[1], x0[2], version, last_off, last_part, sku, location, last_updated, seen_ids, seen_at)
             )
-        for frame in out:
-            frame = frame.reindex(columns=OUTPUT_COLUMNS)
-            frame["batch_max_record_micros"] = batch_max
-            yield frame
+        if not kinds:
+            return
+        reported = len(kinds) - len(versions)
+        pad = np.full(reported, np.nan)
+
+        def padded(values):
+            return np.concatenate([pad, np.asarray(values, dtype=np.float64)]) if reported else values
+
+        yield pd.DataFrame(
+            {
+                "record_key": record_key,
+                "kind": kinds,
+                "sku": [None] * reported + [sku] * len(versions),
+                "location_id": [None] * reported + [location] * len(versions),
+                "on_hand": pd.array(padded(columns["on_hand"]), dtype="Int64"),
+                "reserved": pd.array(padded(columns["reserved"]), dtype="Int64"),
+                "in_transit": pd.array(padded(columns["in_transit"]), dtype="Int64"),
+                "last_updated_micros": pd.array(padded(updated), dtype="Int64"),
+                "version": pd.array(padded(versions), dtype="Int64"),
+                "last_offset": np.concatenate(out_offsets),
+                "log_partition": np.concatenate(out_parts).astype(np.int32),
+                "batch_max_record_micros": batch_max,
+            },
+            columns=OUTPUT_COLUMNS,
+        )
 
     return fold_group
