@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Requested key lists larger than this are joined by a shuffle instead of a broadcast.
-MAX_BROADCAST_KEYS = 1_000_000
+from stockpile.functions.sizing import MAX_BROADCAST_ROWS
 
 
 def lookup_by_keys(stock: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the requested keys that exist; compared exactly; a repeated key gives one row.
 
     The key list comes from the caller, so its size is known before the join:
-    it is broadcast up to ``MAX_BROADCAST_KEYS`` and shuffled beyond that.
+    it is broadcast up to ``MAX_BROADCAST_ROWS`` keys and shuffled beyond that.
     """
     spark = stock.sparkSession
     wanted = spark.createDataFrame([(k,) for k in dict.fromkeys(keys)], T.StructType([T.StructField("record_key", T.StringType())]))
-    if len(keys) <= MAX_BROADCAST_KEYS:
+    if len(keys) <= MAX_BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     return stock.join(wanted, "record_key", "left_semi")
 

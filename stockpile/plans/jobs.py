@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpile import sinks
+from stockpile.functions.sizing import broadcast_if_small
 from stockpile.operators import channels as C
 from stockpile.operators import decode as D
 from stockpile.operators import fold
@@ -148,7 +149,7 @@ def resume_from_topic(
         F.col("consumer_group") == consumer_group
     )
     records = tables.read_log_records(spark, event_log_path)
-    pending = records.join(F.broadcast(commits.select("log_partition", "committed_offset")), "log_partition", "left").where(
+    pending = records.join(broadcast_if_small(commits.select("log_partition", "committed_offset")), "log_partition", "left").where(
         F.col("committed_offset").isNull() | (F.col("log_offset") > F.col("committed_offset"))
     ).drop("committed_offset")
     valid = D.valid_events(D.validated_log(pending.where(F.col("record_key").isNotNull()), distinct=False))

@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpile.functions.sizing import broadcast_if_small
+
 # Retention periods of the landed topics, in milliseconds.
 EVENT_LOG_RETENTION_MS = 2_592_000_000  # 30 days
 DEAD_LETTER_RETENTION_MS = 604_800_000  # 7 days
@@ -52,13 +54,14 @@ def latest_commits(offsets: DataFrame) -> DataFrame:
 def processing_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """Unprocessed records per consumer group and partition, and the oldest one's arrival.
 
-    The latest commits (one row per group and partition, a fixed-size table)
-    are broadcast to the log scan; each log row meets only its partition's
-    commits, and the grouped count is combined map-side.
+    The latest commits (one row per group and partition) are broadcast to the
+    log scan after a bounded size check; each log row meets only its
+    partition's commits, and the grouped count is combined map-side.
     """
     commits = latest_commits(offsets)
     log = records.select("log_partition", "log_offset", "record_ts")
-    behind = log.join(F.broadcast(commits.select("consumer_group", "log_partition", "committed_offset")), "log_partition").where(
+    positions = broadcast_if_small(commits.select("consumer_group", "log_partition", "committed_offset"))
+    behind = log.join(positions, "log_partition").where(
         F.col("log_offset") > F.col("committed_offset")
     )
     lag = behind.groupBy("consumer_group", "log_partition").agg(
