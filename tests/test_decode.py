@@ -4,11 +4,13 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force as B
 from conftest import data_dir
 from stockpile.operators import decode as D
 from stockpile.operators import encode as E
+from stockpile.operators import topic as TP
 from stockpile.plans import table_queries as Q
 from test_fold import utc
 
@@ -97,3 +99,20 @@ def test_encode_round_trip(spark):
     assert left == right
     sample = json.loads(encoded.first()["value"])
     assert set(sample) == {"eventId", "eventType", "sku", "locationId", "quantityDelta", "sourceSystem", "timestamp", "correlationId", "userId", "reason"}
+
+
+def test_stock_record_round_trip(spark):
+    d = data_dir("odd")
+    stock = Q.stock_levels(spark, d)
+    encoded = E.encode_stock_records(stock).select(
+        F.lit(0).alias("log_partition"),
+        F.monotonically_increasing_id().alias("log_offset"),
+        "record_key",
+        F.col("value"),
+    )
+    decoded = TP.decode_stock_topic(encoded)
+    assert decoded.where(F.col("parse_error").isNotNull()).count() == 0
+    cols = ["sku", "location_id", "on_hand", "reserved", "in_transit", "last_updated", "version", "available_to_sell", "total_quantity"]
+    left = {r["record_key"]: tuple(utc(r[c]) for c in cols) for r in decoded.collect()}
+    right = {r["record_key"]: tuple(utc(r[c]) for c in cols) for r in stock.collect()}
+    assert left == right
