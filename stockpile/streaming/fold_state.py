@@ -7,8 +7,8 @@ position are reported instead of applied, and the rest are folded with the
 closed form ``x_n = s_n + max(x_0, -m_n)`` in numpy, so the work per key is a
 sort and a few vector operations rather than a Python loop.
 
-This module only imports numpy and pandas so that workers can unpickle the
-function without the rest of the package.
+This module imports only numpy, pandas and PySpark's state API, so workers
+can unpickle the functions without the rest of the package.
 """
 
 from __future__ import annotations
@@ -17,12 +17,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql import types as T
 
 COUNTERS = ("on_hand", "reserved", "in_transit")
 
-STATE_SCHEMA = (
-    "on_hand long, reserved long, in_transit long, version long, last_offset long, last_partition int, "
-    "sku string, location_id string, last_updated_micros long, seen_ids array<string>, seen_at array<long>"
+STATE_STRUCT = T.StructType(
+    [
+        T.StructField("on_hand", T.LongType()),
+        T.StructField("reserved", T.LongType()),
+        T.StructField("in_transit", T.LongType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("last_offset", T.LongType()),
+        T.StructField("last_partition", T.IntegerType()),
+        T.StructField("sku", T.StringType()),
+        T.StructField("location_id", T.StringType()),
+        T.StructField("last_updated_micros", T.LongType()),
+        T.StructField("seen_ids", T.ArrayType(T.StringType())),
+        T.StructField("seen_at", T.ArrayType(T.LongType())),
+    ]
 )
 
 OUTPUT_SCHEMA = (
@@ -46,151 +59,186 @@ OUTPUT_COLUMNS = [
 ]
 
 
-def _initial(pdf: pd.DataFrame):
-    """Seed state from snapshot columns carried on the rows (``seed_*``), else empty.
+def seed_state(row) -> tuple:
+    """State tuple from a snapshot row (``on_hand``, ..., ``last_offset``, ``last_updated_micros``).
 
-    A seed covers every position up to its ``last_offset`` in all partitions,
-    so the partition part of the last position is the largest partition id.
+    A snapshot covers every position up to its ``last_offset`` in all
+    partitions, so the partition part of the last position is the largest id.
     """
-    if "seed_version" in pdf.columns:
-        seeded = pdf[pdf["seed_version"].notna()]
-        if len(seeded):
-            r = seeded.iloc[0]
-            return (
-                int(r["seed_on_hand"]),
-                int(r["seed_reserved"]),
-                int(r["seed_in_transit"]),
-                int(r["seed_version"]),
-                int(r["seed_last_offset"]),
-                2**31 - 1,
-                r["seed_sku"],
-                r["seed_location_id"],
-                int(r["seed_last_updated_micros"]),
-                [],
-                [],
-            )
-    return None
+    return (
+        int(row["on_hand"]),
+        int(row["reserved"]),
+        int(row["in_transit"]),
+        int(row["version"]),
+        int(row["last_offset"]),
+        2**31 - 1,
+        row["sku"],
+        row["location_id"],
+        int(row["last_updated_micros"]),
+        [],
+        [],
+    )
+
+
+def fold_step(record_key, pdf: pd.DataFrame, st, emit: str = "all", dedup: bool = False, seen_horizon_micros: int | None = None):
+    """Apply one micro-batch of a key's rows to its state.
+
+    Returns ``(output frame or None, new state or None)``; ``st`` is the
+    state tuple or None for a new key. ``emit`` is ``all`` (one update per
+    applied event) or ``last`` (only the batch's last update, so versions may
+    skip). With ``dedup`` an event id already applied under the key is
+    reported as ``duplicate``; seen ids older than ``seen_horizon_micros`` of
+    arrival time are forgotten (None keeps them).
+    """
+    if st is None:
+        x0 = [0, 0, 0]
+        version, last_off, last_part = 0, None, None
+        sku = location = None
+        last_updated = None
+        seen_ids, seen_at = [], []
+    else:
+        x0 = [int(st[0]), int(st[1]), int(st[2])]
+        version, last_off, last_part = int(st[3]), st[4], st[5]
+        sku, location, last_updated = st[6], st[7], st[8]
+        seen_ids = list(st[9] if st[9] is not None else [])
+        seen_at = list(st[10] if st[10] is not None else [])
+
+    offsets = pdf["log_offset"].to_numpy(dtype=np.int64)
+    parts = pdf["log_partition"].to_numpy(dtype=np.int64)
+    order = np.lexsort((parts, offsets))
+    offsets, parts = offsets[order], parts[order]
+    # Landed copies of one record are adjacent after the sort; keep the first.
+    first = np.ones(len(order), dtype=bool)
+    first[1:] = (offsets[1:] != offsets[:-1]) | (parts[1:] != parts[:-1])
+    order, offsets, parts = order[first], offsets[first], parts[first]
+    if last_off is None:
+        stale = np.zeros(len(order), dtype=bool)
+    else:
+        stale = (offsets < last_off) | ((offsets == last_off) & (parts <= last_part))
+    batch_max = int(pdf["record_micros"].max())
+
+    kinds = ["stale"] * int(stale.sum())
+    out_offsets = [offsets[stale]]
+    out_parts = [parts[stale]]
+    fresh = ~stale
+    rows = order[fresh]
+    f_offsets, f_parts = offsets[fresh], parts[fresh]
+    if dedup and len(rows):
+        ids = pdf["event_id"].to_numpy()[rows]
+        seen = set(seen_ids)
+        keep = np.empty(len(ids), dtype=bool)
+        for i, event_id in enumerate(ids):
+            keep[i] = event_id not in seen
+            seen.add(event_id)
+        kinds += ["duplicate"] * int((~keep).sum())
+        out_offsets.append(f_offsets[~keep])
+        out_parts.append(f_parts[~keep])
+        rows, f_offsets, f_parts = rows[keep], f_offsets[keep], f_parts[keep]
+        seen_ids = seen_ids + list(ids[keep])
+        seen_at = seen_at + pdf["record_micros"].to_numpy(dtype=np.int64)[rows].tolist()
+        if seen_horizon_micros is not None and seen_ids:
+            cutoff = batch_max - seen_horizon_micros
+            kept = [(i, t) for i, t in zip(seen_ids, seen_at) if t >= cutoff]
+            seen_ids = [i for i, _ in kept]
+            seen_at = [t for _, t in kept]
+
+    n = len(rows)
+    columns = {c: [] for c in COUNTERS}
+    versions = np.empty(0, dtype=np.int64)
+    updated = np.empty(0, dtype=np.int64)
+    if n:
+        if version == 0 and sku is None:
+            sku = pdf["sku"].iloc[rows[0]]
+            location = pdf["location_id"].iloc[rows[0]]
+        for i, c in enumerate(COUNTERS):
+            s = np.cumsum(pdf[f"d_{c}"].to_numpy(dtype=np.int64)[rows])
+            columns[c] = s + np.maximum(x0[i], -np.minimum.accumulate(s))
+        versions = version + np.arange(1, n + 1, dtype=np.int64)
+        updated = pdf["event_micros"].to_numpy(dtype=np.int64)[rows]
+        x0 = [int(columns[c][-1]) for c in COUNTERS]
+        version = int(versions[-1])
+        last_off, last_part = int(f_offsets[-1]), int(f_parts[-1])
+        last_updated = int(updated[-1])
+        take = slice(n - 1, n) if emit == "last" else slice(0, n)
+        kinds += ["update"] * len(range(n)[take])
+        out_offsets.append(f_offsets[take])
+        out_parts.append(f_parts[take])
+        for c in COUNTERS:
+            columns[c] = columns[c][take]
+        versions, updated = versions[take], updated[take]
+    new_state = None
+    if n or dedup or st is None:
+        new_state = (x0[0], x0[1], x0[2], version, last_off, last_part, sku, location, last_updated, seen_ids, seen_at)
+    if not kinds:
+        return None, new_state
+    reported = len(kinds) - len(versions)
+    pad = np.full(reported, np.nan)
+
+    def padded(values):
+        return np.concatenate([pad, np.asarray(values, dtype=np.float64)]) if reported else values
+
+    frame = pd.DataFrame(
+        {
+            "record_key": record_key,
+            "kind": kinds,
+            "sku": [None] * reported + [sku] * len(versions),
+            "location_id": [None] * reported + [location] * len(versions),
+            "on_hand": pd.array(padded(columns["on_hand"]), dtype="Int64"),
+            "reserved": pd.array(padded(columns["reserved"]), dtype="Int64"),
+            "in_transit": pd.array(padded(columns["in_transit"]), dtype="Int64"),
+            "last_updated_micros": pd.array(padded(updated), dtype="Int64"),
+            "version": pd.array(padded(versions), dtype="Int64"),
+            "last_offset": np.concatenate(out_offsets),
+            "log_partition": np.concatenate(out_parts).astype(np.int32),
+            "batch_max_record_micros": batch_max,
+        },
+        columns=OUTPUT_COLUMNS,
+    )
+    return frame, new_state
+
+
+def _concat(batches) -> pd.DataFrame:
+    frames = list(batches)
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
 
 
 def make_fold(emit: str = "all", dedup: bool = False, seen_horizon_micros: int | None = None):
-    """Build the group function.
-
-    ``emit`` is ``all`` (one update per applied event, versions 1..n) or
-    ``last`` (only the key's last update of the micro-batch, so versions may
-    skip). With ``dedup`` an event id already seen under the key is reported
-    as ``duplicate`` and not applied; seen ids older than
-    ``seen_horizon_micros`` of arrival time are forgotten (None keeps them).
-    """
+    """Group function for ``applyInPandasWithState`` (see ``fold_step``)."""
 
     def fold_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        record_key = key[0]
-        st = state.get if state.exists else _initial(pdf)
-        if st is None:
-            x0 = [0, 0, 0]
-            version, last_off, last_part = 0, None, None
-            sku = location = None
-            last_updated = None
-            seen_ids, seen_at = [], []
-        else:
-            x0 = [int(st[0]), int(st[1]), int(st[2])]
-            version, last_off, last_part = int(st[3]), st[4], st[5]
-            sku, location, last_updated = st[6], st[7], st[8]
-            seen_ids = list(st[9] or [])
-            seen_at = list(st[10] or [])
-
-        offsets = pdf["log_offset"].to_numpy(dtype=np.int64)
-        parts = pdf["log_partition"].to_numpy(dtype=np.int64)
-        order = np.lexsort((parts, offsets))
-        offsets, parts = offsets[order], parts[order]
-        # Landed copies of one record are adjacent after the sort; keep the first.
-        first = np.ones(len(order), dtype=bool)
-        first[1:] = (offsets[1:] != offsets[:-1]) | (parts[1:] != parts[:-1])
-        order, offsets, parts = order[first], offsets[first], parts[first]
-        if last_off is None:
-            stale = np.zeros(len(order), dtype=bool)
-        else:
-            stale = (offsets < last_off) | ((offsets == last_off) & (parts <= last_part))
-        batch_max = int(pdf["record_micros"].max())
-
-        kinds = ["stale"] * int(stale.sum())
-        out_offsets = [offsets[stale]]
-        out_parts = [parts[stale]]
-        fresh = ~stale
-        rows = order[fresh]
-        f_offsets, f_parts = offsets[fresh], parts[fresh]
-        if dedup and len(rows):
-            ids = pdf["event_id"].to_numpy()[rows]
-            seen = set(seen_ids)
-            keep = np.empty(len(ids), dtype=bool)
-            for i, event_id in enumerate(ids):
-                keep[i] = event_id not in seen
-                seen.add(event_id)
-            kinds += ["duplicate"] * int((~keep).sum())
-            out_offsets.append(f_offsets[~keep])
-            out_parts.append(f_parts[~keep])
-            rows, f_offsets, f_parts = rows[keep], f_offsets[keep], f_parts[keep]
-            seen_ids = seen_ids + list(ids[keep])
-            seen_at = seen_at + pdf["record_micros"].to_numpy(dtype=np.int64)[rows].tolist()
-            if seen_horizon_micros is not None and seen_ids:
-                cutoff = batch_max - seen_horizon_micros
-                kept = [(i, t) for i, t in zip(seen_ids, seen_at) if t >= cutoff]
-                seen_ids = [i for i, _ in kept]
-                seen_at = [t for _, t in kept]
-
-        n = len(rows)
-        columns = {c: [] for c in COUNTERS}
-        versions = np.empty(0, dtype=np.int64)
-        updated = np.empty(0, dtype=np.int64)
-        if n:
-            if version == 0 and sku is None:
-                sku = pdf["sku"].iloc[rows[0]]
-                location = pdf["location_id"].iloc[rows[0]]
-            for i, c in enumerate(COUNTERS):
-                s = np.cumsum(pdf[f"d_{c}"].to_numpy(dtype=np.int64)[rows])
-                columns[c] = s + np.maximum(x0[i], -np.minimum.accumulate(s))
-            versions = version + np.arange(1, n + 1, dtype=np.int64)
-            updated = pdf["event_micros"].to_numpy(dtype=np.int64)[rows]
-            x0 = [int(columns[c][-1]) for c in COUNTERS]
-            version = int(versions[-1])
-            last_off, last_part = int(f_offsets[-1]), int(f_parts[-1])
-            last_updated = int(updated[-1])
-            take = slice(n - 1, n) if emit == "last" else slice(0, n)
-            kinds += ["update"] * len(range(n)[take])
-            out_offsets.append(f_offsets[take])
-            out_parts.append(f_parts[take])
-            for c in COUNTERS:
-                columns[c] = columns[c][take]
-            versions, updated = versions[take], updated[take]
-        if n or dedup or not state.exists:
-            state.update(
-                (x0[0], x0[1], x0[2], version, last_off, last_part, sku, location, last_updated, seen_ids, seen_at)
-            )
-        if not kinds:
-            return
-        reported = len(kinds) - len(versions)
-        pad = np.full(reported, np.nan)
-
-        def padded(values):
-            return np.concatenate([pad, np.asarray(values, dtype=np.float64)]) if reported else values
-
-        yield pd.DataFrame(
-            {
-                "record_key": record_key,
-                "kind": kinds,
-                "sku": [None] * reported + [sku] * len(versions),
-                "location_id": [None] * reported + [location] * len(versions),
-                "on_hand": pd.array(padded(columns["on_hand"]), dtype="Int64"),
-                "reserved": pd.array(padded(columns["reserved"]), dtype="Int64"),
-                "in_transit": pd.array(padded(columns["in_transit"]), dtype="Int64"),
-                "last_updated_micros": pd.array(padded(updated), dtype="Int64"),
-                "version": pd.array(padded(versions), dtype="Int64"),
-                "last_offset": np.concatenate(out_offsets),
-                "log_partition": np.concatenate(out_parts).astype(np.int32),
-                "batch_max_record_micros": batch_max,
-            },
-            columns=OUTPUT_COLUMNS,
-        )
+        st = state.get if state.exists else None
+        frame, new_state = fold_step(key[0], _concat(batches), st, emit, dedup, seen_horizon_micros)
+        if new_state is not None:
+            state.update(new_state)
+        if frame is not None:
+            yield frame
 
     return fold_group
+
+
+class SeededStockProcessor(StatefulProcessor):
+    """The same fold for ``transformWithStateInPandas``, with keys seeded from a snapshot.
+
+    The snapshot is the operator's initial state: it is read once, when the
+    query starts, rather than joined to every micro-batch.
+    """
+
+    def __init__(self, emit: str = "all", dedup: bool = False, seen_horizon_micros: int | None = None):
+        self.emit, self.dedup, self.horizon = emit, dedup, seen_horizon_micros
+
+    def init(self, handle) -> None:
+        self.state = handle.getValueState("stock", STATE_STRUCT)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        st = tuple(self.state.get()) if self.state.exists() else None
+        frame, new_state = fold_step(key[0], _concat(rows), st, self.emit, self.dedup, self.horizon)
+        if new_state is not None:
+            self.state.update(new_state)
+        if frame is not None:
+            yield frame
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.state.update(seed_state(initialState.iloc[0]))
+
+    def close(self) -> None:
+        pass

@@ -29,6 +29,8 @@ cloudpickle.register_pickle_by_value(fold_state)
 
 # Arrival-time horizon within which a landed copy of a record is recognised.
 COPY_HORIZON = "7 days"
+STATE_STORE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Seen event ids are kept for the event log's retention period.
 SEEN_ID_HORIZON_MICROS = M.EVENT_LOG_RETENTION_MS * 1000
 
@@ -54,7 +56,7 @@ def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, se
     ``last``), ``stale`` (a record at or below the key's last applied
     position, reported and not applied) or ``duplicate`` (with ``dedup``, an
     event id already applied under the key). ``seed`` is a stock snapshot to
-    start keys from; it is joined to the stream as a static table.
+    start keys from, given to the stateful operator as its initial state.
     """
     valid = D.valid_events(D.validate_events(D.decode_events(records)))
     events = D.event_deltas(D.applicable_events(valid)).select(
@@ -70,17 +72,37 @@ def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, se
         F.unix_micros("event_ts").alias("event_micros"),
         F.unix_micros("record_ts").alias("record_micros"),
     )
-    if seed is not None:
-        seeds = seed.select(
+    horizon = SEEN_ID_HORIZON_MICROS if dedup else None
+    if seed is None:
+        out = events.groupBy("record_key").applyInPandasWithState(
+            fold_state.make_fold(emit=emit, dedup=dedup, seen_horizon_micros=horizon),
+            fold_state.OUTPUT_SCHEMA,
+            fold_state.STATE_STRUCT,
+            "append",
+            "NoTimeout",
+        )
+    else:
+        # The snapshot becomes the operator's initial state, read once when the
+        # query starts; this operator keeps its state in RocksDB.
+        records.sparkSession.conf.set(STATE_STORE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+        initial = seed.select(
             "record_key",
-            *[F.col(c).alias(f"seed_{c}") for c in ("on_hand", "reserved", "in_transit", "version", "last_offset", "sku", "location_id")],
-            F.unix_micros("last_updated").alias("seed_last_updated_micros"),
+            "on_hand",
+            "reserved",
+            "in_transit",
+            "version",
+            "last_offset",
+            "sku",
+            "location_id",
+            F.unix_micros("last_updated").alias("last_updated_micros"),
+        )
+        out = events.groupBy("record_key").transformWithStateInPandas(
+            statefulProcessor=fold_state.SeededStockProcessor(emit=emit, dedup=dedup, seen_horizon_micros=horizon),
+            outputStructType=fold_state.OUTPUT_SCHEMA,
+            outputMode="Append",
+            timeMode="None",
+            initialState=initial.groupBy("record_key"),
         )
-        events = events.join(seeds, "record_key", "left")
-    fold = fold_state.make_fold(emit=emit, dedup=dedup, seen_horizon_micros=SEEN_ID_HORIZON_MICROS if dedup else None)
-    out = events.groupBy("record_key").applyInPandasWithState(
-        fold, fold_state.OUTPUT_SCHEMA, fold_state.STATE_SCHEMA, "append", "NoTimeout"
-    )
     out = out.withColumn("last_updated", F.timestamp_micros("last_updated_micros")).drop("last_updated_micros")
     return with_derived(out)
 
