@@ -77,13 +77,15 @@ def epoch_seconds_to_timestamp(seconds: Column) -> Column:
 def instant_field(variant: Column, field: str) -> tuple[Column, Column]:
     """(timestamp, bad) for an instant given as ISO-8601 text or epoch seconds.
 
-    ISO text must carry a zone; a JSON number is read exactly as decimal
-    seconds (never through a double). Sub-microsecond digits are cut off.
+    ISO text must carry a zone; a JSON number (not a quoted one) is read
+    exactly as decimal seconds, never through a double. Sub-microsecond digits
+    are cut off.
     """
     text = variant_text(variant, field)
     seconds = F.try_variant_get(variant, f"$.{field}", "decimal(38,18)")
+    is_number = ~F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant")).isin("STRING", "BOOLEAN")
     from_iso = F.when(text.rlike(_ISO_INSTANT_PATTERN), text.try_cast("timestamp"))
-    from_epoch = F.when(text.rlike(_EPOCH_SECONDS_PATTERN), epoch_seconds_to_timestamp(seconds))
+    from_epoch = F.when(text.rlike(_EPOCH_SECONDS_PATTERN) & is_number, epoch_seconds_to_timestamp(seconds))
     value = F.coalesce(from_iso, from_epoch)
     bad = text.isNotNull() & value.isNull()
     return value, bad

@@ -1,4 +1,4 @@
-"""A plain-Python model of the stock job, used as the test oracle.
+"""A plain-Python model of the stock job, giving the expected results in tests.
 
 It decodes, validates and folds row by row, exactly as the rules read, with
 no closed forms and no Spark, so the tests compare two independent

@@ -51,6 +51,8 @@ EDGE_CASES = [
     ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l","quantityDelta":"five"}', "malformed_json"),
     ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l","quantityDelta":1.5}', "malformed_json"),
     ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l","timestamp":"yesterday"}', "malformed_json"),
+    ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l","timestamp":"1770481532.5"}', "malformed_json"),
+    ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l","timestamp":1770481532}', None),
     ('{"eventId":"a","eventType":"sale","sku":"s","locationId":"l"}', "unknown_event_type"),
     ('{"eventId":"a","eventType":"SALE ","sku":"s","locationId":"l"}', "unknown_event_type"),
     ("{}", "missing_event_id"),
