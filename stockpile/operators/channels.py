@@ -30,6 +30,7 @@ def _units(col: str = "units") -> F.Column:
 
 
 def normalize_warehouse_feed(movements: DataFrame, distinct: bool = True) -> DataFrame:
+    """Warehouse movements as canonical events (``movement`` is the event type)."""
     feed = _one_per_seq(movements) if distinct else movements
     return feed.select(
         F.col("seq").alias("log_offset"),
@@ -48,6 +49,7 @@ def normalize_warehouse_feed(movements: DataFrame, distinct: bool = True) -> Dat
 
 
 def normalize_store_feed(tickets: DataFrame, distinct: bool = True) -> DataFrame:
+    """Store tickets as SALE or RETURN events by ``is_return`` (null stays null)."""
     feed = _one_per_seq(tickets) if distinct else tickets
     return feed.select(
         F.col("seq").alias("log_offset"),
@@ -66,6 +68,7 @@ def normalize_store_feed(tickets: DataFrame, distinct: bool = True) -> DataFrame
 
 
 def normalize_ecommerce_feed(messages: DataFrame, distinct: bool = True) -> DataFrame:
+    """Online-shop messages as canonical events; ``epoch_micros`` becomes the event time."""
     feed = _one_per_seq(messages) if distinct else messages
     return feed.select(
         F.col("seq").alias("log_offset"),
@@ -133,6 +136,7 @@ def feed_quality(feed_name: str, feed: DataFrame, id_col: str, type_ok: F.Column
 
 
 def feed_quality_report(movements: DataFrame, tickets: DataFrame, messages: DataFrame) -> DataFrame:
+    """One profile row per feed: warehouse, store and ecommerce."""
     warehouse = feed_quality(
         "warehouse", movements, "movement_id", F.col("movement").isin(*WAREHOUSE_TYPES), F.col("moved_at")
     )

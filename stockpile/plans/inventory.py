@@ -39,6 +39,7 @@ class Inventory:
         self._key_filter = key_filter
 
     def path(self, name: str) -> str:
+        """Location of one table in the folder."""
         return tables.table_path(self.base_dir, name)
 
     # Sources -----------------------------------------------------------
@@ -63,9 +64,11 @@ class Inventory:
         return read_event_log(self.spark, self.path("event_log"))
 
     def stock_topic(self) -> DataFrame:
+        """The landed stock-level topic as raw records."""
         return tables.read_log_records(self.spark, self.path("stock_topic"))
 
     def snapshot(self) -> DataFrame:
+        """The saved stock snapshot."""
         return tables.read_stock_snapshot(self.spark, self.path("stock_snapshot"))
 
     # Decoding and validation ---------------------------------------------
@@ -75,6 +78,7 @@ class Inventory:
         return tables.distinct_records(decoded)
 
     def validated(self, keep_value: bool = False) -> DataFrame:
+        """Every record decoded and validated, one row per record."""
         return D.validated_log(self.raw_records(), keep_value=keep_value, distinct=True)
 
     def valid(self) -> DataFrame:
@@ -90,6 +94,7 @@ class Inventory:
     # The fold ---------------------------------------------------------------
     @property
     def segment_plan(self) -> DataFrame:
+        """Hot-key offset segments, computed once from a two-column count of the raw log."""
         if self._plan is None:
             self._plan = fold.plan_segments(self.raw_records())
         return self._plan
@@ -104,16 +109,21 @@ class Inventory:
         return fold.fold_input(tables.distinct_records(keyed), self.segment_plan)
 
     def deduped(self) -> DataFrame:
+        """First arrival of each event id per key."""
         return dedup_events(self.valid())
 
     def deduped_fold_events(self) -> DataFrame:
+        """Fold input from the first arrivals only."""
         return fold.fold_input(self.deduped(), self.segment_plan)
 
     def stock_levels(self) -> DataFrame:
+        """Current stock per key."""
         return fold.stock_levels(self.fold_events())
 
     def stock_levels_deduped(self) -> DataFrame:
+        """Current stock with redelivered ids applied once."""
         return fold.stock_levels(self.deduped_fold_events())
 
     def changelog(self, details: bool = False) -> DataFrame:
+        """The stock record after every applied event; ``details`` adds deltas, clipping and lateness."""
         return fold.stock_changelog(self.fold_events(), details=details)

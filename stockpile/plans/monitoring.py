@@ -26,6 +26,7 @@ def count_events_by_type(valid: DataFrame) -> DataFrame:
 
 
 def reject_reason_summary(dead_letters: DataFrame) -> DataFrame:
+    """Dead letters per reject reason and source system (null source is its own group)."""
     return dead_letters.groupBy("reject_reason", "source_system").agg(F.count(F.lit(1)).alias("records"))
 
 

@@ -34,6 +34,7 @@ def sku_network_availability(stock: DataFrame) -> DataFrame:
 
 
 def location_stock_totals(stock: DataFrame) -> DataFrame:
+    """Keys, units on hand, reserved and in transit, and keys with nothing on hand, per location."""
     return stock.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("skus"),
         F.sum("on_hand").alias("on_hand"),
@@ -250,6 +251,7 @@ def hourly_event_volume(valid: DataFrame) -> DataFrame:
 
 
 def key_payload_mismatch(valid: DataFrame) -> DataFrame:
+    """Keyed valid events whose payload SKU or location disagrees with their record key."""
     derived = X.record_key_of(F.col("sku"), F.col("location_id"))
     return valid.where(F.col("record_key").isNotNull() & ~F.coalesce(derived == F.col("record_key"), F.lit(False))).select(
         "log_partition", "log_offset", "record_key", derived.alias("derived_key"), "sku", "location_id", "event_id"

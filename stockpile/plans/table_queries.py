@@ -45,16 +45,19 @@ def _inv(spark: SparkSession, base_dir: str) -> Inventory:
 
 # Reading, decoding, validating ------------------------------------------------
 def read_event_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The event log, one row per record (landed copies removed), envelope columns unchanged."""
     return _inv(spark, base_dir).records().select(
         "log_partition", "log_offset", "record_key", "record_ts", "value"
     )
 
 
 def decode_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record's payload decoded into the ten typed event fields, with its decoding error."""
     return _inv(spark, base_dir).decoded().select(*D.DECODED_COLUMNS)
 
 
 def assign_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event time of every decodable record: payload time, else arrival time; also epoch milliseconds."""
     inv = _inv(spark, base_dir)
     decodable = D.decode_events(tables.spread_input(inv.raw_records())).where(F.col("decode_error").isNull())
     return D.assign_event_time(tables.distinct_records(decodable)).select(
@@ -63,14 +66,17 @@ def assign_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record with its first failing check as ``reject_reason`` (null when valid)."""
     return _inv(spark, base_dir).validated()
 
 
 def valid_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The valid records, event time filled in; the input of every stock job."""
     return _inv(spark, base_dir).valid()
 
 
 def event_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signed changes of on-hand, reserved and in-transit stock of each applicable event."""
     events = D.event_deltas(D.applicable_events(_inv(spark, base_dir).valid()))
     return events.select(
         "log_partition", "log_offset", "record_key", "event_type", "quantity_delta", "d_on_hand", "d_reserved", "d_in_transit"
@@ -78,55 +84,67 @@ def event_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def skip_failed_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid keyed events whose quantity is out of range: reported, never applied."""
     return D.skip_failed_events(_inv(spark, base_dir).valid())
 
 
 def dedup_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First arrival of each event id per key, for idempotent stock."""
     return _inv(spark, base_dir).deduped().select(*schemas.EVENT_COLUMNS)
 
 
 def derive_record_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The producer key ``sku:locationId`` of each valid event and whether it equals the record key."""
     return D.derive_record_key(_inv(spark, base_dir).valid())
 
 
 def key_payload_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid events folded under a key their payload disagrees with."""
     return R.key_payload_mismatch(_inv(spark, base_dir).valid())
 
 
 def encode_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid events exported as keyed JSON wire records."""
     return E.encode_events(_inv(spark, base_dir).valid())
 
 
 def dead_letter_routing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected records appended to a dead-letter folder with raw payload and reason, read back."""
     inv = _inv(spark, base_dir)
     path = jobs.route_dead_letters(spark, inv.path("event_log"), new_work_dir(spark, "dead-letters"))
     return spark.read.parquet(path).select(*D.DEAD_LETTER_COLUMNS)
 
 
 def retention_event_log(spark: SparkSession, base_dir: str, as_of: str = RETENTION_AS_OF) -> DataFrame:
+    """The log's records within 30 days of ``as_of``, written as the log's new version and read back."""
     inv = _inv(spark, base_dir)
     path = jobs.retain_event_log(spark, inv.path("event_log"), new_work_dir(spark, "event-log"), as_of)
     return spark.read.schema(schemas.ENVELOPE).parquet(path).select(*schemas.ENVELOPE_COLUMNS)
 
 
 def retention_dead_letters(spark: SparkSession, base_dir: str, as_of: str = RETENTION_AS_OF) -> DataFrame:
+    """Dead letters within 7 days of ``as_of``."""
     return M.apply_retention(_inv(spark, base_dir).dead_letters(), as_of, M.DEAD_LETTER_RETENTION_MS)
 
 
 # The fold -------------------------------------------------------------------------
 def stock_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current stock per key: the ordered, floored fold of its valid events."""
     return _inv(spark, base_dir).stock_levels()
 
 
 def stock_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stock record after every applied event (versions 1..n per key)."""
     return _inv(spark, base_dir).changelog()
 
 
 def stock_levels_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current stock with redelivered event ids applied once."""
     return _inv(spark, base_dir).stock_levels_deduped()
 
 
 def stock_sync_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The end-to-end batch job (stock levels, dead letters, skipped events written); its stock table read back."""
     inv = _inv(spark, base_dir)
     run = jobs.stock_sync_batch(spark, inv.path("event_log"), new_work_dir(spark, "stock-sync"))
     return spark.read.schema(schemas.STOCK).parquet(run.stock_levels)
@@ -141,6 +159,7 @@ def stock_as_of_time(spark: SparkSession, base_dir: str, t: str = AS_OF_TIME) ->
 
 
 def snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The saved snapshot advanced by the log records it has not seen, written as a new table and read back."""
     inv = _inv(spark, base_dir)
     path = jobs.upsert_snapshot(
         spark, inv.path("stock_snapshot"), inv.path("event_log"), new_work_dir(spark, "snapshot"), plan=inv.segment_plan
@@ -149,54 +168,66 @@ def snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stock_levels_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stock update published as a keyed JSON record, written and read back."""
     inv = _inv(spark, base_dir)
     path = jobs.publish_stock_levels(inv.changelog(), new_work_dir(spark, "published"))
     return spark.read.parquet(path).select("record_key", "version", "value")
 
 
 def coalesce_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last stock update per key and hour of arrival, as a caching publisher emits them."""
     return R.coalesce_updates(_inv(spark, base_dir).changelog(details=True))
 
 
 def apply_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every applied event with its resulting stock and whether it arrived late."""
     return R.apply_late_events(_inv(spark, base_dir).changelog(details=True))
 
 
 def late_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per key, how many applied events were late and by how much."""
     return R.late_event_report(_inv(spark, base_dir).changelog(details=True))
 
 
 def clipped_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units the zero floor discarded per key, and how many events it bit."""
     return R.clipped_units(_inv(spark, base_dir).changelog(details=True))
 
 
 def stockout_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of versions with nothing on hand, and the update that ended each."""
     return R.stockout_intervals(_inv(spark, base_dir).changelog(details=True))
 
 
 def daily_stock_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """End-of-day stock of every key for every day from its first arrival on."""
     return R.daily_stock_snapshots(_inv(spark, base_dir).changelog(details=True))
 
 
 def redelivery_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys whose stock changes when redelivered events are applied once."""
     inv = _inv(spark, base_dir)
     return R.redelivery_impact(inv.stock_levels(), inv.stock_levels_deduped())
 
 
 # Stock reports -----------------------------------------------------------------
 def sku_network_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock of each SKU summed over its locations, online availability apart."""
     return R.sku_network_availability(_inv(spark, base_dir).stock_levels())
 
 
 def location_stock_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock totals and out-of-stock keys per location."""
     return R.location_stock_totals(_inv(spark, base_dir).stock_levels())
 
 
 def reservation_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys with more stock reserved than on hand."""
     return R.reservation_exposure(_inv(spark, base_dir).stock_levels())
 
 
 def encode_stock_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current stock exported as keyed JSON stock records."""
     return E.encode_stock_records(_inv(spark, base_dir).stock_levels())
 
 
@@ -227,63 +258,77 @@ def lookup_stock_by_sku(spark: SparkSession, base_dir: str, sku: str = LOOKUP_SK
 
 # Event reports ------------------------------------------------------------------
 def duplicate_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event ids delivered more than once under a key, and whether the payloads agree."""
     inv = _inv(spark, base_dir)
     valid = D.validated_log(inv.raw_records(), keep_value=True, distinct=False).where(F.col("reject_reason").isNull())
     return _duplicate_report(tables.distinct_records(valid))
 
 
 def daily_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units sold, returned, reserved and fulfilled per key and event day (ids counted once)."""
     return R.daily_demand(_inv(spark, base_dir).deduped())
 
 
 def transfer_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outbound and inbound transfer legs matched by correlation id; units still open."""
     return R.transfer_reconciliation(_inv(spark, base_dir).deduped())
 
 
 def top_selling_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty keys with the most units sold."""
     return R.top_selling_keys(_inv(spark, base_dir).deduped())
 
 
 def hourly_event_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid events and units moved per event-time hour and type."""
     return R.hourly_event_volume(_inv(spark, base_dir).valid())
 
 
 def approx_distinct_skus_per_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct SKUs per location (HyperLogLog++)."""
     return R.approx_distinct_skus_per_location(_inv(spark, base_dir).valid())
 
 
 def approx_quantity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of |quantity| per event type."""
     return R.approx_quantity_quantiles(_inv(spark, base_dir).valid())
 
 
 def approx_heavy_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys carrying at least one percent of keyed valid events."""
     return R.heavy_keys(_inv(spark, base_dir).valid())
 
 
 # Monitoring -----------------------------------------------------------------------
 def count_events_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid events per type, keyless and out-of-range ones included."""
     return M.count_events_by_type(_inv(spark, base_dir).valid())
 
 
 def reject_reason_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dead letters per reject reason and source system."""
     return M.reject_reason_summary(_inv(spark, base_dir).dead_letters())
 
 
 def error_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of rejected records per arrival hour and source system, flagged above 2%."""
     return M.error_rates(_inv(spark, base_dir).validated())
 
 
 def processing_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unprocessed records per consumer group and partition after the latest commit."""
     inv = _inv(spark, base_dir)
     offsets = tables.read_consumer_offsets(spark, inv.path("consumer_offsets"))
     return M.processing_lag(inv.records(), offsets)
 
 
 def partition_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records, keys and the hottest key's share per log partition."""
     return M.partition_load(_inv(spark, base_dir).records())
 
 
 def audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per record and stage: received, rejected, failed, applied, published."""
     inv = _inv(spark, base_dir)
     changelog = inv.changelog(details=True)
     return M.audit_trail(inv.validated(), D.skip_failed_events(inv.valid()), changelog)
@@ -295,18 +340,22 @@ def _topic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compact_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stock-level topic compacted to the newest record per key, tombstoned keys dropped."""
     return TP.compact_latest(_topic(spark, base_dir))
 
 
 def decode_stock_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The topic's JSON stock records decoded into typed columns."""
     return TP.decode_stock_topic(_topic(spark, base_dir))
 
 
 def state_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock state as a replay of the topic leaves it."""
     return TP.state_recovery(_topic(spark, base_dir))
 
 
 def version_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Topic records whose version skips, repeats or goes backwards."""
     topic = _topic(spark, base_dir)
     decoded = TP.decode_stock_topic(topic).where(F.col("parse_error").isNull())
     return TP.version_gap_report(decoded, fold.plan_segments(topic))
@@ -322,22 +371,27 @@ def _feeds(spark: SparkSession, base_dir: str):
 
 
 def normalize_warehouse_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse movements as canonical events."""
     return C.normalize_warehouse_feed(_feeds(spark, base_dir)[0])
 
 
 def normalize_store_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store tickets as canonical sale and return events."""
     return C.normalize_store_feed(_feeds(spark, base_dir)[1])
 
 
 def normalize_ecommerce_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Online-shop messages as canonical reservation, release and fulfilment events."""
     return C.normalize_ecommerce_feed(_feeds(spark, base_dir)[2])
 
 
 def feed_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeats, missing fields, unknown names and late times per raw feed."""
     return C.feed_quality_report(*_feeds(spark, base_dir))
 
 
 def channel_merge_to_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three feeds merged into one keyed canonical log, written and read back."""
     path = jobs.merge_channels_to_log(spark, base_dir, new_work_dir(spark, "channel-log"))
     return spark.read.parquet(path).select("record_key", *schemas.CANONICAL_COLUMNS)
 

@@ -33,22 +33,27 @@ def read_log_records(spark: SparkSession, path: str, streaming: bool = False, **
 
 
 def read_stock_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """A saved stock table in the stock-record layout."""
     return read_parquet(spark, path, schemas.STOCK_SNAPSHOT).select(*schemas.STOCK_COLUMNS)
 
 
 def read_consumer_offsets(spark: SparkSession, path: str, streaming: bool = False, **options) -> DataFrame:
+    """Commit history of the log's consumer groups."""
     return read_parquet(spark, path, schemas.CONSUMER_OFFSETS, streaming, **options)
 
 
 def read_wms_movements(spark: SparkSession, path: str, streaming: bool = False, **options) -> DataFrame:
+    """The raw warehouse feed."""
     return read_parquet(spark, path, schemas.WMS_MOVEMENTS, streaming, **options)
 
 
 def read_pos_tickets(spark: SparkSession, path: str, streaming: bool = False, **options) -> DataFrame:
+    """The raw store feed."""
     return read_parquet(spark, path, schemas.POS_TICKETS, streaming, **options)
 
 
 def read_ecom_messages(spark: SparkSession, path: str, streaming: bool = False, **options) -> DataFrame:
+    """The raw online-shop feed."""
     return read_parquet(spark, path, schemas.ECOM_MESSAGES, streaming, **options)
 
 

@@ -169,22 +169,26 @@ def start_running_totals(
 
 
 def event_count_totals(batch: DataFrame) -> DataFrame:
+    """Valid events per type in one micro-batch."""
     valid = D.valid_events(D.validate_events(D.decode_events(batch)))
     return M.count_events_by_type(valid)
 
 
 def error_rate_totals(batch: DataFrame) -> DataFrame:
+    """Records and rejects per arrival hour and source system in one micro-batch."""
     validated = D.validate_events(D.decode_events(batch))
     return M.error_rates(validated).select("window_start", "source_system", "records", "rejected")
 
 
 def finish_error_rates(totals: DataFrame, threshold: float = M.ERROR_RATE_THRESHOLD) -> DataFrame:
+    """Error rate and alert flag from summed records and rejects."""
     return totals.withColumn("error_rate", F.col("rejected") / F.col("records")).withColumn(
         "flagged", F.col("error_rate") > threshold
     )
 
 
 def latest_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete totals written by ``start_running_totals``."""
     folder = latest_complete_batch(spark, root, 2**62)
     if folder is None:
         raise FileNotFoundError(f"no complete batch below {root}")
