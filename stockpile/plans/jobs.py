@@ -39,9 +39,9 @@ def stock_sync_batch(spark: SparkSession, event_log_path: str, output_root: str,
     Outputs below ``<output_root>/run=<id>/``: ``stock_levels`` (one row per
     key), ``dead_letters`` (each rejected record once, with raw payload and
     reason) and ``skipped`` (valid events whose quantity is out of range). The
-    decoded log is persisted so the three outputs share one JSON decode; the
-    fold drops landed copies in its own sort, the two side outputs (a few
-    percent of the log) drop them with a small aggregate.
+    decoded log is persisted so the three outputs share one JSON decode;
+    landed copies are dropped from each output by an aggregate that combines
+    map-side, after its filter.
     """
     records = tables.spread_input(tables.read_log_records(spark, event_log_path))
     decoded = D.validate_events(D.decode_events(records, keep_value=True), keep_value=True)
@@ -57,7 +57,7 @@ def stock_sync_batch(spark: SparkSession, event_log_path: str, output_root: str,
 
         if plan is None:
             plan = fold.plan_segments(tables.read_log_records(spark, event_log_path))
-        stock = fold.stock_levels(fold.fold_input(valid, plan))
+        stock = fold.stock_levels(fold.fold_input(distinct_records(valid), plan))
         sinks.write_parquet(stock, f"{run}/stock_levels")
     finally:
         decoded.unpersist()
@@ -93,7 +93,7 @@ def upsert_snapshot(
     valid = D.valid_events(D.validated_log(records, distinct=False))
     if plan is None:
         plan = fold.plan_segments(tables.read_log_records(spark, event_log_path))
-    events = fold.drop_seen_events(fold.fold_input(valid, plan), snapshot, plan)
+    events = fold.drop_seen_events(fold.fold_input(distinct_records(valid), plan), snapshot, plan)
     merged = fold.stock_levels(events, initial=snapshot)
     return sinks.write_parquet(merged, sinks.run_dir(output_root, sinks.new_run_id()))
 
@@ -155,4 +155,4 @@ def resume_from_topic(
     valid = D.valid_events(D.validated_log(pending.where(F.col("record_key").isNotNull()), distinct=False))
     if plan is None:
         plan = fold.plan_segments(records)
-    return fold.stock_levels(fold.fold_input(valid, plan), initial=recovered)
+    return fold.stock_levels(fold.fold_input(distinct_records(valid), plan), initial=recovered)
