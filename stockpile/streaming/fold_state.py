@@ -172,6 +172,26 @@ def fold_step(record_key, pdf: pd.DataFrame, st, emit: str = "all", dedup: bool
     if not kinds:
         return None, new_state
     reported = len(kinds) - len(versions)
+    if not reported:
+        # Common case: only updates, so every column is a plain numpy array.
+        count = len(versions)
+        frame = pd.DataFrame(
+            {
+                "record_key": np.full(count, record_key, dtype=object),
+                "kind": np.full(count, "update", dtype=object),
+                "sku": np.full(count, sku, dtype=object),
+                "location_id": np.full(count, location, dtype=object),
+                "on_hand": columns["on_hand"],
+                "reserved": columns["reserved"],
+                "in_transit": columns["in_transit"],
+                "last_updated_micros": updated,
+                "version": versions,
+                "last_offset": out_offsets[-1],
+                "log_partition": out_parts[-1].astype(np.int32),
+                "batch_max_record_micros": np.full(count, batch_max, dtype=np.int64),
+            }
+        )
+        return frame, new_state
     pad = np.full(reported, np.nan)
 
     def padded(values):
