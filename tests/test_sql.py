@@ -48,6 +48,14 @@ CASES = [
     ("sku_network_availability", "plans/sql/sku_availability.sql", {}),
     ("location_stock_totals", "plans/sql/location_totals.sql", {}),
     ("reservation_exposure", "plans/sql/over_reserved.sql", {}),
+    ("lookup_stock_by_range", "operators/sql/keys_in_range.sql", {}),
+    ("lookup_stock_by_sku", "operators/sql/keys_of_sku.sql", {}),
+    ("stock_as_of_time", "plans/sql/stock_levels.sql", {"fold_events": "operators/sql/fold_events_as_of.sql"}),
+    ("apply_late_events", "plans/sql/late_events.sql", {}),
+    ("late_event_report", "plans/sql/late_event_counts.sql", {}),
+    ("duplicate_event_report", "operators/sql/repeated_event_ids.sql", {}),
+    ("retention_dead_letters", "operators/sql/retained_dead_letters.sql", {}),
+    ("feed_quality", "operators/feed_profiles.sql", {}),
 ]
 
 
