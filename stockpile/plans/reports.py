@@ -156,10 +156,9 @@ def daily_stock_snapshots(changelog_details: DataFrame) -> DataFrame:
         .groupBy("record_key", "stock_date")
         .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("version")).alias("r"))
     )
-    # Keys x days rows, far smaller than the log: written to the checkpoint
-    # folder once so that the global last day does not re-run the fold.
-    end_of_day = checkpointed(end_of_day)
-    last_day = end_of_day.agg(F.max("stock_date")).scalar()
+    # The changelog's segment scan is already materialised, so this scalar
+    # reads it back rather than decoding the log again.
+    last_day = changelog_details.agg(F.max(day)).scalar()
     first_days = end_of_day.groupBy("record_key").agg(F.min("stock_date").alias("_first_day"))
     calendar = first_days.select(
         "record_key", F.explode(F.sequence(F.col("_first_day"), last_day)).alias("stock_date")
