@@ -1,26 +1,4 @@
--- The stock record after every applied event, folded row by row with a recursive query
--- over fold_events, in log order per key, each counter floored at zero after every event.
-SELECT * FROM (
-  WITH RECURSIVE steps AS (
-    SELECT record_key, log_offset, sku, location_id, coalesce(event_ts, record_ts) AS event_ts,
-      row_number() OVER (PARTITION BY record_key ORDER BY log_offset, log_partition) AS i,
-      CASE WHEN event_type IN ('RECEIPT', 'RETURN', 'ADJUSTMENT', 'TRANSFER_IN') THEN quantity_delta
-           WHEN event_type IN ('TRANSFER_OUT', 'SALE', 'RESERVATION') THEN -abs(quantity_delta)
-           WHEN event_type = 'RELEASE' THEN abs(quantity_delta) ELSE 0 END AS dh,
-      CASE WHEN event_type = 'RESERVATION' THEN abs(quantity_delta)
-           WHEN event_type IN ('RELEASE', 'FULFILLMENT') THEN -abs(quantity_delta) ELSE 0 END AS dr,
-      CASE WHEN event_type = 'TRANSFER_IN' THEN -quantity_delta ELSE 0 END AS dt
-    FROM fold_events
-  ), fold AS (
-    SELECT record_key, i, sku, location_id, greatest(0, dh) AS h, greatest(0, dr) AS r, greatest(0, dt) AS t,
-           event_ts, log_offset
-    FROM steps WHERE i = 1
-    UNION ALL
-    SELECT s.record_key, s.i, f.sku, f.location_id, greatest(0, f.h + s.dh), greatest(0, f.r + s.dr), greatest(0, f.t + s.dt),
-           s.event_ts, s.log_offset
-    FROM fold f JOIN steps s ON s.record_key = f.record_key AND s.i = f.i + 1
-  )
-  SELECT record_key, sku, location_id, h AS on_hand, r AS reserved, t AS in_transit, event_ts AS last_updated,
-         i AS version, log_offset AS last_offset, greatest(0, h) AS available_to_sell, h + t AS total_quantity
-  FROM fold
-)
+-- The stock record after every applied event (versions 1..n per key).
+SELECT record_key, sku, location_id, h AS on_hand, r AS reserved, t AS in_transit, event_ts AS last_updated,
+       i AS version, log_offset AS last_offset, greatest(0, h) AS available_to_sell, h + t AS total_quantity
+FROM fold_steps

@@ -21,6 +21,7 @@ def read_sql(relative_path: str) -> str:
 BLOCKS = (
     ("validated", "operators/validated_records.sql"),
     ("fold_events", "operators/sql/fold_events.sql"),
+    ("fold_steps", "plans/sql/fold_steps.sql"),
     ("changelog", "plans/sql/changelog.sql"),
     ("stock_levels", "plans/sql/stock_levels.sql"),
 )
@@ -30,7 +31,7 @@ def compose(relative_path: str, **blocks: str) -> str:
     """One standalone statement: the file's SELECT preceded by the blocks it uses.
 
     A block is a named subquery over the landed tables (``validated``,
-    ``fold_events``, ``changelog``, ``stock_levels``); ``blocks`` replaces a
+    ``fold_events``, ``fold_steps``, ``changelog``, ``stock_levels``); ``blocks`` replaces a
     block's file, e.g. ``fold_events="operators/sql/deduped_fold_events.sql"``.
     """
     body = read_sql(relative_path)
@@ -46,6 +47,10 @@ def compose(relative_path: str, **blocks: str) -> str:
     ctes = [f"{name} AS (\n{read_sql(sources[name])}\n)" for name, _ in BLOCKS if name in needed]
     if not ctes:
         return body
+    code = _strip_comments(body).lstrip()
+    if re.match(r"(?i)with\s", code):
+        # The statement has its own WITH clause: the blocks come first in it.
+        return "WITH " + ",\n".join(ctes) + ",\n" + code[4:].lstrip()
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 

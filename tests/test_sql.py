@@ -56,6 +56,9 @@ CASES = [
     ("duplicate_event_report", "operators/sql/repeated_event_ids.sql", {}),
     ("retention_dead_letters", "operators/sql/retained_dead_letters.sql", {}),
     ("feed_quality", "operators/feed_profiles.sql", {}),
+    ("clipped_units", "plans/sql/clipped_units.sql", {}),
+    ("coalesce_updates", "plans/sql/hourly_last_updates.sql", {}),
+    ("stockout_intervals", "plans/sql/stockout_runs.sql", {}),
 ]
 
 
