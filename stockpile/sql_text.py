@@ -19,6 +19,7 @@ def read_sql(relative_path: str) -> str:
 
 # Named building blocks a statement may reference, in dependency order.
 BLOCKS = (
+    ("decoded_topic", "operators/decoded_stock_topic.sql"),
     ("validated", "operators/validated_records.sql"),
     ("fold_events", "operators/sql/fold_events.sql"),
     ("fold_steps", "plans/sql/fold_steps.sql"),
@@ -30,7 +31,7 @@ BLOCKS = (
 def compose(relative_path: str, **blocks: str) -> str:
     """One standalone statement: the file's SELECT preceded by the blocks it uses.
 
-    A block is a named subquery over the landed tables (``validated``,
+    A block is a named subquery over the landed tables (``decoded_topic``, ``validated``,
     ``fold_events``, ``fold_steps``, ``changelog``, ``stock_levels``); ``blocks`` replaces a
     block's file, e.g. ``fold_events="operators/sql/deduped_fold_events.sql"``.
     """

@@ -59,6 +59,9 @@ CASES = [
     ("clipped_units", "plans/sql/clipped_units.sql", {}),
     ("coalesce_updates", "plans/sql/hourly_last_updates.sql", {}),
     ("stockout_intervals", "plans/sql/stockout_runs.sql", {}),
+    ("decode_stock_topic", "operators/sql/decoded_topic_records.sql", {}),
+    ("state_recovery", "operators/sql/recovered_state.sql", {}),
+    ("version_gap_report", "operators/sql/version_gaps.sql", {}),
 ]
 
 
