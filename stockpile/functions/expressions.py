@@ -132,3 +132,8 @@ def record_key_of(sku: Column, location_id: Column) -> Column:
 def iso_utc_micros(ts: Column) -> Column:
     """ISO-8601 UTC text with six fractional digits and 'Z'."""
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))

@@ -150,7 +150,7 @@ def daily_stock_snapshots(changelog_details: DataFrame) -> DataFrame:
     number of days, so the forward fill is a small per-key window.
     """
     cols = [c for c in schemas.STOCK_COLUMNS if c != "record_key"]
-    day = F.to_date(F.col("record_ts"))
+    day = X.utc_date(F.col("record_ts"))
     end_of_day = (
         changelog_details.withColumn("stock_date", day)
         .groupBy("record_key", "stock_date")
@@ -173,7 +173,7 @@ def daily_demand(deduped: DataFrame) -> DataFrame:
     """Units sold, returned, reserved and fulfilled per key and event-time day."""
     q = F.col("quantity_delta")
     t = F.col("event_type")
-    events = deduped.where(X.abs_quantity_in_range(q)).withColumn("event_date", F.to_date(F.col("event_ts")))
+    events = deduped.where(X.abs_quantity_in_range(q)).withColumn("event_date", X.utc_date(F.col("event_ts")))
 
     def total(expr):
         return F.coalesce(F.sum(expr), _zero())
