@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpile.llm import mixing, packing, quality, token_counts
+from stockpile.llm.near_duplicates import near_duplicate_classes
 from stockpile.llm.text import bound_batches
 
 
@@ -42,3 +43,8 @@ def token_counts_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources by weight takes."""
     return mixing.mix_sources(_table(spark, base_dir, "documents")).drop("key")
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicate_classes(_table(spark, base_dir, "documents"))
