@@ -10,9 +10,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpile.llm import mixing, packing, quality, token_counts
+from stockpile.llm import mixing, packing, personal_data, quality, token_counts, web_archive
 from stockpile.llm.near_duplicates import near_duplicate_classes
 from stockpile.llm.text import bound_batches
+from stockpile.session import new_work_dir
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -48,3 +49,16 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(_table(spark, base_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers."""
+    documents = _table(spark, base_dir, "documents")
+    return personal_data.find_personal_data(documents, personal_data.fit_span_classifier(documents))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as its record in the web archives tells, after writing them and reading them back."""
+    path = f"{new_work_dir(spark, 'archives')}/warc"
+    web_archive.write_archives(_table(spark, base_dir, "pages"), path)
+    return web_archive.read_archives(spark, path, with_payload=False)
