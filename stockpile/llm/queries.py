@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpile.llm import mixing, packing, personal_data, quality, token_counts, web_archive
+from stockpile.llm import license_scan, mixing, packing, personal_data, quality, token_counts, web_archive
 from stockpile.llm.near_duplicates import near_duplicate_classes
 from stockpile.llm.text import bound_batches
 from stockpile.session import new_work_dir
@@ -62,3 +62,8 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'archives')}/warc"
     web_archive.write_archives(_table(spark, base_dir, "pages"), path)
     return web_archive.read_archives(spark, path, with_payload=False)
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The license notices that documents hold."""
+    return license_scan.scan_licenses(_table(spark, base_dir, "documents"), license_scan.notices(spark))
