@@ -143,3 +143,15 @@ def mix_sources(documents: DataFrame, key: Column | None = None) -> DataFrame:
     return mixed.join(broadcast_if_small(targets), mixed["source"].eqNullSafe(targets["source"])).select(
         "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), "key"
     )
+
+
+def repeat_documents(documents: DataFrame) -> DataFrame:
+    """``documents`` with every row as often as the mix holds it."""
+    key = F.xxhash64("doc_id", "text")
+    copies = saved(mix_sources(documents, key).groupBy("key").agg(F.sum("copies").alias("copies"), F.count("*").alias("n")), "copies")
+    keyed = documents.withColumn("key", key)
+    if not copies.where("n > 1").isEmpty():  # repeated rows share their copies
+        keyed = keyed.dropDuplicates(["key"])
+    taken = copies.where("copies > 0").select("key", "copies")
+    repeated = keyed.join(broadcast_if_small(taken), "key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.select(*documents.columns)

@@ -163,3 +163,17 @@ def _classes(documents: DataFrame, members: DataFrame) -> DataFrame:
 
     links = saved(compared.groupBy("root", "round", "part").applyInArrow(compare, "a long, b long"), "compared")
     return connected_components(links).select(F.col("node").alias("text_id"), F.col("root").alias("class_id"))
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one document of each class, the one with the smallest ``doc_id``.
+
+    Rows without an id stay.
+    """
+    classes = saved(near_duplicate_classes(documents).where("doc_id is not null"), "classes")
+    extra = classes.where("doc_id <> class_id").select("doc_id").distinct()
+    kept = documents.join(broadcast_if_small(extra), "doc_id", "left_anti").select(*documents.columns)
+    if classes.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    unnamed, named = kept.where("doc_id is null"), kept.where("doc_id is not null")
+    return named.dropDuplicates(["doc_id"]).unionByName(unnamed)

@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpile.llm import license_scan, mixing, packing, personal_data, quality, token_counts, web_archive
+from stockpile.llm.hash_forest import nearest_neighbours
 from stockpile.llm.near_duplicates import near_duplicate_classes
 from stockpile.llm.text import bound_batches
 from stockpile.session import new_work_dir
@@ -67,3 +69,8 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """The license notices that documents hold."""
     return license_scan.scan_licenses(_table(spark, base_dir, "documents"), license_scan.notices(spark))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding."""
+    return nearest_neighbours(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
