@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockpile.llm import license_scan, mixing, packing, personal_data, quality, token_counts, web_archive
 from stockpile.llm.hash_forest import nearest_neighbours
 from stockpile.llm.near_duplicates import near_duplicate_classes
+from stockpile.llm.repeated_passages import remove_repeated_passages
 from stockpile.llm.text import bound_batches
 from stockpile.session import new_work_dir
 
@@ -74,3 +75,8 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding."""
     return nearest_neighbours(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document is left without the passages of earlier ones."""
+    return remove_repeated_passages(_table(spark, base_dir, "documents")).drop("kept")
