@@ -12,7 +12,7 @@ times costs as much as one copied twice.
    classes.
 3. Each family is compared exactly, and its links give the classes.
 
-Texts of one to four words are one run. Null and empty texts are equal. A
+Texts of one to four words are one run. Null, empty and blank texts are equal. A
 repeated row belongs to the class of its first occurrence.
 """
 
