@@ -39,29 +39,47 @@ def is_null_payload(value: Column) -> Column:
 
 
 def parse_json_variant(value: Column) -> Column:
-    """Parse JSON text once into a VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(value)
+    """Parse JSON text once into a VARIANT that holds it as the only element of an array.
+
+    The parser stops after the first complete value; within an array, anything
+    that follows it makes the text invalid or adds an element. Null when the
+    text is not valid JSON.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
 
 
 def is_json_object(value: Column, variant: Column) -> Column:
-    """The text parsed and its top-level value is an object."""
-    return variant.isNotNull() & value.rlike(r"\A\s*\{")
+    """The text is one JSON object and nothing else."""
+    alone = F.try_variant_get(variant, "$[1]", "variant").isNull()
+    return variant.isNotNull() & value.rlike(r"\A\s*\{") & alone
+
+
+def field_kind(variant: Column, field: str) -> Column:
+    """The JSON kind of a field as a type name, e.g. STRING, BIGINT or DECIMAL(2,1); null when it is missing."""
+    return F.schema_of_variant(F.try_variant_get(variant, f"$[0].{field}", "variant"))
+
+
+def text_field(variant: Column, field: str) -> tuple[Column, Column]:
+    """(value, bad) for a field that has to be a JSON string if it is present."""
+    text = variant_text(variant, field)
+    return text, text.isNotNull() & (field_kind(variant, field) != "STRING")
 
 
 def variant_text(variant: Column, field: str) -> Column:
     """A field as text: strings unquoted, other scalars as their JSON text."""
-    return F.try_variant_get(variant, f"$.{field}", "string")
+    return F.try_variant_get(variant, f"$[0].{field}", "string")
 
 
-def integer_field(variant: Column, field: str) -> tuple[Column, Column]:
+def integer_field(variant: Column, field: str, quoted: bool = True) -> tuple[Column, Column]:
     """(value, bad) for a 64-bit integer field.
 
     ``value`` is null when the field is missing or null. ``bad`` is true when
-    it is present but not an integer within 64 bits (a quoted integer counts;
-    fractions, exponents, words and booleans do not).
+    it is present but not an integer within 64 bits (a quoted integer counts
+    only if ``quoted``; fractions such as 5.0, exponents, words and booleans do not).
     """
     text = variant_text(variant, field)
-    value = F.when(text.rlike(_INTEGER_PATTERN), text.try_cast("bigint"))
+    kinds = ("BIGINT", "STRING") if quoted else ("BIGINT",)
+    value = F.when(text.rlike(_INTEGER_PATTERN) & field_kind(variant, field).isin(*kinds), text.try_cast("bigint"))
     bad = text.isNotNull() & value.isNull()
     return value, bad
 
@@ -82,8 +100,8 @@ def instant_field(variant: Column, field: str) -> tuple[Column, Column]:
     are cut off.
     """
     text = variant_text(variant, field)
-    seconds = F.try_variant_get(variant, f"$.{field}", "decimal(38,18)")
-    is_number = ~F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant")).isin("STRING", "BOOLEAN")
+    seconds = F.try_variant_get(variant, f"$[0].{field}", "decimal(38,18)")
+    is_number = ~field_kind(variant, field).isin("STRING", "BOOLEAN")
     from_iso = F.when(text.rlike(_ISO_INSTANT_PATTERN), text.try_cast("timestamp"))
     from_epoch = F.when(text.rlike(_EPOCH_SECONDS_PATTERN) & is_number, epoch_seconds_to_timestamp(seconds))
     value = F.coalesce(from_iso, from_epoch)

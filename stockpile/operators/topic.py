@@ -62,14 +62,16 @@ def decode_stock_topic(topic: DataFrame) -> DataFrame:
     """
     records = topic.where(F.col("value").isNotNull()).withColumn("_v", X.parse_json_variant(F.col("value")))
     v = F.col("_v")
-    numbers = {name: X.integer_field(v, name) for name in _NUMBER_FIELDS}
+    numbers = {name: X.integer_field(v, name, quoted=False) for name in _NUMBER_FIELDS}
     last_updated, bad_time = X.instant_field(v, "lastUpdated")
-    bad = ~X.is_json_object(F.col("value"), v) | bad_time
+    sku, bad_sku = X.text_field(v, "sku")
+    location_id, bad_location = X.text_field(v, "locationId")
+    bad = ~X.is_json_object(F.col("value"), v) | bad_time | bad_sku | bad_location
     for _, flag in numbers.values():
         bad = bad | flag
     fields = {
-        "sku": X.variant_text(v, "sku"),
-        "location_id": X.variant_text(v, "locationId"),
+        "sku": sku,
+        "location_id": location_id,
         "on_hand": numbers["onHand"][0],
         "reserved": numbers["reserved"][0],
         "in_transit": numbers["inTransit"][0],

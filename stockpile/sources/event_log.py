@@ -8,27 +8,19 @@ from pyspark.sql import functions as F
 from stockpile import schemas
 from stockpile.sources.tables import distinct_records, read_log_records
 
-# How long a landed copy of a record may trail the original in arrival time
-# before a streaming reader stops recognising it as a copy.
-COPY_HORIZON = "7 days"
-
 
 def read_event_log(spark: SparkSession, path: str, streaming: bool = False, **options) -> DataFrame:
     """One row per log record (distinct ``log_partition``, ``log_offset``).
 
     The envelope schema is fixed; keys and payloads pass through untouched,
     null and non-JSON text included. The streaming form reads the same files
-    with the same schema and drops landed copies with a de-duplication whose
-    state expires ``COPY_HORIZON`` after the record's arrival time.
+    with the same schema; it remembers every position it has passed on, so a
+    copy is dropped and a late record kept however long after its peers it lands.
     """
     records = read_log_records(spark, path, streaming=streaming, **options)
     if not streaming:
         return distinct_records(records)
-    return (
-        records.withWatermark("record_ts", COPY_HORIZON)
-        .dropDuplicates(["log_partition", "log_offset", "record_ts"])
-        .select(*schemas.ENVELOPE_COLUMNS)
-    )
+    return records.dropDuplicates(["log_partition", "log_offset"]).select(*schemas.ENVELOPE_COLUMNS)
 
 
 def records_in_offset_range(records: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ whose folder is already complete, so a replayed batch adds nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +29,8 @@ from stockpile.streaming import fold_state
 
 cloudpickle.register_pickle_by_value(fold_state)
 
-# Arrival-time horizon within which a landed copy of a record is recognised.
-COPY_HORIZON = "7 days"
 STATE_STORE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Seen event ids are kept for the event log's retention period.
-SEEN_ID_HORIZON_MICROS = M.EVENT_LOG_RETENTION_MS * 1000
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -43,9 +41,13 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return tables.read_log_records(spark, path, streaming=True, **options)
 
 
-def drop_landed_copies(records: DataFrame, keys=("log_partition", "log_offset"), ts_col: str = "record_ts") -> DataFrame:
-    """Streaming de-duplication of landed copies, with state bounded by ``COPY_HORIZON``."""
-    return records.withWatermark(ts_col, COPY_HORIZON).dropDuplicates([*keys, ts_col])
+def drop_landed_copies(records: DataFrame, keys=("log_partition", "log_offset")) -> DataFrame:
+    """Pass each log position on once, whenever it or its copies land.
+
+    There is no watermark: one would drop late records, not only old state. The
+    state is one small entry per position, so keep it in RocksDB on long streams.
+    """
+    return records.dropDuplicates([*keys])
 
 
 def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, seed: DataFrame | None = None) -> DataFrame:
@@ -55,7 +57,7 @@ def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, se
     event, or after the last applied event of the micro-batch when ``emit`` is
     ``last``), ``stale`` (a record at or below the key's last applied
     position, reported and not applied) or ``duplicate`` (with ``dedup``, an
-    event id already applied under the key). ``seed`` is a stock snapshot to
+    event id already applied under the key, however long ago). ``seed`` is a stock snapshot to
     start keys from, given to the stateful operator as its initial state.
     """
     valid = D.valid_events(D.validate_events(D.decode_events(records)))
@@ -72,10 +74,9 @@ def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, se
         F.unix_micros("event_ts").alias("event_micros"),
         F.unix_micros("record_ts").alias("record_micros"),
     )
-    horizon = SEEN_ID_HORIZON_MICROS if dedup else None
     if seed is None:
         out = events.groupBy("record_key").applyInPandasWithState(
-            fold_state.make_fold(emit=emit, dedup=dedup, seen_horizon_micros=horizon),
+            fold_state.make_fold(emit=emit, dedup=dedup),
             fold_state.OUTPUT_SCHEMA,
             fold_state.STATE_STRUCT,
             "append",
@@ -97,7 +98,7 @@ def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, se
             F.unix_micros("last_updated").alias("last_updated_micros"),
         )
         out = events.groupBy("record_key").transformWithStateInPandas(
-            statefulProcessor=fold_state.SeededStockProcessor(emit=emit, dedup=dedup, seen_horizon_micros=horizon),
+            statefulProcessor=fold_state.SeededStockProcessor(emit=emit, dedup=dedup),
             outputStructType=fold_state.OUTPUT_SCHEMA,
             outputMode="Append",
             timeMode="None",
@@ -122,6 +123,11 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bo
     return writer.start(path)
 
 
+def _batch_id(folder: str) -> int:
+    """The micro-batch of a folder named ``batch=<id>-<attempt>``."""
+    return int(folder.rsplit("=", 1)[1].split("-")[0])
+
+
 def latest_complete_batch(spark: SparkSession, root: str, before: int) -> str | None:
     """Folder of the newest complete batch snapshot with id below ``before``."""
     fs_root = root.rstrip("/")
@@ -132,7 +138,7 @@ def latest_complete_batch(spark: SparkSession, root: str, before: int) -> str |
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = sorted((st.getPath().getName() for st in fs.listStatus(path) if st.getPath().getName().startswith("batch=")), reverse=True)
     for name in names:
-        if int(name.split("=", 1)[1]) < before and sinks.exists(spark, f"{fs_root}/{name}/_SUCCESS"):
+        if _batch_id(name) < before and sinks.exists(spark, f"{fs_root}/{name}/_SUCCESS"):
             return f"{fs_root}/{name}"
     return None
 
@@ -142,28 +148,29 @@ def start_running_totals(
 ) -> StreamingQuery:
     """Keep additive totals per ``keys`` current as micro-batches arrive.
 
-    Each micro-batch is reduced with ``summarise`` (landed copies removed
-    first), added to the previous batch's totals and written, complete, to
-    ``<root>/batch=<id>``; ``finish`` derives ratios and flags from the sums.
-    No streaming aggregation state or watermark is involved, so a row is never
-    dropped for arriving late, and a batch whose folder is complete is
-    skipped when replayed.
+    Landed copies are removed across the whole stream, then each micro-batch is
+    reduced with ``summarise``, added to the previous batch's totals and written
+    to a new folder ``<root>/batch=<id>-<attempt>``; ``finish`` derives ratios
+    and flags from the sums. No row is dropped for arriving late. A replayed
+    batch is skipped if a complete folder of it exists; what a failed attempt
+    left is never read.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = f"{root.rstrip('/')}/batch={batch_id:012d}"
-        if sinks.exists(spark, f"{target}/_SUCCESS"):
+        newest = latest_complete_batch(spark, root, batch_id + 1)
+        if newest is not None and _batch_id(newest) == batch_id:
             return
-        current = summarise(batch.dropDuplicates(["log_partition", "log_offset"]))
+        target = f"{root.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        current = summarise(batch)
         sums = [c for c in current.columns if c not in keys]
-        previous = latest_complete_batch(spark, root, batch_id)
+        previous = newest
         if previous is not None:
             current = current.unionByName(spark.read.parquet(previous).select(*keys, *sums))
         totals = current.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-        finish(totals).write.mode("append").parquet(target)
+        finish(totals).write.parquet(target)
 
-    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = drop_landed_copies(records).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -206,7 +213,7 @@ def channel_stream(spark: SparkSession, wms_path: str, pos_path: str, ecom_path:
 
     def one(reader, path):
         feed = reader(spark, path, streaming=True, **options)
-        return feed.withWatermark("received_at", COPY_HORIZON).dropDuplicates(["seq", "received_at"])
+        return drop_landed_copies(feed, ["seq"])
 
     return C.merge_channels(
         C.normalize_warehouse_feed(one(tables.read_wms_movements, wms_path), distinct=False),

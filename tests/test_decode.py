@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import brute_force as B
 from conftest import data_dir
 from stockpile.operators import decode as D
+from stockpile.operators.topic import decode_stock_topic
 from stockpile.operators import encode as E
 from stockpile.operators import topic as TP
 from stockpile.plans import table_queries as Q
@@ -50,6 +51,12 @@ EDGE_CASES = [
     ("[1]", "malformed_json"),
     ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l","quantityDelta":"five"}', "malformed_json"),
     ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l","quantityDelta":1.5}', "malformed_json"),
+    ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l","quantityDelta":5.0}', "malformed_json"),
+    ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l"} xyz', "malformed_json"),
+    ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l"}{"b":2}', "malformed_json"),
+    ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l"},{"b":2}', "malformed_json"),
+    ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l"},null', "malformed_json"),
+    (' {"eventId":"a","eventType":"SALE","sku":"s","locationId":"l"} ', None),
     ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l","timestamp":"yesterday"}', "malformed_json"),
     ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l","timestamp":"1770481532.5"}', "malformed_json"),
     ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l","timestamp":1770481532}', None),
@@ -118,3 +125,12 @@ def test_stock_record_round_trip(spark):
     left = {r["record_key"]: tuple(utc(r[c]) for c in cols) for r in decoded.collect()}
     right = {r["record_key"]: tuple(utc(r[c]) for c in cols) for r in stock.collect()}
     assert left == right
+
+
+def test_stock_topic_fields_have_to_be_of_their_kind(spark):
+    # Made-up stock records; the second to fourth have a field of the wrong kind.
+    values = ['{"sku":"s","onHand":5}', '{"sku":"s","onHand":"5"}', '{"sku":7,"onHand":5}', '{"sku":"s","onHand":5.0}', '{"sku":null}']
+    rows = [(0, i, "k", dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc), v) for i, v in enumerate(values)]
+    topic = spark.createDataFrame(rows, "log_partition int, log_offset bigint, record_key string, record_ts timestamp, value string")
+    errors = {r["log_offset"]: r["parse_error"] for r in decode_stock_topic(topic).collect()}
+    assert errors == {0: None, 1: "malformed_json", 2: "malformed_json", 3: "malformed_json", 4: None}
