@@ -14,7 +14,12 @@ earliest document that holds it.
 
 Documents that repeat an earlier text whole are settled by a digest before all
 this. Null and empty texts have no words. Rows with a null id neither remove
-nor lose words; rows with equal ids count as one document.
+nor lose words. Rows with equal ids count as one document, but each loses the
+words of its own text.
+
+Texts are compressed before they are shuffled, and what is noted about them are
+positions and hashes of 32 bits, so the disk space needed stays a small multiple
+of the table's.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +42,7 @@ RUN = 8
 CHARS_PER_BUCKET = 64_000_000  # of text, whose run hashes one task compares
 STRETCHES_PER_SHARD = 200_000
 BROADCAST_BYTES = 32 << 20
+WHOLE = -1  # noted instead of windows for a copy of an earlier text
 
 
 def filed_windows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,62 +55,86 @@ def filed_windows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return runs[at[first]], first, np.append(first[1:], len(at)) - 1
 
 
-def _beside(documents: DataFrame, notes: DataFrame, how: str = "left") -> DataFrame:
-    """``documents`` joined with ``notes`` on ``doc_id``; notes are broadcast only if they are measured to be small."""
-    size = notes.agg(F.sum(F.length("note") + 40)).first()[0] or 0
-    return documents.join(F.broadcast(notes) if size <= BROADCAST_BYTES else notes, "doc_id", how)
+def _packed(documents: DataFrame) -> DataFrame:
+    """``doc_id, text_key, text`` with compressed texts; the key tells apart texts of one id."""
+
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        packer = zstandard.ZstdCompressor()
+        texts = [packer.compress(encoded(text)) for text in batch.column("text").to_pylist()]
+        return pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.binary())], batch.schema.names)
+
+    return map_batches(documents.select("doc_id", "text_key", "text"), pack, "doc_id long, text_key long, text binary")
+
+
+def _words(packed: bytes) -> list[bytes]:
+    return zstandard.decompress(packed).split()
+
+
+def _halves(codes: np.ndarray) -> np.ndarray:
+    return (codes >> np.uint64(32)).astype(np.uint32)
+
+
+def _beside(documents: DataFrame, notes: DataFrame, on: list[str], how: str = "left") -> DataFrame:
+    """``documents`` joined with ``notes``, which are broadcast only if they are measured to be small."""
+    size = notes.agg(F.sum(4 * F.size("note") + 40)).first()[0] or 0
+    return documents.join(F.broadcast(notes) if size <= BROADCAST_BYTES else notes, on, how)
 
 
 def _shared_runs(documents: DataFrame, buckets: int) -> DataFrame:
-    """``doc_id, note``: the hashes (their upper halves) of a document's runs that other documents hold, too."""
+    """``doc_id, note``: half the hash of each of a document's runs that other documents hold, too."""
 
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = batch.column("doc_id").to_numpy()
-        found = [np.unique(filed_windows(word_codes(encoded(text).split()))[0]) for text in batch.column("text").to_pylist()]
+        found = [np.unique(filed_windows(word_codes(_words(text)))[0]) for text in batch.column("text").to_pylist()]
         runs, owner = np.concatenate(found), np.repeat(ids, [len(x) for x in found])
         bucket = (runs % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        parts = [order[a:b] for a, b in zip(bounds, bounds[1:])]
-        columns = [range(buckets), [runs[p].tobytes() for p in parts], [owner[p].tobytes() for p in parts]]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "runs", "owners"])
+        parts = [(b, order[i:j]) for b, (i, j) in enumerate(zip(bounds, bounds[1:])) if i < j]
+        # Steps from owner to owner are small numbers, which compress well.
+        columns = [[b for b, _ in parts], [_halves(runs[p]).tobytes() for _, p in parts], [np.diff(owner[p], prepend=0).tobytes() for _, p in parts]]
+        types = [pa.int64(), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "runs", "owners"])
 
     def compare(bucket: pa.Table) -> pa.Table:
-        runs = np.frombuffer(b"".join(bucket.column("runs").to_pylist()), np.uint64)
-        owners = np.frombuffer(b"".join(bucket.column("owners").to_pylist()), np.int64)
+        runs = np.frombuffer(b"".join(bucket.column("runs").to_pylist()), np.uint32)
+        owners = np.concatenate([np.cumsum(np.frombuffer(steps, np.int64)) for steps in bucket.column("owners").to_pylist()])
         order = np.argsort(runs, kind="stable")
         runs, owners = runs[order], owners[order]
-        starts = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]])) if len(runs) else np.zeros(0, np.int64)
+        starts = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
         sizes = np.diff(np.append(starts, len(runs)))
-        several = np.repeat(np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts), sizes) if len(runs) else []
+        several = np.repeat(np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts), sizes)
         runs, owners = runs[several], owners[several]
         order = np.argsort(owners, kind="stable")
         ids, firsts = np.unique(owners[order], return_index=True)
-        halves = np.split((runs[order] >> np.uint64(32)).astype(np.uint32), firsts[1:]) if len(ids) else []
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "note": pa.array([h.tobytes() for h in halves], pa.binary())})
+        ends = pa.array(np.append(firsts, len(order)), pa.int32())
+        note = pa.ListArray.from_arrays(ends, pa.array(runs[order].view(np.int32), pa.int32()))
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "note": note})
 
     dealt = map_batches(documents.select("doc_id", "text"), deal, "bucket long, runs binary, owners binary")
-    shared = dealt.groupBy("bucket").applyInArrow(compare, "doc_id long, note binary")
-    return shared.groupBy("doc_id").agg(F.array_join(F.collect_list(F.hex("note")), "").alias("note"))
+    shared = dealt.groupBy("bucket").applyInArrow(compare, "doc_id long, note array<int>")
+    return shared.groupBy("doc_id").agg(F.flatten(F.collect_list("note")).alias("note"))
 
 
 def _stretches(documents: DataFrame) -> DataFrame:
-    """The words around every shared run: ``doc_id, first, shard_key, words``; ``note`` tells the runs."""
+    """The words around every shared run: ``doc_id, text_key, first, run, words``; ``note`` tells the runs."""
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
-        for doc_id, text, note in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "note"))):
-            codes = word_codes(encoded(text).split())
+        for doc_id, key, text, note in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_key", "text", "note"))):
+            codes = word_codes(_words(text))
             runs, first, last = filed_windows(codes)
-            shared = np.isin((runs >> np.uint64(32)).astype(np.uint32), np.frombuffer(bytes.fromhex(note), np.uint32))
-            short = (codes >> np.uint64(32)).astype(np.uint32)
+            shared = np.isin(_halves(runs), np.array(note, np.int32).view(np.uint32))
+            short = _halves(codes)
             for run, a, b in zip(runs[shared].view(np.int64).tolist(), first[shared].tolist(), last[shared].tolist()):
-                rows.append((doc_id, a, run, short[a : b + WINDOW].tobytes()))
-        columns = list(zip(*rows)) or [[]] * 4
-        types = [pa.int64(), pa.int32(), pa.int64(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "first", "run", "words"])
+                rows.append((doc_id, key, a, run, short[a : b + WINDOW].tobytes()))
+        columns = list(zip(*rows)) or [[]] * 5
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "text_key", "first", "run", "words"]
+        )
 
-    return map_batches(documents.select("doc_id", "text", "note"), cut, "doc_id long, first int, run long, words binary")
+    return map_batches(documents, cut, "doc_id long, text_key long, first int, run long, words binary")
 
 
 def earliest_holders(words: list[bytes], holders: np.ndarray) -> list[np.ndarray]:
@@ -125,14 +156,14 @@ def earliest_holders(words: list[bytes], holders: np.ndarray) -> list[np.ndarray
 
 
 def _earliest(distinct: DataFrame, shards: int) -> DataFrame:
-    """``run, words, earliest``: the earliest document of every window of each distinct stretch."""
+    """``run, stretch, earliest``: the earliest document of every window of each distinct stretch."""
 
     def search(shard: pa.Table) -> pa.Table:
         found = earliest_holders(shard.column("words").to_pylist(), shard.column("holder").to_numpy())
-        return pa.table({"words": shard.column("words"), "earliest": pa.array([x.tobytes() for x in found], pa.binary())})
+        return shard.select(["run", "stretch"]).append_column("earliest", pa.array(found, pa.list_(pa.int64())))
 
     dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("run"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(search, "words binary, earliest binary")
+    return dealt.groupBy("shard").applyInArrow(search, "run long, stretch long, earliest array<long>")
 
 
 def removed_words(n_words: int, windows: np.ndarray) -> np.ndarray:
@@ -145,35 +176,39 @@ def removed_words(n_words: int, windows: np.ndarray) -> np.ndarray:
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_sha256`` and the ``kept`` text of every row, its words joined by spaces."""
-    documents = documents.select("doc_id", "text")
-    digests = documents.where("doc_id is not null").select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"), F.length("text").alias("n"))
+    text = F.coalesce("text", F.lit(""))
+    documents = documents.select("doc_id", F.xxhash64(text).alias("text_key"), "text")
+    digests = documents.where("doc_id is not null").select("doc_id", "text_key", F.md5(text).alias("digest"), F.length("text").alias("n"))
     digests = saved(digests, "digests")
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    copies = digests.join(first, "digest").where("doc_id > first_id").select("doc_id", F.lit("").alias("note")).distinct()
-    copies = saved(copies, "copies")
+    copies = digests.join(first, "digest").where("doc_id > first_id").select("doc_id", "text_key").distinct()
+    copies = saved(copies.withColumn("note", F.array(F.lit(WHOLE))), "copies")
     buckets = math.ceil((digests.agg(F.sum("n")).first()[0] or 1) / CHARS_PER_BUCKET)
-    originals = _beside(documents.where("doc_id is not null"), copies, "left_anti")
+    packed, row = _packed(documents), ["doc_id", "text_key"]
+    originals = _beside(packed.where("doc_id is not null"), copies, row, "left_anti")
     shared = saved(_shared_runs(originals, buckets), "shared-runs")
-    stretches = saved(_stretches(_beside(originals, shared, "inner")), "stretches")
-    distinct = saved(stretches.groupBy("run", "words").agg(F.min("doc_id").alias("holder")), "distinct")
+    stretches = saved(_stretches(_beside(originals, shared, ["doc_id"], "inner")), "stretches")
+    stretch = F.xxhash64("words").alias("stretch")
+    distinct = stretches.groupBy("run", "words").agg(F.min("doc_id").alias("holder")).select("run", stretch, "words", "holder")
+    distinct = saved(distinct, "distinct")
     shards = math.ceil(distinct.count() / STRETCHES_PER_SHARD)
     earliest = _earliest(distinct, max(shards, 1))
-    starts = F.concat(F.col("first").cast("string"), F.lit(":"), F.hex("earliest"))
-    notes = stretches.join(earliest, "words").groupBy("doc_id").agg(F.concat_ws(",", F.collect_list(starts)).alias("note"))
+    held_before = F.transform("earliest", lambda holder, i: F.when(holder < F.col("doc_id"), F.col("first") + i))
+    notes = (
+        stretches.select(*row, "first", "run", stretch).join(earliest, ["run", "stretch"])
+        .select(*row, F.array_compact(held_before).alias("windows")).where(F.size("windows") > 0)
+        .groupBy(*row).agg(F.flatten(F.collect_list("windows")).alias("note"))
+    )
     notes = saved(notes.unionByName(copies), "notes")
 
     def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
         n_words, n_removed, digests, texts = [], [], [], []
         for doc_id, text, note in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "note"))):
-            words = encoded(text).split()
-            removed = np.zeros(len(words), bool)
-            if note == "":
-                removed[:] = len(words) >= WINDOW
-            elif note is not None:
-                found = []
-                for first, _, holders in (part.partition(":") for part in note.split(",")):
-                    found.append(int(first) + np.flatnonzero(np.frombuffer(bytes.fromhex(holders), np.int64) < doc_id))
-                removed = removed_words(len(words), np.concatenate(found))
+            words = _words(text)
+            if note == [WHOLE]:
+                removed = np.full(len(words), len(words) >= WINDOW)
+            else:
+                removed = removed_words(len(words), np.array(note or [], np.int64))
             kept = b" ".join([word for word, gone in zip(words, removed.tolist()) if not gone])
             n_words.append(len(words))
             n_removed.append(int(removed.sum()))
@@ -183,4 +218,4 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_words", "n_removed", "kept_sha256", "kept"])
 
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"
-    return map_batches(_beside(documents, notes), keep, schema)
+    return map_batches(_beside(packed, notes, row), keep, schema)
