@@ -148,8 +148,10 @@ def record_key_of(sku: Column, location_id: Column) -> Column:
 
 
 def iso_utc_micros(ts: Column) -> Column:
-    """ISO-8601 UTC text with six fractional digits and 'Z'."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    """ISO-8601 UTC text with six fractional digits and 'Z', whatever the session time zone."""
+    # date_format only knows the session's zone, where an hour may be missing; to_csv takes a zone.
+    form = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'", "timeZone": "UTC"}
+    return F.when(ts.isNotNull(), F.to_csv(F.struct(ts.alias("ts")), form))
 
 
 def utc_date(ts: Column) -> Column:

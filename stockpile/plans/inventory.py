@@ -26,17 +26,18 @@ class Inventory:
         spark: SparkSession,
         base_dir: str,
         segment_plan: DataFrame | None = None,
-        key_filter: F.Column | None = None,
+        record_filter: F.Column | None = None,
     ):
-        """``key_filter`` restricts every stage to records whose ``record_key`` passes it.
+        """``record_filter`` restricts every stage to log records that pass it.
 
-        The fold is per key, so restricting keys first gives exactly the rows
-        of those keys; the filter reaches the Parquet scan (row-group pruning).
+        It may test any envelope column and reaches the Parquet scan (row-group
+        pruning). The fold is per key, so restricting keys first gives exactly
+        the rows of those keys.
         """
         self.spark = spark
         self.base_dir = base_dir
         self._plan = segment_plan
-        self._key_filter = key_filter
+        self._record_filter = record_filter
 
     def path(self, name: str) -> str:
         """Location of one table in the folder."""
@@ -46,8 +47,8 @@ class Inventory:
     def raw_records(self) -> DataFrame:
         """Event log rows as landed, copies included."""
         records = tables.read_log_records(self.spark, self.path("event_log"))
-        if self._key_filter is not None:
-            records = records.where(self._key_filter)
+        if self._record_filter is not None:
+            records = records.where(self._record_filter)
         return records
 
     def decodable_records(self, keyed_only: bool = False) -> DataFrame:
@@ -59,7 +60,7 @@ class Inventory:
 
     def records(self) -> DataFrame:
         """One row per event log record."""
-        if self._key_filter is not None:
+        if self._record_filter is not None:
             return tables.distinct_records(self.raw_records())
         return read_event_log(self.spark, self.path("event_log"))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpile.functions.sizing import broadcast_if_small
@@ -81,35 +81,32 @@ def processing_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
 def partition_load(records: DataFrame) -> DataFrame:
     """Records, keys and the hottest key's share per log partition.
 
-    Only grouped aggregates: per (partition, key) counts, then per partition
-    the largest count and the smallest key that has it. No window over a log
-    partition's keys, which would leave one task per log partition.
+    Two grouped aggregates: per (partition, key) counts and offset bounds, then
+    the totals per partition. The hottest key is the least pair of negated count
+    and key, so ties go to the smallest key. No window over a log partition's
+    keys, which would leave one task per log partition.
     """
-    per_key = records.groupBy("log_partition", "record_key").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_key.groupBy("log_partition").agg(
-        F.sum("n").alias("records"),
-        F.count("record_key").alias("key_count"),
-        F.coalesce(F.sum(F.when(F.col("record_key").isNull(), F.col("n"))), F.lit(0).cast("bigint")).alias("null_keys"),
-        F.max(F.when(F.col("record_key").isNotNull(), F.col("n"))).alias("_top_n"),
+    per_key = records.groupBy("log_partition", "record_key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("log_offset").alias("min_offset"), F.max("log_offset").alias("max_offset")
     )
-    top = (
-        per_key.where(F.col("record_key").isNotNull())
-        .join(totals.select("log_partition", "_top_n"), "log_partition")
-        .where(F.col("n") == F.col("_top_n"))
-        .groupBy("log_partition")
-        .agg(F.min("record_key").alias("top_key"))
-    )
-    bounds = records.groupBy("log_partition").agg(F.min("log_offset").alias("min_offset"), F.max("log_offset").alias("max_offset"))
+    keyed = F.col("record_key").isNotNull()
     return (
-        totals.join(top, "log_partition", "left")
-        .join(bounds, "log_partition")
+        per_key.groupBy("log_partition")
+        .agg(
+            F.sum("n").alias("records"),
+            F.count("record_key").alias("key_count"),
+            F.coalesce(F.sum(F.when(~keyed, F.col("n"))), F.lit(0).cast("bigint")).alias("null_keys"),
+            F.min(F.when(keyed, F.struct((-F.col("n")).alias("negated"), "record_key"))).alias("top"),
+            F.min("min_offset").alias("min_offset"),
+            F.max("max_offset").alias("max_offset"),
+        )
         .select(
             "log_partition",
             "records",
             "key_count",
             "null_keys",
-            "top_key",
-            (F.col("_top_n") / F.col("records")).alias("top_key_share"),
+            F.col("top.record_key").alias("top_key"),
+            (-F.col("top.negated") / F.col("records")).alias("top_key_share"),
             "min_offset",
             "max_offset",
         )
@@ -126,10 +123,14 @@ def instant_micros(as_of: dt.datetime | str) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+def is_retained(as_of: dt.datetime | str, retention_ms: int, ts_col: str = "record_ts") -> Column:
+    """Received at or after ``as_of`` minus the retention period."""
+    return F.col(ts_col) >= F.timestamp_micros(F.lit(instant_micros(as_of) - retention_ms * 1000))
+
+
 def apply_retention(df: DataFrame, as_of: dt.datetime | str, retention_ms: int, ts_col: str = "record_ts") -> DataFrame:
     """Rows received at or after ``as_of`` minus the retention period."""
-    cutoff = F.timestamp_micros(F.lit(instant_micros(as_of) - retention_ms * 1000))
-    return df.where(F.col(ts_col) >= cutoff)
+    return df.where(is_retained(as_of, retention_ms, ts_col))
 
 
 def audit_trail(validated: DataFrame, failed: DataFrame, changelog: DataFrame) -> DataFrame:

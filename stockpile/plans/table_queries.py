@@ -124,7 +124,8 @@ def retention_event_log(spark: SparkSession, base_dir: str, as_of: str = RETENTI
 
 def retention_dead_letters(spark: SparkSession, base_dir: str, as_of: str = RETENTION_AS_OF) -> DataFrame:
     """Dead letters within 7 days of ``as_of``."""
-    return M.apply_retention(_inv(spark, base_dir).dead_letters(), as_of, M.DEAD_LETTER_RETENTION_MS)
+    retained = M.is_retained(as_of, M.DEAD_LETTER_RETENTION_MS)
+    return Inventory(spark, base_dir, record_filter=retained).dead_letters()
 
 
 # The fold -------------------------------------------------------------------------
@@ -152,10 +153,8 @@ def stock_sync_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stock_as_of_time(spark: SparkSession, base_dir: str, t: str = AS_OF_TIME) -> DataFrame:
     """Stock levels over the events that had arrived by ``t`` (arrival order is log order)."""
-    inv = _inv(spark, base_dir)
-    cutoff = F.timestamp_micros(F.lit(M.instant_micros(t)))
-    events = inv.fold_events().where(F.col("record_ts") <= cutoff)
-    return fold.stock_levels(events)
+    arrived = F.col("record_ts") <= F.timestamp_micros(F.lit(M.instant_micros(t)))
+    return Inventory(spark, base_dir, record_filter=arrived).stock_levels()
 
 
 def snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,13 +240,13 @@ def lookup_stock_by_keys(spark: SparkSession, base_dir: str, keys: list[str] | N
         log = tables.read_log_records(spark, tables.table_path(base_dir, "event_log"))
         first_two = [r[0] for r in log.where(F.col("record_key").isNotNull()).select("record_key").distinct().orderBy("record_key").limit(2).collect()]
         keys = [HOT_KEY, *first_two, ABSENT_KEY]
-    inv = Inventory(spark, base_dir, key_filter=L.key_filter(keys))
+    inv = Inventory(spark, base_dir, record_filter=L.key_filter(keys))
     return L.lookup_by_keys(inv.stock_levels(), keys)
 
 
 def lookup_stock_by_range(spark: SparkSession, base_dir: str, lo: str = RANGE_LO, hi: str = RANGE_HI) -> DataFrame:
     """Stock of the keys in ``[lo, hi)``, read from the matching log records only."""
-    inv = Inventory(spark, base_dir, key_filter=L.range_filter(lo, hi))
+    inv = Inventory(spark, base_dir, record_filter=L.range_filter(lo, hi))
     return L.lookup_by_range(inv.stock_levels(), lo, hi)
 
 

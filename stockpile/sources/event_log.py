@@ -31,3 +31,19 @@ def records_in_offset_range(records: DataFrame, lo: int | None = None, hi: int |
     if hi is not None:
         cond = cond & (F.col("log_offset") < hi)
     return records.where(cond)
+
+
+def from_topic_columns(records: DataFrame) -> DataFrame:
+    """The log's columns from a Kafka source's ``key, value, partition, offset, timestamp``; other columns are left out."""
+    return records.select(
+        F.col("partition").cast("int").alias("log_partition"),
+        F.col("offset").cast("bigint").alias("log_offset"),
+        F.col("key").cast("string").alias("record_key"),
+        F.col("timestamp").cast("timestamp").alias("record_ts"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def to_topic_columns(records: DataFrame) -> DataFrame:
+    """Binary ``key`` and ``value``, as a Kafka sink takes them, from ``record_key`` and ``value``."""
+    return records.select(F.col("record_key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))

@@ -192,10 +192,11 @@ def fold_step(record_key, pdf: pd.DataFrame, st, emit: str = "all", dedup: bool
             }
         )
         return frame, new_state
-    pad = np.full(reported, np.nan)
 
     def padded(values):
-        return np.concatenate([pad, np.asarray(values, dtype=np.float64)]) if reported else values
+        # Masked integers: floats would round counters above 2^53.
+        whole = np.concatenate([np.zeros(reported, np.int64), np.asarray(values, np.int64)])
+        return pd.arrays.IntegerArray(whole, np.arange(len(whole)) < reported)
 
     frame = pd.DataFrame(
         {
@@ -203,11 +204,11 @@ def fold_step(record_key, pdf: pd.DataFrame, st, emit: str = "all", dedup: bool
             "kind": kinds,
             "sku": [None] * reported + [sku] * len(versions),
             "location_id": [None] * reported + [location] * len(versions),
-            "on_hand": pd.array(padded(columns["on_hand"]), dtype="Int64"),
-            "reserved": pd.array(padded(columns["reserved"]), dtype="Int64"),
-            "in_transit": pd.array(padded(columns["in_transit"]), dtype="Int64"),
-            "last_updated_micros": pd.array(padded(updated), dtype="Int64"),
-            "version": pd.array(padded(versions), dtype="Int64"),
+            "on_hand": padded(columns["on_hand"]),
+            "reserved": padded(columns["reserved"]),
+            "in_transit": padded(columns["in_transit"]),
+            "last_updated_micros": padded(updated),
+            "version": padded(versions),
             "last_offset": np.concatenate(out_offsets),
             "log_partition": np.concatenate(out_parts).astype(np.int32),
             "batch_max_record_micros": batch_max,

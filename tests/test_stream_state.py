@@ -55,3 +55,12 @@ def test_dedup_and_last_only():
     assert (update.on_hand, update.version, update.last_offset) == (4, 2, 3)
     out = run(fold, state, [(4, 0, "a", "S", "L", 3, 0, 0, 4, 4)])
     assert list(out.kind) == ["duplicate"]
+
+
+def test_large_counters_stay_exact_beside_stale_rows():
+    fold, state = make_fold(), State()
+    large = 2**53 + 1
+    run(fold, state, [(1, 0, "a", "S", "L", large - 2, 0, 0, 1, 1)])
+    out = run(fold, state, [(1, 0, "a", "S", "L", large - 2, 0, 0, 1, 1), (2, 0, "b", "S", "L", 2, 0, 0, 2, 2)])
+    assert list(out.kind) == ["stale", "update"]
+    assert out.on_hand.isna().tolist() == [True, False] and out.on_hand[1] == large
