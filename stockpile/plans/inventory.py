@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockpile.operators import decode as D
 from stockpile.operators import fold
 from stockpile.operators.dedup import dedup_events
+from stockpile.session import checkpointed
 from stockpile.sources import tables
 from stockpile.sources.event_log import read_event_log
 
@@ -117,6 +118,14 @@ class Inventory:
         """Fold input from the first arrivals only."""
         return fold.fold_input(self.deduped(), self.segment_plan)
 
+    def both_stocks_input(self) -> tuple[DataFrame, DataFrame]:
+        """Fold input and first arrivals from one decode of the log.
+
+        The valid events are written once to the checkpoint folder, without payloads.
+        """
+        valid = checkpointed(self.valid())
+        return fold.fold_input(valid, self.segment_plan), dedup_events(valid)
+
     def stock_levels(self) -> DataFrame:
         """Current stock per key."""
         return fold.stock_levels(self.fold_events())

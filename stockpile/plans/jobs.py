@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpile import sinks
+from stockpile.functions import expressions as X
 from stockpile.functions.sizing import broadcast_if_small
 from stockpile.operators import channels as C
 from stockpile.operators import decode as D
@@ -125,6 +126,29 @@ def merge_channels_to_log(spark: SparkSession, base_dir: str, output_root: str)
     return sinks.write_parquet(ordered, sinks.run_dir(output_root, sinks.new_run_id()))
 
 
+def sync_channels(spark: SparkSession, base_dir: str, output_root: str) -> str:
+    """Merge the raw feeds into one log, set rejects aside and fold the rest into stock.
+
+    Writes ``log`` (the merged canonical events), ``dead_letters`` (rejected
+    events with ``reject_reason``) and ``stock_levels`` below a new run folder
+    and returns that folder. Each feed counts as one partition of the log, so a
+    message landed twice is one event, and the shared sequence orders the fold.
+    """
+    run = sinks.run_dir(output_root, sinks.new_run_id())
+    merged = spark.read.parquet(merge_channels_to_log(spark, base_dir, f"{run}/log"))
+    kind, feed = F.col("event_type"), F.array_position(F.array(F.lit("WMS"), F.lit("POS"), F.lit("ECOMMERCE")), F.col("source_system"))
+    events = merged.select(
+        "*",
+        feed.cast("int").alias("log_partition"),
+        F.when(kind.isNotNull() & ~X.is_known_event_type(kind), F.lit("unknown_event_type")).alias("decode_error"),
+    )
+    validated = D.validate_events(events)
+    sinks.write_parquet(validated.where(F.col("reject_reason").isNotNull()), f"{run}/dead_letters")
+    stock = fold.stock_levels(fold.fold_input(D.valid_events(validated), fold.plan_segments(merged)))
+    sinks.write_parquet(stock, f"{run}/stock_levels")
+    return run
+
+
 def resume_from_topic(
     spark: SparkSession,
     topic_path: str,

@@ -2,7 +2,7 @@
 
 ``base_dir`` holds one ``<table>.parquet`` per table (``event_log``,
 ``stock_topic``, ``stock_snapshot``, ``wms_movements``, ``pos_tickets``,
-``ecom_messages``, ``consumer_offsets``). Each function returns a lazy
+``ecom_messages``, ``consumer_offsets``, ``reorder_points``). Each function returns a lazy
 DataFrame; jobs that write (the batch sync, dead letters, publishing,
 snapshots, retention, channel merge) write below the session's checkpoint
 folder and return what they wrote, read back.
@@ -26,6 +26,7 @@ from stockpile.operators import topic as TP
 from stockpile.operators.dedup import duplicate_event_report as _duplicate_report
 from stockpile.plans import jobs
 from stockpile.plans import monitoring as M
+from stockpile.plans import planning as P
 from stockpile.plans import reports as R
 from stockpile.plans.inventory import Inventory
 from stockpile.session import new_work_dir
@@ -33,6 +34,8 @@ from stockpile.sources import tables
 
 RETENTION_AS_OF = "2026-03-04T00:00:00Z"
 AS_OF_TIME = "2026-02-17T00:00:00Z"
+PLANNING_AS_OF = "2026-03-04T00:00:00Z"
+FORECAST_AS_OF = "2026-02-25T00:00:00Z"
 LOOKUP_SKU = "SKU-42"
 HOT_KEY = "SKU-42:ONLINE"
 ABSENT_KEY = "SKU-0:nowhere"
@@ -206,7 +209,8 @@ def daily_stock_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 def redelivery_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys whose stock changes when redelivered events are applied once."""
     inv = _inv(spark, base_dir)
-    return R.redelivery_impact(inv.stock_levels(), inv.stock_levels_deduped())
+    events, deduped = inv.both_stocks_input()
+    return R.redelivery_impact(fold.stock_levels(events), fold.stock_levels(fold.fold_input(deduped, inv.segment_plan)))
 
 
 # Stock reports -----------------------------------------------------------------
@@ -298,6 +302,41 @@ def approx_heavy_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.heavy_keys(_inv(spark, base_dir).valid())
 
 
+# Planning --------------------------------------------------------------------------
+def stock_velocity(spark: SparkSession, base_dir: str, as_of: str = PLANNING_AS_OF) -> DataFrame:
+    """Units sold and fulfilled per key over the 7 and 28 days before ``as_of``."""
+    return P.stock_velocity(_inv(spark, base_dir).deduped(), as_of)
+
+
+def reorder_candidates(spark: SparkSession, base_dir: str, as_of: str = PLANNING_AS_OF) -> DataFrame:
+    """Keys with less to sell than their location's reorder point, and their recent sales."""
+    inv = _inv(spark, base_dir)
+    events, deduped = inv.both_stocks_input()
+    points = tables.read_reorder_points(spark, inv.path("reorder_points"))
+    return P.reorder_candidates(fold.stock_levels(events), points, P.stock_velocity(deduped, as_of))
+
+
+def transfer_aging(spark: SparkSession, base_dir: str, as_of: str = PLANNING_AS_OF) -> DataFrame:
+    """Open transfers and the days since their goods first left."""
+    return P.transfer_aging(_inv(spark, base_dir).deduped(), as_of)
+
+
+def demand_forecast(spark: SparkSession, base_dir: str, as_of: str = FORECAST_AS_OF) -> DataFrame:
+    """Expected demand per key for the week from ``as_of``, from the records received before it."""
+    known = F.col("record_ts") < F.timestamp_micros(F.lit(M.instant_micros(as_of)))
+    return P.demand_forecast(Inventory(spark, base_dir, record_filter=known).deduped(), as_of)
+
+
+def order_reservations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units each shop order still holds per SKU, and since when."""
+    return P.order_reservations(C.normalize_ecommerce_feed(_feeds(spark, base_dir)[2], distinct=False))
+
+
+def stock_parity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock replayed from the event log against the published stock-level topic, key by key."""
+    return P.stock_parity(stock_levels(spark, base_dir), state_recovery(spark, base_dir))
+
+
 # Monitoring -----------------------------------------------------------------------
 def count_events_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid events per type, keyless and out-of-range ones included."""
@@ -395,6 +434,12 @@ def channel_merge_to_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("record_key", *schemas.CANONICAL_COLUMNS)
 
 
+def channel_stock_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock folded from the three raw feeds; merged log, dead letters and stock are written, stock read back."""
+    run = jobs.sync_channels(spark, base_dir, new_work_dir(spark, "channel-stock"))
+    return spark.read.schema(schemas.STOCK).parquet(f"{run}/stock_levels")
+
+
 def resume_from_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock recovered from the stock-level topic, advanced by the log past the stock consumer's commits."""
     return jobs.resume_from_topic(

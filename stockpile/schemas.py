@@ -176,4 +176,12 @@ CONSUMER_OFFSETS = T.StructType(
     ]
 )
 
+# Least units that should be available to sell of any SKU at a location.
+REORDER_POINTS = T.StructType(
+    [
+        T.StructField("location_id", T.StringType()),
+        T.StructField("min_available", T.LongType()),
+    ]
+)
+
 STOCK_SNAPSHOT = T.StructType([f for f in STOCK.fields])

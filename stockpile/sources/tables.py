@@ -57,6 +57,11 @@ def read_ecom_messages(spark: SparkSession, path: str, streaming: bool = False,
     return read_parquet(spark, path, schemas.ECOM_MESSAGES, streaming, **options)
 
 
+def read_reorder_points(spark: SparkSession, path: str) -> DataFrame:
+    """Least stock available to sell that planners want at each location."""
+    return read_parquet(spark, path, schemas.REORDER_POINTS)
+
+
 def distinct_records(records: DataFrame, keys=("log_partition", "log_offset")) -> DataFrame:
     """One row per log position: rows repeating ``keys`` are copies of one record.
 

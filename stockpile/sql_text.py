@@ -21,6 +21,11 @@ def read_sql(relative_path: str) -> str:
 BLOCKS = (
     ("decoded_topic", "operators/decoded_stock_topic.sql"),
     ("validated", "operators/validated_records.sql"),
+    ("merged_channels", "operators/merged_channel_log.sql"),
+    ("recovered_stock", "operators/sql/recovered_state.sql"),
+    ("first_events", "operators/sql/deduped_fold_events.sql"),
+    ("recent_sales", "plans/sql/recent_sales.sql"),
+    ("transfer_legs", "plans/sql/transfer_legs.sql"),
     ("fold_events", "operators/sql/fold_events.sql"),
     ("fold_steps", "plans/sql/fold_steps.sql"),
     ("changelog", "plans/sql/changelog.sql"),
@@ -31,8 +36,7 @@ BLOCKS = (
 def compose(relative_path: str, **blocks: str) -> str:
     """One standalone statement: the file's SELECT preceded by the blocks it uses.
 
-    A block is a named subquery over the landed tables (``decoded_topic``, ``validated``,
-    ``fold_events``, ``fold_steps``, ``changelog``, ``stock_levels``); ``blocks`` replaces a
+    A block is a named subquery over the landed tables, listed in ``BLOCKS``; ``blocks`` replaces a
     block's file, e.g. ``fold_events="operators/sql/deduped_fold_events.sql"``.
     """
     body = read_sql(relative_path)

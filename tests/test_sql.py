@@ -11,7 +11,7 @@ from stockpile.plans import table_queries as Q
 from stockpile.sql_text import compose
 from test_fold import utc
 
-TABLES = ["event_log", "stock_topic", "stock_snapshot", "wms_movements", "pos_tickets", "ecom_messages", "consumer_offsets"]
+TABLES = ["event_log", "stock_topic", "stock_snapshot", "wms_movements", "pos_tickets", "ecom_messages", "consumer_offsets", "reorder_points"]
 
 DEDUPED = {"fold_events": "operators/sql/deduped_fold_events.sql"}
 
@@ -62,6 +62,12 @@ CASES = [
     ("decode_stock_topic", "operators/sql/decoded_topic_records.sql", {}),
     ("state_recovery", "operators/sql/recovered_state.sql", {}),
     ("version_gap_report", "operators/sql/version_gaps.sql", {}),
+    ("stock_velocity", "plans/sql/recent_sales.sql", {}),
+    ("reorder_candidates", "plans/sql/reorder_candidates.sql", {}),
+    ("transfer_aging", "plans/sql/transfer_ages.sql", {}),
+    ("order_reservations", "plans/sql/open_orders.sql", {}),
+    ("stock_parity", "plans/sql/parity.sql", {}),
+    ("channel_stock_sync", "plans/sql/stock_levels.sql", {"fold_events": "operators/sql/channel_fold_events.sql"}),
 ]
 
 
