@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpile import schemas
 from stockpile.functions import expressions as X
 from stockpile.operators.fold import assign_segments
 from stockpile.operators.segments import previous_in_key
@@ -93,35 +94,41 @@ def decode_stock_topic(topic: DataFrame) -> DataFrame:
     return with_error.select(F.inline(F.array(decoded)))
 
 
+def key_states(topic: DataFrame) -> DataFrame:
+    """The topic's tombstones and well-formed records in decoded columns; malformed records are left out."""
+    decoded = decode_stock_topic(topic).where(F.col("parse_error").isNull()).drop("parse_error")
+    tombstones = topic.where(F.col("value").isNull()).select(
+        "log_partition", "log_offset", "record_key", F.lit(True).alias("tombstone")
+    )
+    return decoded.withColumn("tombstone", F.lit(False)).unionByName(tombstones, allowMissingColumns=True)
+
+
+def newest_states(states: DataFrame) -> DataFrame:
+    """The newest of each key's states, tombstones included; columns as in ``key_states``."""
+    others = [c for c in states.columns if c != "record_key"]
+    latest = states.groupBy("record_key").agg(F.max_by(F.struct(*others), _newest()).alias("r"))
+    return latest.select("record_key", "r.*")
+
+
+def stock_of_states(newest: DataFrame) -> DataFrame:
+    """Stock rows of the keys whose newest state is no tombstone; ``last_offset`` is that record's offset."""
+    return newest.where(~F.col("tombstone")).withColumnRenamed("log_offset", "last_offset").select(*schemas.STOCK_COLUMNS)
+
+
 def state_recovery(topic: DataFrame) -> DataFrame:
     """Stock state as a replay of the topic leaves it.
 
     Per key the newest of its tombstones and well-formed records decides:
-    a tombstone deletes the key, a record gives its decoded stock columns with
-    ``last_offset`` = the record's offset. Malformed records are ignored.
+    a tombstone deletes the key, a record gives its decoded stock columns.
     """
-    decoded = decode_stock_topic(topic).where(F.col("parse_error").isNull())
-    tombstones = topic.where(F.col("value").isNull()).select(
-        "log_partition", "log_offset", "record_key", F.lit(True).alias("tombstone")
-    )
-    candidates = decoded.withColumn("tombstone", F.lit(False)).unionByName(tombstones, allowMissingColumns=True)
-    payload = [c for c in DECODED_STOCK_COLUMNS if c not in ("log_partition", "record_key", "parse_error")]
-    latest = candidates.groupBy("record_key").agg(
-        F.max_by(F.struct("tombstone", *payload), _newest()).alias("r")
-    )
-    return latest.where(~F.col("r.tombstone")).select(
-        "record_key",
-        "r.sku",
-        "r.location_id",
-        "r.on_hand",
-        "r.reserved",
-        "r.in_transit",
-        "r.last_updated",
-        "r.version",
-        F.col("r.log_offset").alias("last_offset"),
-        "r.available_to_sell",
-        "r.total_quantity",
-    )
+    return stock_of_states(newest_states(key_states(topic)))
+
+
+def highest_versions(decoded: DataFrame) -> DataFrame:
+    """Per key the decoded record with the highest version."""
+    columns = [c for c in schemas.STOCK_COLUMNS if c not in ("record_key", "last_offset")]
+    latest = decoded.groupBy("record_key").agg(F.max_by(F.struct(*columns), "version").alias("r"))
+    return latest.select("record_key", "r.*")
 
 
 def version_gap_report(decoded: DataFrame, plan: DataFrame | None = None) -> DataFrame:

@@ -22,9 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 from stockpile import schemas, sinks
 from stockpile.operators import channels as C
 from stockpile.operators import decode as D
+from stockpile.operators import topic as TP
+from stockpile.operators.encode import encode_stock_records
 from stockpile.operators.fold import with_derived
 from stockpile.plans import monitoring as M
 from stockpile.sources import tables
+from stockpile.sources.event_log import to_topic_columns
 from stockpile.streaming import fold_state
 
 cloudpickle.register_pickle_by_value(fold_state)
@@ -33,7 +36,7 @@ STATE_STORE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The event log (or any envelope-shaped log) as a stream of files, fixed schema."""
     options = {}
     if max_files_per_trigger:
@@ -143,17 +146,14 @@ def latest_complete_batch(spark: SparkSession, root: str, before: int) -> str |
     return None
 
 
-def start_running_totals(
-    records: DataFrame, summarise, keys: list[str], finish, root: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Keep additive totals per ``keys`` current as micro-batches arrive.
+def start_table_versions(records: DataFrame, advance, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep a table current as micro-batches arrive.
 
-    Landed copies are removed across the whole stream, then each micro-batch is
-    reduced with ``summarise``, added to the previous batch's totals and written
-    to a new folder ``<root>/batch=<id>-<attempt>``; ``finish`` derives ratios
-    and flags from the sums. No row is dropped for arriving late. A replayed
-    batch is skipped if a complete folder of it exists; what a failed attempt
-    left is never read.
+    ``advance(batch, previous)`` gives the table after a micro-batch from the one
+    before it (``None`` at first). Each version is written to a new folder
+    ``<root>/batch=<id>-<attempt>``, and readers take the newest complete one. A
+    replayed batch is skipped if a complete folder of it exists; what a failed
+    attempt left is never read.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -161,18 +161,62 @@ def start_running_totals(
         newest = latest_complete_batch(spark, root, batch_id + 1)
         if newest is not None and _batch_id(newest) == batch_id:
             return
-        target = f"{root.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        previous = None if newest is None else spark.read.parquet(newest)
+        advance(batch, previous).write.parquet(f"{root.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def start_running_totals(
+    records: DataFrame, summarise, keys: list[str], finish, root: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep additive totals per ``keys`` current as micro-batches arrive.
+
+    Landed copies are removed across the whole stream, then each micro-batch is
+    reduced with ``summarise`` and added to the totals before it; ``finish``
+    derives ratios and flags from the sums. No row is dropped for arriving late.
+    """
+
+    def add(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
         current = summarise(batch)
         sums = [c for c in current.columns if c not in keys]
-        previous = newest
         if previous is not None:
-            current = current.unionByName(spark.read.parquet(previous).select(*keys, *sums))
-        totals = current.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-        finish(totals).write.parquet(target)
+            current = current.unionByName(previous.select(*keys, *sums))
+        return finish(current.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]))
 
-    writer = drop_landed_copies(records).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_table_versions(drop_landed_copies(records), add, root, checkpoint, available_now)
+
+
+def start_current_stock(topic: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep current stock per key from the stock-level topic, whatever order its records arrive in.
+
+    Read it with ``topic_stock``. A deleted key leaves a marker with its
+    position, so an older record that arrives afterwards does not bring it back.
+    """
+
+    def newest(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
+        states = TP.key_states(batch)
+        return TP.newest_states(states if previous is None else states.unionByName(previous))
+
+    return start_table_versions(topic, newest, root, checkpoint, available_now)
+
+
+def topic_stock(spark: SparkSession, root: str) -> DataFrame:
+    """One row per key that the table kept by ``start_current_stock`` holds now."""
+    return TP.stock_of_states(latest_totals(spark, root))
+
+
+def stock_topic_records(updates: DataFrame, topic: str) -> DataFrame:
+    """Stock updates as a Kafka sink takes them: ``topic``, binary ``key`` and JSON ``value``, never null."""
+    records = encode_stock_records(updates.where(F.col("kind") == "update"))
+    return to_topic_columns(records).withColumn("topic", F.lit(topic))
+
+
+def dead_letter_topic_records(records: DataFrame, topic: str) -> DataFrame:
+    """Rejected records as a Kafka sink takes them, key and value unchanged."""
+    return to_topic_columns(dead_letter_stream(records)).withColumn("topic", F.lit(topic))
 
 
 def event_count_totals(batch: DataFrame) -> DataFrame:
@@ -195,7 +239,7 @@ def finish_error_rates(totals: DataFrame, threshold: float = M.ERROR_RATE_THRESH
 
 
 def latest_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete totals written by ``start_running_totals``."""
+    """The newest complete version of a table that a stream keeps."""
     folder = latest_complete_batch(spark, root, 2**62)
     if folder is None:
         raise FileNotFoundError(f"no complete batch below {root}")
@@ -207,7 +251,7 @@ def log_positions(records: DataFrame) -> DataFrame:
     return drop_landed_copies(records).select("log_partition", "log_offset", "record_ts")
 
 
-def channel_stream(spark: SparkSession, wms_path: str, pos_path: str, ecom_path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def channel_stream(spark: SparkSession, wms_path: str, pos_path: str, ecom_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The three raw feeds merged into the canonical log as they arrive."""
     options = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
 
