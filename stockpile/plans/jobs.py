@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,28 +39,22 @@ def stock_sync_batch(spark: SparkSession, event_log_path: str, output_root: str,
     Outputs below ``<output_root>/run=<id>/``: ``stock_levels`` (one row per
     key), ``dead_letters`` (each rejected record once, with raw payload and
     reason) and ``skipped`` (valid events whose quantity is out of range). The
-    decoded log is persisted so the three outputs share one JSON decode;
-    landed copies are dropped from each output by an aggregate that combines
-    map-side, after its filter.
+    log is decoded once, into ``validated``, which the three outputs read;
+    only rejected records keep their payload there. Landed copies are dropped
+    from each output by an aggregate that combines map-side, after its filter.
     """
-    records = tables.spread_input(tables.read_log_records(spark, event_log_path))
-    decoded = D.validate_events(D.decode_events(records, keep_value=True), keep_value=True)
-    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        run = sinks.run_dir(output_root, sinks.new_run_id())
-        dead = distinct_records(D.dead_letters(decoded))
-        sinks.write_parquet(dead, f"{run}/dead_letters")
-
-        valid = D.valid_events(decoded.drop("value"))
-        skipped = distinct_records(D.skip_failed_events(valid))
-        sinks.write_parquet(skipped, f"{run}/skipped")
-
-        if plan is None:
-            plan = fold.plan_segments(tables.read_log_records(spark, event_log_path))
-        stock = fold.stock_levels(fold.fold_input(distinct_records(valid), plan))
-        sinks.write_parquet(stock, f"{run}/stock_levels")
-    finally:
-        decoded.unpersist()
+    run = sinks.run_dir(output_root, sinks.new_run_id())
+    log = tables.read_log_records(spark, event_log_path)
+    checked = D.validate_events(D.decode_events(tables.spread_input(log), keep_value=True), keep_value=True)
+    slim = checked.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
+    validated = spark.read.schema(slim.schema).parquet(sinks.write_parquet(slim, f"{run}/validated"))
+
+    sinks.write_parquet(distinct_records(D.dead_letters(validated)), f"{run}/dead_letters")
+    valid = D.valid_events(validated)
+    sinks.write_parquet(distinct_records(D.skip_failed_events(valid)), f"{run}/skipped")
+    if plan is None:
+        plan = fold.plan_segments(log)
+    sinks.write_parquet(fold.stock_levels(fold.fold_input(distinct_records(valid), plan)), f"{run}/stock_levels")
     return BatchRun(run, f"{run}/stock_levels", f"{run}/dead_letters", f"{run}/skipped")
 
 

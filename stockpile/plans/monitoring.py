@@ -55,15 +55,17 @@ def latest_commits(offsets: DataFrame) -> DataFrame:
 def processing_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """Unprocessed records per consumer group and partition, and the oldest one's arrival.
 
-    The latest commits (one row per group and partition) are broadcast to the
-    log scan after a bounded size check; each log row meets only its
-    partition's commits, and the grouped count is combined map-side.
+    ``records`` may hold landed copies. The latest commits (one row per group
+    and partition) are broadcast to the log scan after a bounded size check, so
+    only the unread tail of each partition is shuffled to remove copies.
     """
     commits = latest_commits(offsets)
     log = records.select("log_partition", "log_offset", "record_ts")
     positions = broadcast_if_small(commits.select("consumer_group", "log_partition", "committed_offset"))
-    behind = log.join(positions, "log_partition").where(
-        F.col("log_offset") > F.col("committed_offset")
+    behind = (
+        log.join(positions, "log_partition")
+        .where(F.col("log_offset") > F.col("committed_offset"))
+        .dropDuplicates(["consumer_group", "log_partition", "log_offset"])
     )
     lag = behind.groupBy("consumer_group", "log_partition").agg(
         F.count(F.lit(1)).alias("lag_records"), F.min("record_ts").alias("oldest_unprocessed")

@@ -357,7 +357,7 @@ def processing_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unprocessed records per consumer group and partition after the latest commit."""
     inv = _inv(spark, base_dir)
     offsets = tables.read_consumer_offsets(spark, inv.path("consumer_offsets"))
-    return M.processing_lag(inv.records(), offsets)
+    return M.processing_lag(inv.raw_records(), offsets)
 
 
 def partition_load(spark: SparkSession, base_dir: str) -> DataFrame:
