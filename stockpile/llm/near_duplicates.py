@@ -10,7 +10,9 @@ times costs as much as one copied twice.
 2. Texts that share a band are tied to the band's first text, unless their
    signatures differ widely. Connected ties form families: a superset of the
    classes.
-3. Each family is compared exactly, and its links give the classes.
+3. Each family is compared exactly, and its links give the classes. A large one
+   is first compared in random parts; then every two of its texts that are still
+   in different classes are compared by signature, and exactly if that is close.
 
 Texts of one to four words are one run. Null, empty and blank texts are equal. A
 repeated row belongs to the class of its first occurrence.
@@ -35,6 +37,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5
 LOOSE = 0.4  # agreement of signatures below which a shared band is put down to chance
+CLOSE = 0.6  # agreement of signatures that a pair at 0.8 misses less than once in a million
 FAMILY = 4_000  # texts of a family that are compared in one task
 
 
@@ -132,7 +135,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     )
     families = connected_components(_ties(texts))
     members = families.select("node", "root").unionByName(families.select(F.col("root").alias("node"), "root").distinct())
-    classes = _classes(documents, members)
+    classes = _classes(documents, members, texts)
     first = signed.groupBy("digest").agg(F.min("doc_id").alias("text_id"))
     return (
         signed.select("doc_id", "digest").join(first, "digest")
@@ -141,11 +144,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     )
 
 
-def _classes(documents: DataFrame, members: DataFrame) -> DataFrame:
+def _classes(documents: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
     """``text_id, class_id`` of the members of families, from exact comparison.
 
     A family beyond ``FAMILY`` texts is compared in parts that are dealt twice,
-    by different hashes; a class is then what chains of links across the parts connect.
+    by different hashes, which joins most of what is dense; ``_links_across``
+    finds the links that no part held.
     """
     members = saved(members, "members")
     parts = F.ceil(F.col("n") / FAMILY)
@@ -162,7 +166,71 @@ def _classes(documents: DataFrame, members: DataFrame) -> DataFrame:
         return pa.table({"a": ids, "b": link_similar(ids, family.column("text").to_pylist())})
 
     links = saved(compared.groupBy("root", "round", "part").applyInArrow(compare, "a long, b long"), "compared")
-    return connected_components(links).select(F.col("node").alias("text_id"), F.col("root").alias("class_id"))
+    classes = connected_components(links)
+    large = sizes.where(F.col("n") > FAMILY)
+    if not large.isEmpty():
+        placed = (
+            members.join(large, "root").join(classes.withColumnRenamed("root", "class"), "node", "left")
+            .select("node", "root", "n", F.coalesce("class", "node").alias("class"))
+        )
+        classes = connected_components(links.unionByName(_links_across(documents, saved(placed, "placed"), texts)))
+    return classes.select(F.col("node").alias("text_id"), F.col("root").alias("class_id"))
+
+
+def close_pairs(ids: np.ndarray, classes: np.ndarray, signatures: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of texts of different classes whose signatures agree.
+
+    Texts that are ``first`` are paired with the others, or with each other if there are no others.
+    """
+    one, other = np.flatnonzero(first), np.flatnonzero(~first)
+    within = not len(other)
+    other = one if within else other
+    agreeing = np.zeros((len(one), len(other)), np.uint8)
+    for coordinate in np.ascontiguousarray(signatures.T):
+        agreeing += coordinate[one][:, None] == coordinate[other]
+    close = (agreeing >= CLOSE * signatures.shape[1]) & (classes[one][:, None] != classes[other])
+    a, b = np.nonzero(np.triu(close) if within else close)
+    return ids[one[a]], ids[other[b]]
+
+
+def _links_across(documents: DataFrame, placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` between texts ``node`` of one family ``root`` of ``n`` texts that have different classes so far.
+
+    A family is dealt into blocks and every two blocks meet in a task, so no pair
+    is left out. Only signatures are dealt; the work grows with the square of a
+    family that has not become one class.
+    """
+    divided = placed.groupBy("root").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    blocks = F.ceil(F.col("n") / FAMILY)
+    block = F.pmod(F.xxhash64("node"), blocks)
+    dealt = (
+        placed.join(divided.select("root"), "root").withColumn("block", block)
+        .join(texts.select(F.col("text_id").alias("node"), "coordinates"), "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select(
+            "root", "node", "class", "coordinates", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+            (F.col("block") <= F.col("other")).alias("first"),
+        )
+    )
+
+    def meet(both: pa.Table) -> pa.Table:
+        signatures = np.frombuffer(b"".join(both.column("coordinates").to_pylist()), np.uint16).reshape(both.num_rows, -1)
+        a, b = close_pairs(*(both.column(c).to_numpy() for c in ("node", "class")), signatures, both.column("first").to_numpy())
+        return pa.table({"a": a, "b": b})
+
+    pairs = saved(dealt.groupBy("root", "low", "high").applyInArrow(meet, "a long, b long"), "close-pairs")
+
+    def similar(batch: pa.RecordBatch) -> pa.RecordBatch:
+        x, y = (batch.column(c).to_pylist() for c in "xy")
+        linked = pa.array([len(set(link_similar(np.arange(2), [s, t]))) == 1 for s, t in zip(x, y)])
+        return pa.RecordBatch.from_arrays([batch.column("a").filter(linked), batch.column("b").filter(linked)], ["a", "b"])
+
+    named = documents.select("doc_id", "text")
+    both = (
+        pairs.join(named.withColumnsRenamed({"doc_id": "a", "text": "x"}), "a")
+        .join(named.withColumnsRenamed({"doc_id": "b", "text": "y"}), "b")
+    )
+    return map_batches(both.select("a", "b", "x", "y"), similar, "a long, b long")
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:

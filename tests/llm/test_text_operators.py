@@ -78,6 +78,18 @@ def test_linked_texts_match_all_pairs():
     assert found.tolist() == root
 
 
+def test_large_families_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FAMILY", 12)
+    # Made-up texts of 10 passages out of 14: one family, in which few pairs are similar enough to be linked.
+    draw, passages = random.Random(11), [prose(100 + i, 30) for i in range(14)]
+    texts = [" ".join(passages[i] for i in sorted(draw.sample(range(14), 10))) for _ in range(150)]
+    texts = [f"{text} {prose(300 + i, 15)}" for i, text in enumerate(texts)]
+    expected = near_duplicates.link_similar(np.arange(150), texts).tolist()
+    assert 20 < len(set(expected)) < 145
+    found = dict(near_duplicates.near_duplicate_classes(table(spark, texts)).select("doc_id", "class_id").collect())
+    assert [found[i] for i in range(150)] == expected
+
+
 def test_repeated_passages_match_every_window(documents):
     first, expected = {}, {}
     for doc_id, text in sorted(texts_of(documents).items()):
