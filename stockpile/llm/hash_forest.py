@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from stockpile.llm.storage import saved
 from stockpile.llm.text import map_batches
 
-TREES = 16
+TREES, TREES_UP_TO = 16, 50_000  # trees of a table of that many vectors; larger ones get more
 BITS = 64
 SEEN_PER_ROOT = 12.0  # vectors that a query sees in each tree, for each unit of the square root of the table's size
 STRETCH = 40_000  # rows of a sorted array in one task, unless queries have to see more
@@ -74,6 +74,15 @@ def _hashed(entries: DataFrame, length: int, longest: float, trees: int) -> Data
     return map_batches(entries, strings, "tree int, bits long, is_query boolean, entry long, vector binary")
 
 
+def forest_size(count: int, k: int) -> tuple[int, int]:
+    """Trees for ``count`` vectors, and how many of these a query has to see in each.
+
+    A tree shows a smaller share of a larger table, so the trees grow with its fourth root.
+    """
+    trees = math.ceil(TREES * max(1.0, count / TREES_UP_TO) ** 0.25)
+    return trees, max(10 * k, math.ceil(SEEN_PER_ROOT * math.sqrt(count)))
+
+
 def ranges_seen(strings: np.ndarray, queries: np.ndarray, enough: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query the stretch of the sorted ``strings`` under the longest prefix that holds ``enough`` of them."""
     low, high = np.zeros(len(queries), np.int64), np.full(len(queries), len(strings))
@@ -122,7 +131,7 @@ def _search(stretch: pa.Table, enough: int, k: int) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["query", "found", "score"])
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = TREES) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, trees: int | None = None) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` nearest found for every row of ``vectors`` where ``is_query``."""
     rows = _usable(vectors).withColumn("is_query", is_query)
     order = Window.partitionBy("vector").orderBy("vec_id")
@@ -135,7 +144,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, trees:
     count, longest, length = entries.agg(F.count("*"), F.max(norm), F.max(F.size("vector"))).first()
     if not count:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    enough = max(10 * k, math.ceil(SEEN_PER_ROOT * math.sqrt(count)))
+    grown, enough = forest_size(count, k)
+    trees = trees or grown
     stretches = math.ceil(count * trees / max(STRETCH, 5 * enough))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

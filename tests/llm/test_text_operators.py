@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from stockpile.llm import license_scan, mixing, near_duplicates, packing, personal_data, quality, token_counts
 from stockpile.llm.boosted_trees import train
-from stockpile.llm.hash_forest import nearest_neighbours
+from stockpile.llm.hash_forest import forest_size, nearest_neighbours, ranges_seen
 from stockpile.llm.packing_plan import plan_sequences
 from stockpile.llm.repeated_passages import remove_repeated_passages
 from stockpile.llm.web_archive import parse_record, read_archives, warc_record, write_archives
@@ -255,6 +255,27 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert nearest_neighbours(df.limit(0), df.vec_id % 20 == 0).count() == 0
 
 
+def test_large_forests_find_nine_in_ten():
+    draw, n = np.random.default_rng(4), 300_000
+    x = draw.normal(size=(n, 64)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    asked = np.arange(100)
+    scores = x[asked] @ x.T
+    scores[asked, asked] = -1
+    nearest = np.argpartition(-scores, 20, axis=1)[:, :20]
+    trees, enough = forest_size(n, 20)
+    found = np.zeros(nearest.shape, bool)
+    for _ in range(trees):
+        planes = draw.normal(size=(64, 64)).astype(np.float32)
+        strings = np.packbits(x @ planes > 0, axis=1).view(">u8").astype(np.uint64).ravel()
+        order = np.argsort(strings)
+        place = np.empty(n, np.int64)
+        place[order] = np.arange(n)
+        low, high = ranges_seen(strings[order], strings[asked], enough)
+        found |= (place[nearest] >= low[:, None]) & (place[nearest] < high[:, None])
+    assert found.mean() >= 0.9
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).limit(0)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
