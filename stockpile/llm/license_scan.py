@@ -1,7 +1,7 @@
 """License notices in texts, found by MinHash and confirmed by exact containment.
 
-Words are compared in lower case without punctuation, in runs of five; a line of
-fewer than five words is a run of its own. Overlapping windows of four runs are
+Words are compared in lower case without punctuation, in runs of five; a notice
+of fewer than five words is one run, looked for at every place of a text. Overlapping windows of four runs are
 hashed in 20 bands of one value each. Any run that a text shares with a notice
 lies in two windows, and each of them meets a window of the notice in some band
 with a probability of at least 0.996, so a contained notice is missed less than
@@ -37,13 +37,23 @@ def _runs(words: Column) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WORDS))))
 
 
-def runs_of(text: Column) -> Column:
-    """Hashes of all runs of words of ``text``."""
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(line).between(1, 80))
-    short = F.filter(F.transform(lines, _words), lambda line: F.size(line).between(1, WORDS - 1))
+def _phrase(words: Column) -> Column:
+    """The words between single spaces, so that whole words can be looked for."""
+    return F.concat(F.lit(" "), F.concat_ws(" ", words), F.lit(" "))
+
+
+def runs_of(text: Column, phrases: list[str]) -> Column:
+    """Hashes of all runs of five words of ``text``, and of the shorter ``phrases`` that it holds."""
+
+    def runs(words: Column) -> Column:
+        if not phrases:
+            return _runs(words)
+        known = F.array(*map(F.lit, phrases))
+        held = F.flatten(F.transform(F.array(_phrase(words)), lambda whole: F.filter(known, lambda phrase: F.contains(whole, phrase))))
+        return F.concat(_runs(words), F.transform(held, lambda phrase: F.xxhash64(phrase)))
+
     # As a lambda's argument the words are made once per text, not once per run.
-    whole = F.flatten(F.transform(F.array(_words(text)), _runs))
-    return F.concat(whole, F.transform(short, lambda line: F.xxhash64(F.concat_ws(" ", line))))
+    return F.flatten(F.transform(F.array(_words(text)), runs))
 
 
 def _banded(texts: DataFrame, *keep: str) -> DataFrame:
@@ -60,18 +70,23 @@ def _banded(texts: DataFrame, *keep: str) -> DataFrame:
 
 
 def notices(spark: SparkSession, rows: list[tuple[str, str, str]] = NOTICES) -> DataFrame:
-    """``notice_id, license, family, runs`` of the known notices."""
+    """``notice_id, license, family, phrase, runs`` of the known notices; only those of fewer than five words have a ``phrase``."""
     numbered = [(i, *row) for i, row in enumerate(rows)]
     known = spark.createDataFrame(numbered, "notice_id int, license string, family string, text string")
-    return known.select("notice_id", "license", "family", F.array_distinct(runs_of(F.col("text"))).alias("runs"))
+    words = _words(F.col("text"))
+    phrase = F.when(F.size(words).between(1, WORDS - 1), _phrase(words))
+    runs = F.when(phrase.isNull(), F.array_distinct(_runs(words))).otherwise(F.array(F.xxhash64(phrase)))
+    return known.select("notice_id", "license", "family", phrase.alias("phrase"), runs.alias("runs"))
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     """``doc_id, license, containment`` of every notice that a document holds, the best of each family."""
     known = F.broadcast(known)  # a fixed list
-    known_runs = F.array(*(F.lit(run) for run in sorted({run for row in known.select("runs").collect() for run in row.runs})))
+    rows = known.select("phrase", "runs").collect()
+    phrases = sorted({row.phrase for row in rows if row.phrase})
+    known_runs = F.array(*(F.lit(run) for run in sorted({run for row in rows for run in row.runs})))
     candidates = (
-        documents.select("doc_id", F.array_distinct(runs_of(F.col("text"))).alias("runs"))
+        documents.select("doc_id", F.array_distinct(runs_of(F.col("text"), phrases)).alias("runs"))
         .where(F.arrays_overlap("runs", known_runs))
         .select(F.monotonically_increasing_id().alias("row"), "doc_id", "runs")
     )

@@ -224,6 +224,13 @@ def test_license_notices_are_found(spark):
     assert {(r.doc_id, r.license) for r in found} == {(0, "CC-BY-NC-4.0"), (1, "all-rights-reserved")}
 
 
+def test_short_license_notices_are_found_inside_lines(spark):
+    # Made-up notices.
+    texts = ["Copyright 2024 Acme Inc. All rights reserved.", f"{prose(5, 30)} ALL RIGHTS\nRESERVED {prose(6, 30)}", "Overall rights reserved."]
+    found = license_scan.scan_licenses(table(spark, texts), license_scan.notices(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(0, "all-rights-reserved"), (1, "all-rights-reserved")]
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(5, "http://e.org/ö", "<p>é</p>"), (3, None, "<p>é</p>"), (7, "u", None), (9, "v", ""), (1, "w", "P*M\x18\0\0\0\0" * 9)]
     path = str(tmp_path / "warc")
