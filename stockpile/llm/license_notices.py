@@ -3,6 +3,36 @@
 Within a family, whose wordings overlap, only the best match of a text counts.
 """
 
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+
+# Name, family and the identifiers that stand for it in SPDX lines.
+_SPDX = [
+    ("MIT", "mit", ["MIT"]),
+    ("MIT", "mit", ["Apache-2.0 OR MIT"]),
+    ("Apache-2.0", "apache", ["Apache-2.0", "MIT OR Apache-2.0"]),
+    ("BSD", "bsd", ["BSD-2-Clause", "BSD-3-Clause"]),
+    ("ISC", "isc", ["ISC"]),
+    ("GPL-2.0", "gpl", ["GPL-2.0"]),
+    ("GPL-3.0", "gpl", ["GPL-3.0"]),
+    ("LGPL-2.1", "gpl", ["LGPL-2.1"]),
+    ("LGPL-3.0", "gpl", ["LGPL-3.0"]),
+    ("AGPL-3.0", "gpl", ["AGPL-3.0"]),
+    ("MPL-2.0", "mpl", ["MPL-2.0"]),
+    ("EPL-1.0", "epl", ["EPL-1.0"]),
+    ("EPL-2.0", "epl", ["EPL-2.0"]),
+    ("CC0-1.0", "cc", ["CC0-1.0"]),
+    ("Unlicense", "unlicense", ["Unlicense"]),
+    *((f"CC-{code}-{version}", "cc", [f"CC-{code}-{version}"]) for code in _CREATIVE_COMMONS for version in _VERSIONS),
+]
+
 NOTICES = [
     ("MIT", "mit", "Released under the MIT License."),
     ("MIT", "mit", "Licensed under the MIT License."),
@@ -34,17 +64,51 @@ NOTICES = [
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
         "Free Software Foundation",
     ),
+    (
+        "LGPL",
+        "gpl",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+        "the Free Software Foundation",
+    ),
+    (
+        "LGPL",
+        "gpl",
+        "you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by "
+        "the Free Software Foundation",
+    ),
+    (
+        "AGPL-3.0",
+        "gpl",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+        "the Free Software Foundation",
+    ),
+    *(
+        (
+            f"EPL-{version}",
+            "epl",
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+            f"{sign}{version} which",
+        )
+        for version, sign in (("1.0", "v"), ("2.0", "v"), ("2.0", "v. "), ("2.0", ""))
+    ),
     (
         "MPL-2.0",
         "mpl",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    ("CC-BY-4.0", "cc", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "cc", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "cc", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-SA-4.0", "cc", "Licensed under CC BY-NC-SA 4.0."),
-    ("CC-BY-ND-4.0", "cc", "Licensed under CC BY-ND 4.0."),
+    *(
+        (f"CC-{code}-{version}", "cc", wording)
+        for code, name in _CREATIVE_COMMONS.items()
+        for version, kind in _VERSIONS.items()
+        for wording in (
+            f"Licensed under CC {code} {version}.",
+            f"licensed under a Creative Commons {name} {version} {kind} License",
+            f"licensed under the Creative Commons {name} {version} {kind} License",
+        )
+    ),
     ("CC0-1.0", "cc", "This work is dedicated to the public domain under CC0 1.0."),
+    ("CC0-1.0", "cc", "has waived all copyright and related or neighboring rights to"),
     ("Unlicense", "unlicense", "This is free and unencumbered software released into the public domain."),
     ("all-rights-reserved", "reserved", "All rights reserved."),
+    *((name, family, f"SPDX-License-Identifier: {identifier}") for name, family, identifiers in _SPDX for identifier in identifiers),
 ]

@@ -231,6 +231,27 @@ def test_short_license_notices_are_found_inside_lines(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(0, "all-rights-reserved"), (1, "all-rights-reserved")]
 
 
+def test_standard_license_notices_are_known(spark):
+    gnu = "you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\nthe Free Software Foundation"
+    eclipse = "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is"
+    texts = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": {"CC-BY-4.0"},
+        "licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License": {"CC-BY-NC-SA-3.0"},
+        gnu.format("General Public License"): {"GPL"},
+        gnu.format("Lesser General Public License"): {"LGPL"},
+        gnu.format("Affero General Public License"): {"AGPL-3.0"},
+        eclipse: {"EPL-2.0"},
+        "// SPDX-License-Identifier: MIT": {"MIT"},
+        "# SPDX-License-Identifier: GPL-2.0-or-later": {"GPL-2.0"},
+        "# SPDX-License-Identifier: MIT OR Apache-2.0": {"MIT", "Apache-2.0"},
+        "# SPDX-License-Identifier: CC-BY-SA-4.0": {"CC-BY-SA-4.0"},
+    }
+    found = {i: set() for i in range(len(texts))}
+    for r in license_scan.scan_licenses(table(spark, [f"{prose(9, 20)}\n{t} {prose(8, 20)}" for t in texts]), license_scan.notices(spark)).collect():
+        found[r.doc_id].add(r.license)
+    assert list(found.values()) == list(texts.values())
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(5, "http://e.org/ö", "<p>é</p>"), (3, None, "<p>é</p>"), (7, "u", None), (9, "v", ""), (1, "w", "P*M\x18\0\0\0\0" * 9)]
     path = str(tmp_path / "warc")
