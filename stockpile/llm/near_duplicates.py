@@ -236,12 +236,18 @@ def _links_across(documents: DataFrame, placed: DataFrame, texts: DataFrame) ->
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one document of each class, the one with the smallest ``doc_id``.
 
-    Rows without an id stay.
+    Rows without an id stay. Different texts under one id are judged each by itself.
     """
-    classes = saved(near_duplicate_classes(documents).where("doc_id is not null"), "classes")
-    extra = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    kept = documents.join(broadcast_if_small(extra), "doc_id", "left_anti").select(*documents.columns)
-    if classes.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    unnamed, named = kept.where("doc_id is null"), kept.where("doc_id is not null")
-    return named.dropDuplicates(["doc_id"]).unionByName(unnamed)
+    named = documents.where("doc_id is not null")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _first_of_classes(documents)
+    rows = named.select(F.struct(*named.columns).alias("row")).orderBy("row.doc_id", "row.text")
+    numbered = saved(rows.select(F.monotonically_increasing_id().alias("doc_id"), "row.text", "row"), "numbered")
+    return _first_of_classes(numbered).select("row.*").unionByName(documents.where("doc_id is null"))
+
+
+def _first_of_classes(documents: DataFrame) -> DataFrame:
+    """The rows without an id, and of each class the one with the smallest ``doc_id``, which is unique."""
+    classes = near_duplicate_classes(documents).where("doc_id is not null")
+    extra = saved(classes.where("doc_id <> class_id").select("doc_id"), "extra")
+    return documents.join(broadcast_if_small(extra), "doc_id", "left_anti").select(*documents.columns)

@@ -56,6 +56,13 @@ def test_near_duplicates_share_a_class(documents):
     assert kept.columns == documents.columns
 
 
+def test_different_texts_under_one_id_stay(spark):
+    one, two, three = prose(21, 40), prose(22, 40), prose(23, 40)
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (None, one)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (2, two), (3, three), (None, one)], key=str)
+
+
 def test_linked_texts_match_all_pairs():
     draw = random.Random(7)
     base = [prose(8, 120).split() for _ in range(3)]
