@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from stockpile.llm import license_scan, mixing, packing, personal_data, quality, token_counts, web_archive
 from stockpile.llm.hash_forest import nearest_neighbours
+from stockpile.llm.lexical_search import search_documents
 from stockpile.llm.near_duplicates import near_duplicate_classes
 from stockpile.llm.repeated_passages import remove_repeated_passages
+from stockpile.llm.simhash import simhash_components
 from stockpile.llm.text import bound_batches
 from stockpile.session import new_work_dir
 
@@ -80,3 +82,13 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document is left without the passages of earlier ones."""
     return remove_repeated_passages(_table(spark, base_dir, "documents")).drop("kept")
+
+
+def documents_for_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group that close fingerprints link it to."""
+    return simhash_components(_table(spark, base_dir, "documents"))
