@@ -126,7 +126,7 @@ def _segment_window() -> Window:
     return Window.partitionBy("record_key", "segment").orderBy(*ORDER)
 
 
-def _scan_segments(events: DataFrame, per_event: bool) -> DataFrame:
+def scan_segments(events: DataFrame, per_event: bool) -> DataFrame:
     """Level 1: drop copies, then running sums (and minima) within each segment."""
     w = _segment_window()
     is_copy = (F.lag("log_offset").over(w) == F.col("log_offset")) & (
@@ -218,7 +218,7 @@ def stock_levels(events: DataFrame, initial: DataFrame | None = None) -> DataFra
     continue from the snapshot, its sku and location are kept, and snapshot
     keys without new events pass through unchanged.
     """
-    summary = _summarise_segments(_scan_segments(events, per_event=False))
+    summary = _summarise_segments(scan_segments(events, per_event=False))
     per_key = summary.groupBy("record_key").agg(
         *[F.sum(f"a_{c}").alias(f"sa_{c}") for c in COUNTERS],
         *[F.max(f"r_{c}").alias(f"mr_{c}") for c in COUNTERS],
@@ -312,7 +312,7 @@ def stock_changelog(events: DataFrame, initial: DataFrame | None = None, details
     # event with its entering state). It is written once to the checkpoint
     # folder, slim columns only and still partitioned by (key, segment), so
     # the log is decoded once and the join below needs no exchange on this side.
-    scanned = checkpointed(_scan_segments(events, per_event=True))
+    scanned = checkpointed(scan_segments(events, per_event=True))
     entries = _segment_entries(_summarise_segments(scanned), initial)
     joined = scanned.join(entries, ["record_key", "segment"])
     out = joined.select(

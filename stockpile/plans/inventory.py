@@ -101,6 +101,11 @@ class Inventory:
             self._plan = fold.plan_segments(self.raw_records())
         return self._plan
 
+    @property
+    def has_segments(self) -> bool:
+        """Whether the log has keys that are folded in several segments."""
+        return not self.segment_plan.isEmpty()
+
     def fold_events(self) -> DataFrame:
         """Fold input from valid events with copies removed by a map-side-combined aggregate.
 

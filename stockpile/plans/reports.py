@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockpile import schemas
 from stockpile.functions import expressions as X
+from stockpile.operators.runs import last_per_period, stock_after_runs, stock_at_period_ends, summarise_runs
 from stockpile.operators.segments import running_sum_in_key
 from stockpile.session import checkpointed
 
@@ -132,33 +133,25 @@ def late_event_report(changelog_details: DataFrame) -> DataFrame:
     )
 
 
-def coalesce_updates(changelog: DataFrame, record_ts_col: str = "record_ts", interval: str = "1 hour") -> DataFrame:
-    """The last update per key and flush interval (interval floor of the event's arrival)."""
-    flush = F.window(F.col(record_ts_col), interval).start
-    latest = changelog.withColumn("flush_start", flush).groupBy("record_key", "flush_start").agg(
-        F.max_by(F.struct(*[F.col(c) for c in schemas.STOCK_COLUMNS if c != "record_key"]), F.col("version")).alias("r")
-    )
-    return latest.select("record_key", *[F.col(f"r.{c}").alias(c) for c in schemas.STOCK_COLUMNS if c != "record_key"], "flush_start")
+def coalesce_updates(events: DataFrame, segmented: bool, interval: str = "1 hour") -> DataFrame:
+    """The last update per key and flush interval (interval floor of the event's arrival), from fold input."""
+    flush = F.window(F.col("record_ts"), interval).start
+    states = stock_after_runs(summarise_runs(events, flush), segmented)
+    return last_per_period(states).select(*schemas.STOCK_COLUMNS, F.col("period").alias("flush_start"))
 
 
-def daily_stock_snapshots(changelog_details: DataFrame) -> DataFrame:
-    """End-of-day stock of every key for every day from its first arrival to the log's last day.
+def daily_stock_snapshots(events: DataFrame, segmented: bool) -> DataFrame:
+    """End-of-day stock of every key for every day from its first arrival to the log's last day, from fold input.
 
-    The state at the end of a day is the record after the key's last event that
-    arrived that day (per key, arrival order equals log order). Days without
+    The stock of a day is that over all events that had arrived by its end, in log
+    order, also where arrival times fall while log positions rise. Days without
     events carry the previous day forward. Rows per key are bounded by the
     number of days, so the forward fill is a small per-key window.
     """
     cols = [c for c in schemas.STOCK_COLUMNS if c != "record_key"]
-    day = X.utc_date(F.col("record_ts"))
-    end_of_day = (
-        changelog_details.withColumn("stock_date", day)
-        .groupBy("record_key", "stock_date")
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("version")).alias("r"))
-    )
-    # The changelog's segment scan is already materialised, so this scalar
-    # reads it back rather than decoding the log again.
-    last_day = changelog_details.agg(F.max(day)).scalar()
+    ends = stock_at_period_ends(events, X.utc_date(F.col("record_ts")), segmented)
+    end_of_day = checkpointed(ends.select("record_key", F.col("period").alias("stock_date"), F.struct(*cols).alias("r")))
+    last_day = end_of_day.agg(F.max("stock_date")).scalar()
     first_days = end_of_day.groupBy("record_key").agg(F.min("stock_date").alias("_first_day"))
     calendar = first_days.select(
         "record_key", F.explode(F.sequence(F.col("_first_day"), last_day)).alias("stock_date")

@@ -178,7 +178,8 @@ def stock_levels_publish(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def coalesce_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The last stock update per key and hour of arrival, as a caching publisher emits them."""
-    return R.coalesce_updates(_inv(spark, base_dir).changelog(details=True))
+    inv = _inv(spark, base_dir)
+    return R.coalesce_updates(inv.fold_events(), inv.has_segments)
 
 
 def apply_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,7 +204,8 @@ def stockout_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_stock_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """End-of-day stock of every key for every day from its first arrival on."""
-    return R.daily_stock_snapshots(_inv(spark, base_dir).changelog(details=True))
+    inv = _inv(spark, base_dir)
+    return R.daily_stock_snapshots(inv.fold_events(), inv.has_segments)
 
 
 def redelivery_impact(spark: SparkSession, base_dir: str) -> DataFrame:
