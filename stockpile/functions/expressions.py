@@ -22,8 +22,8 @@ _INTEGER_PATTERN = r"^-?[0-9]+$"
 # A decimal number of epoch seconds as text, e.g. 1770481532.531279581.
 _EPOCH_SECONDS_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 
-# ISO-8601 instant with an explicit zone, e.g. 2026-02-25T13:40:32.266672226Z.
-_ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+# ISO-8601 instant with an explicit zone, e.g. 2026-02-25T13:40:32.266672226Z; years beyond 9999 carry a sign.
+_ISO_INSTANT_PATTERN = r"^([0-9]{4}|-[0-9]{4,6}|\+[0-9]{5,6})-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 _MICROS_PER_SECOND = 1_000_000
 
@@ -41,9 +41,9 @@ def is_null_payload(value: Column) -> Column:
 def parse_json_variant(value: Column) -> Column:
     """Parse JSON text once into a VARIANT that holds it as the only element of an array.
 
-    The parser stops after the first complete value; within an array, anything
-    that follows it makes the text invalid or adds an element. Null when the
-    text is not valid JSON.
+    The parser stops after the first complete value; within an array, most of what
+    may follow it makes the text invalid or adds an element (``is_json_object``
+    finds the rest). Null when the text is not valid JSON.
     """
     return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
 
@@ -51,7 +51,10 @@ def parse_json_variant(value: Column) -> Column:
 def is_json_object(value: Column, variant: Column) -> Column:
     """The text is one JSON object and nothing else."""
     alone = F.try_variant_get(variant, "$[1]", "variant").isNull()
-    return variant.isNotNull() & value.rlike(r"\A\s*\{") & alone
+    # Text that closes the array by itself hides what follows from the parser. It does not close an object as well.
+    may_close = value.rlike(r"\}\s*\]")
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
+    return variant.isNotNull() & value.rlike(r"\A\s*\{") & alone & (~may_close | in_object)
 
 
 def field_kind(variant: Column, field: str) -> Column:

@@ -70,7 +70,7 @@ CASE
       json_type(value, '$.lastUpdated') IS NOT NULL AND json_type(value, '$.lastUpdated') <> 'NULL' AS lu_present,
       CASE
         WHEN json_type(value, '$.lastUpdated') IS NULL OR json_type(value, '$.lastUpdated') = 'NULL' THEN NULL
-        WHEN json_type(value, '$.lastUpdated') = 'VARCHAR' AND regexp_full_match(json_extract_string(value, '$.lastUpdated'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})')
+        WHEN json_type(value, '$.lastUpdated') = 'VARCHAR' AND regexp_full_match(json_extract_string(value, '$.lastUpdated'), '([0-9]{4}|-[0-9]{4,6}|\+[0-9]{5,6})-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})')
           THEN TRY_CAST(regexp_replace(json_extract_string(value, '$.lastUpdated'), '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ)
         WHEN json_type(value, '$.lastUpdated') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND t_number <> ''
           THEN CAST(make_timestamp(

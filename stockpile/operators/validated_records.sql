@@ -34,7 +34,7 @@ WITH records AS (
     END AS q_value,
     CASE
       WHEN t_type IS NULL OR t_type = 'NULL' THEN NULL
-      WHEN t_type = 'VARCHAR' AND regexp_full_match(t_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})')
+      WHEN t_type = 'VARCHAR' AND regexp_full_match(t_text, '([0-9]{4}|-[0-9]{4,6}|\+[0-9]{5,6})-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})')
         THEN TRY_CAST(regexp_replace(t_text, '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ)
       WHEN t_type IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND t_number <> ''
         THEN CAST(make_timestamp(

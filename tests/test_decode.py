@@ -56,6 +56,13 @@ EDGE_CASES = [
     ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l"}{"b":2}', "malformed_json"),
     ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l"},{"b":2}', "malformed_json"),
     ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l"},null', "malformed_json"),
+    ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l"}]', "malformed_json"),
+    ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l"} ] xyz', "malformed_json"),
+    ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l"}],[1', "malformed_json"),
+    ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l"}],[{"b":2}', "malformed_json"),
+    ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l"}}', "malformed_json"),
+    ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l","tags":[{"b":2}]}', None),
+    ('{"eventId":"a","eventType":"SALE","sku":"s } ]","locationId":"l"}', None),
     (' {"eventId":"a","eventType":"SALE","sku":"s","locationId":"l"} ', None),
     ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l","timestamp":"yesterday"}', "malformed_json"),
     ('{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l","timestamp":"1770481532.5"}', "malformed_json"),
@@ -110,6 +117,18 @@ def test_encode_round_trip(spark):
     assert set(sample) == {"eventId", "eventType", "sku", "locationId", "quantityDelta", "sourceSystem", "timestamp", "correlationId", "userId", "reason"}
 
 
+def test_times_of_any_year_survive_encoding(spark):
+    payload = '{{"eventId":"a","eventType":"SALE","sku":"s","locationId":"l","timestamp":{}}}'
+    # Epoch seconds of the years 10000, 294246, -5 and -12000.
+    seconds = ["253402300800.123456", "9223339708800", "-62324985600", "-440850643200"]
+    rows = [(0, i, "s:l", dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc), payload.format(t)) for i, t in enumerate(seconds)]
+    records = spark.createDataFrame(rows, "log_partition int, log_offset bigint, record_key string, record_ts timestamp, value string")
+    valid = D.valid_events(D.validated_log(records))
+    again = D.decode_events(E.encode_events(valid).withColumn("record_ts", F.current_timestamp()))
+    micros = [r[0] for r in again.orderBy("log_offset").select(F.unix_micros("event_ts")).collect()]
+    assert micros == [round(float(t) * 1_000_000) if "." not in t else 253402300800123456 for t in seconds]
+
+
 def test_stock_record_round_trip(spark):
     d = data_dir("odd")
     stock = Q.stock_levels(spark, d)
@@ -128,9 +147,9 @@ def test_stock_record_round_trip(spark):
 
 
 def test_stock_topic_fields_have_to_be_of_their_kind(spark):
-    # Made-up stock records; the second to fourth have a field of the wrong kind.
-    values = ['{"sku":"s","onHand":5}', '{"sku":"s","onHand":"5"}', '{"sku":7,"onHand":5}', '{"sku":"s","onHand":5.0}', '{"sku":null}']
+    # Made-up stock records; the second to fourth have a field of the wrong kind, the last has more than an object.
+    values = ['{"sku":"s","onHand":5}', '{"sku":"s","onHand":"5"}', '{"sku":7,"onHand":5}', '{"sku":"s","onHand":5.0}', '{"sku":null}', '{"sku":"s"}] x']
     rows = [(0, i, "k", dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc), v) for i, v in enumerate(values)]
     topic = spark.createDataFrame(rows, "log_partition int, log_offset bigint, record_key string, record_ts timestamp, value string")
     errors = {r["log_offset"]: r["parse_error"] for r in decode_stock_topic(topic).collect()}
-    assert errors == {0: None, 1: "malformed_json", 2: "malformed_json", 3: "malformed_json", 4: None}
+    assert errors == {0: None, 1: "malformed_json", 2: "malformed_json", 3: "malformed_json", 4: None, 5: "malformed_json"}
