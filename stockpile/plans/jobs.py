@@ -20,7 +20,7 @@ from stockpile.operators import decode as D
 from stockpile.operators import fold
 from stockpile.operators.encode import encode_stock_records
 from stockpile.operators.topic import state_recovery
-from stockpile.plans.monitoring import EVENT_LOG_RETENTION_MS, apply_retention, latest_commits
+from stockpile.plans.monitoring import latest_commits
 from stockpile.sources import tables
 from stockpile.sources.tables import distinct_records
 
@@ -58,15 +58,6 @@ def stock_sync_batch(spark: SparkSession, event_log_path: str, output_root: str,
     return BatchRun(run, f"{run}/stock_levels", f"{run}/dead_letters", f"{run}/skipped")
 
 
-def route_dead_letters(spark: SparkSession, event_log_path: str, dead_letter_root: str) -> str:
-    """Append the log's rejected records, each once, to the dead-letter folder."""
-    records = tables.read_log_records(spark, event_log_path)
-    dead = distinct_records(D.dead_letters(D.validated_log(records, keep_value=True, distinct=False)))
-    path = f"{dead_letter_root.rstrip('/')}/{sinks.RUN_PREFIX}{sinks.new_run_id()}"
-    dead.write.mode("append").parquet(path)
-    return path
-
-
 def publish_stock_levels(changelog: DataFrame, publish_root: str) -> str:
     """Write every stock update as a keyed JSON record (never a tombstone)."""
     published = encode_stock_records(changelog, keep=("version",)).where(F.col("value").isNotNull())
@@ -74,35 +65,6 @@ def publish_stock_levels(changelog: DataFrame, publish_root: str) -> str:
     return sinks.write_parquet(published, path)
 
 
-def upsert_snapshot(
-    spark: SparkSession, snapshot_path: str, event_log_path: str, output_root: str, plan: DataFrame | None = None
-) -> str:
-    """Advance a saved snapshot by the log records it has not seen and write the merged table.
-
-    Keys without new events keep their rows; keys with new events continue from
-    the snapshot's counters and version; new keys start empty.
-    """
-    snapshot = tables.read_stock_snapshot(spark, snapshot_path)
-    records = tables.spread_input(tables.read_log_records(spark, event_log_path).where(F.col("record_key").isNotNull()))
-    valid = D.valid_events(D.validated_log(records, distinct=False))
-    if plan is None:
-        plan = fold.plan_segments(tables.read_log_records(spark, event_log_path))
-    events = fold.drop_seen_events(fold.fold_input(distinct_records(valid), plan), snapshot, plan)
-    merged = fold.stock_levels(events, initial=snapshot)
-    return sinks.write_parquet(merged, sinks.run_dir(output_root, sinks.new_run_id()))
-
-
-def retain_event_log(spark: SparkSession, event_log_path: str, output_root: str, as_of) -> str:
-    """Write the records received within 30 days of ``as_of`` as the new version of the log.
-
-    Rows pass unchanged, copies included. The previous version is left for its
-    owner to drop; readers take the newest run.
-    """
-    log = tables.read_log_records(spark, event_log_path)
-    retained = apply_retention(log, as_of, EVENT_LOG_RETENTION_MS)
-    return sinks.write_parquet(retained, sinks.run_dir(output_root, sinks.new_run_id()))
-
-
 def merge_channels_to_log(spark: SparkSession, base_dir: str, output_root: str) -> str:
     """Write the merged canonical log, keyed by ``record_key``, in arrival order within files.
 

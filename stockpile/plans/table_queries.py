@@ -28,11 +28,15 @@ from stockpile.plans import jobs
 from stockpile.plans import monitoring as M
 from stockpile.plans import planning as P
 from stockpile.plans import reports as R
+from stockpile.plans import table_jobs
 from stockpile.plans.inventory import Inventory
+from stockpile.published import PublishedTables
 from stockpile.session import new_work_dir
 from stockpile.sources import tables
+from stockpile.sources.event_log import log_records
 
 RETENTION_AS_OF = "2026-03-04T00:00:00Z"
+HOUSEKEEPING_AS_OF = "2026-03-06T00:00:00Z"
 AS_OF_TIME = "2026-02-17T00:00:00Z"
 PLANNING_AS_OF = "2026-03-04T00:00:00Z"
 FORECAST_AS_OF = "2026-02-25T00:00:00Z"
@@ -46,6 +50,13 @@ def _inv(spark: SparkSession, base_dir: str) -> Inventory:
     return Inventory(spark, base_dir)
 
 
+def _published(spark: SparkSession, base_dir: str, *names: str) -> PublishedTables:
+    """Landed tables, as they lie, under a new root where jobs can replace them for readers."""
+    published = PublishedTables(spark, new_work_dir(spark, "tables"))
+    published.publish(published.current(), {name: [tables.table_path(base_dir, name)] for name in names})
+    return published
+
+
 # Reading, decoding, validating ------------------------------------------------
 def read_event_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The event log, one row per record (landed copies removed), envelope columns unchanged."""
@@ -113,16 +124,16 @@ def encode_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dead_letter_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected records appended to a dead-letter folder with raw payload and reason, read back."""
-    inv = _inv(spark, base_dir)
-    path = jobs.route_dead_letters(spark, inv.path("event_log"), new_work_dir(spark, "dead-letters"))
-    return spark.read.parquet(path).select(*D.DEAD_LETTER_COLUMNS)
+    published = _published(spark, base_dir, "event_log")
+    table_jobs.route_dead_letters(published, published.read("event_log", schemas.ENVELOPE))
+    return table_jobs.dead_letters(published)
 
 
 def retention_event_log(spark: SparkSession, base_dir: str, as_of: str = RETENTION_AS_OF) -> DataFrame:
-    """The log's records within 30 days of ``as_of``, written as the log's new version and read back."""
-    inv = _inv(spark, base_dir)
-    path = jobs.retain_event_log(spark, inv.path("event_log"), new_work_dir(spark, "event-log"), as_of)
-    return spark.read.schema(schemas.ENVELOPE).parquet(path).select(*schemas.ENVELOPE_COLUMNS)
+    """The event log as its readers find it once only the records within 30 days of ``as_of`` are left."""
+    published = _published(spark, base_dir, "event_log")
+    table_jobs.retain_event_log(published, as_of)
+    return published.read("event_log", schemas.ENVELOPE).select(*schemas.ENVELOPE_COLUMNS)
 
 
 def retention_dead_letters(spark: SparkSession, base_dir: str, as_of: str = RETENTION_AS_OF) -> DataFrame:
@@ -161,12 +172,35 @@ def stock_as_of_time(spark: SparkSession, base_dir: str, t: str = AS_OF_TIME) ->
 
 
 def snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The saved snapshot advanced by the log records it has not seen, written as a new table and read back."""
-    inv = _inv(spark, base_dir)
-    path = jobs.upsert_snapshot(
-        spark, inv.path("stock_snapshot"), inv.path("event_log"), new_work_dir(spark, "snapshot"), plan=inv.segment_plan
-    )
-    return spark.read.schema(schemas.STOCK).parquet(path)
+    """The snapshot table as its readers find it after the log records that it had not seen."""
+    published = _published(spark, base_dir, "stock_snapshot")
+    table_jobs.upsert_snapshot(published, _inv(spark, base_dir).raw_records())
+    return published.read("stock_snapshot", schemas.STOCK)
+
+
+def incremental_stock_sync(spark: SparkSession, base_dir: str, runs: int = 3) -> DataFrame:
+    """The stock table after several runs, each of which reads only the log records since the one before."""
+    published = PublishedTables(spark, new_work_dir(spark, "stock-table"))
+    log = log_records(spark, tables.table_path(base_dir, "event_log"))
+    end = log.agg(F.max("log_offset")).first()[0] or 0
+    for run in range(1, runs + 1):
+        table_jobs.advance_stock(published, log, through=end * run // runs)
+    return published.read("stock_levels", schemas.STOCK)
+
+
+def topic_housekeeping(spark: SparkSession, base_dir: str, as_of: str = HOUSEKEEPING_AS_OF) -> DataFrame:
+    """What stays of every topic after expired and superseded records are gone for all readers."""
+    landed = ("wms_movements", "pos_tickets", "ecom_messages", "event_log", "stock_topic")
+    return table_jobs.keep_house(_published(spark, base_dir, *landed), as_of)
+
+
+def erase_user_ids(spark: SparkSession, base_dir: str, user_ids: DataFrame | None = None) -> DataFrame:
+    """The event log without the given people's user ids; by default those who fulfilled orders."""
+    published = _published(spark, base_dir, "event_log")
+    if user_ids is None:
+        user_ids = _inv(spark, base_dir).valid().where("event_type = 'FULFILLMENT'").select("user_id")
+    table_jobs.erase_people(published, user_ids)
+    return tables.distinct_records(published.read("event_log", schemas.ENVELOPE)).select(*schemas.ENVELOPE_COLUMNS)
 
 
 def stock_levels_publish(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -184,4 +184,26 @@ REORDER_POINTS = T.StructType(
     ]
 )
 
+# Rejected log records: the decoded fields, the raw payload and the reason.
+DEAD_LETTERS = T.StructType(
+    [
+        T.StructField("log_partition", T.IntegerType()),
+        T.StructField("log_offset", T.LongType()),
+        T.StructField("record_key", T.StringType()),
+        T.StructField("record_ts", T.TimestampType()),
+        T.StructField("event_id", T.StringType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("sku", T.StringType()),
+        T.StructField("location_id", T.StringType()),
+        T.StructField("quantity_delta", T.LongType()),
+        T.StructField("source_system", T.StringType()),
+        T.StructField("event_ts", T.TimestampType()),
+        T.StructField("correlation_id", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("reject_reason", T.StringType()),
+    ]
+)
+
 STOCK_SNAPSHOT = T.StructType([f for f in STOCK.fields])

@@ -4,7 +4,8 @@ Batch jobs write each run into a new folder ``<root>/run=<id>`` (ids increase
 with time) and readers take the newest complete run, the one with the highest
 id that holds a ``_SUCCESS`` marker. A rerun therefore replaces a job's output
 as readers see it, while nothing that the job did not create in the same run
-is ever removed. Paths may be on any Hadoop file system.
+is ever removed. Tables that several jobs and readers share are kept by
+``stockpile.published`` instead. Paths may be on any Hadoop file system.
 """
 
 from __future__ import annotations
@@ -17,14 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 RUN_PREFIX = "run="
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its form."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -39,7 +41,7 @@ def run_dir(root: str, run_id: str) -> str:
 
 def latest_run_dir(spark: SparkSession, root: str, table: str | None = None) -> str | None:
     """Newest complete run folder below ``root`` (optionally of one table inside it)."""
-    fs, hpath = _fs(spark, root)
+    fs, hpath = file_system(spark, root)
     if not fs.exists(hpath):
         return None
     runs = sorted(
@@ -60,13 +62,3 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
-
-
-def read_latest(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame:
-    path = latest_run_dir(spark, root, table)
-    if path is None:
-        raise FileNotFoundError(f"no complete run of {table} below {root}")
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)

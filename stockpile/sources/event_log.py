@@ -44,6 +44,26 @@ def from_topic_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def read_topic(spark: SparkSession, options: dict[str, str], streaming: bool = False, source: str = "kafka") -> DataFrame:
+    """The log straight from a topic, given a Kafka source's connection options.
+
+    ``source`` may name any other Spark source that yields the same columns.
+    """
+    reader = spark.readStream if streaming else spark.read
+    return from_topic_columns(reader.format(source).options(**options).load())
+
+
+def log_records(spark: SparkSession, log: str | dict[str, str], streaming: bool = False) -> DataFrame:
+    """Log records, copies included, from a table's path or a topic's connection options.
+
+    The option ``source`` chooses another source than Kafka.
+    """
+    if isinstance(log, str):
+        return read_log_records(spark, log, streaming=streaming)
+    options = dict(log)
+    return read_topic(spark, options, streaming, options.pop("source", "kafka"))
+
+
 def to_topic_columns(records: DataFrame) -> DataFrame:
     """Binary ``key`` and ``value``, as a Kafka sink takes them, from ``record_key`` and ``value``."""
     return records.select(F.col("record_key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
