@@ -34,6 +34,13 @@ DECODED_STOCK_COLUMNS = [
 ]
 
 
+# The newest state of a key: a decoded stock record or a tombstone, and its position in the topic.
+KEY_STATES = (
+    "record_key string, log_partition int, log_offset long, sku string, location_id string, on_hand long, reserved long, in_transit long, "
+    "last_updated timestamp, version long, available_to_sell long, total_quantity long, tombstone boolean"
+)
+
+
 def _newest(order_cols=("log_offset", "log_partition")) -> F.Column:
     return F.struct(*[F.col(c) for c in order_cols])
 
@@ -104,8 +111,8 @@ def key_states(topic: DataFrame) -> DataFrame:
 
 
 def newest_states(states: DataFrame) -> DataFrame:
-    """The newest of each key's states, tombstones included; columns as in ``key_states``."""
-    others = [c for c in states.columns if c != "record_key"]
+    """The newest of each key's states, tombstones included; columns as in ``KEY_STATES``."""
+    others = [column.split()[0] for column in KEY_STATES.split(", ")[1:]]
     latest = states.groupBy("record_key").agg(F.max_by(F.struct(*others), _newest()).alias("r"))
     return latest.select("record_key", "r.*")
 

@@ -34,7 +34,7 @@ def advance_stock(tables: PublishedTables, log: DataFrame, through: int | None =
     """Apply the log records that earlier runs have not covered to the published stock table.
 
     ``log`` holds envelope columns and may have lost the records of earlier runs. A run covers every offset up to
-    ``through``, or up to the log's end. New dead letters are added to theirs. The records are decoded once.
+    ``through``, or up to the log's end. New dead letters are added to theirs.
     """
     base = tables.current()
     covered = base.facts.get(COVERED)
@@ -43,18 +43,42 @@ def advance_stock(tables: PublishedTables, log: DataFrame, through: int | None =
         through = new.agg(F.max("log_offset")).first()[0]
     if through is None or (covered is not None and through <= covered):
         return base
-    new = new.where(F.col("log_offset") <= through)
+    folders = _apply(tables, base, new.where(F.col("log_offset") <= through))
+    return tables.publish(base, folders, **{COVERED: through, ROUTED: max(through, base.facts.get(ROUTED, through))})
+
+
+def apply_micro_batch(tables: PublishedTables, records: DataFrame, batch_id: int, stream: str) -> Version:
+    """Apply a micro-batch of log records to the published stock table and dead letters, once however often it is run.
+
+    The batch is folded like a batch job, from the published stock on, so a hot key is spread over several tasks.
+    Records at or below a key's ``last_offset`` are copies or replays and are skipped. ``stream`` names the stream,
+    whose batches are counted.
+    """
+    base = tables.current()
+    last = f"last_batch_of_{stream}"
+    if base.facts.get(last, -1) >= batch_id:
+        return base
+    return tables.publish(base, _apply(tables, base, records), **{last: batch_id})
+
+
+def _apply(tables: PublishedTables, base: Version, new: DataFrame) -> dict[str, list[str]]:
+    """Folders of stock and dead letters after ``new`` log records, which are decoded once."""
     checked = D.validate_events(D.decode_events(spread_input(new), keep_value=True), keep_value=True)
     slim = checked.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
     validated = tables.spark.read.schema(slim.schema).parquet(tables.write("validated", slim))
-    routed = base.facts.get(ROUTED)
-    unrouted = validated if routed is None else validated.where(F.col("log_offset") > routed)
-    rejected = tables.write("dead_letters", distinct_records(D.dead_letters(unrouted)))
-    events = fold.fold_input(distinct_records(D.valid_events(validated)), fold.plan_segments(new))
-    before = tables.read("stock_levels", schemas.STOCK, base)
-    stock = tables.write("stock_levels", fold.stock_levels(events, initial=before))
-    folders = {"stock_levels": [stock], "dead_letters": [*base.folders.get("dead_letters", []), rejected]}
-    return tables.publish(base, folders, **{COVERED: through, ROUTED: max(through, routed or through)})
+    known = tables.read("dead_letters", schemas.DEAD_LETTERS, base).select("log_partition", "log_offset")
+    rejected = distinct_records(D.dead_letters(validated)).join(known, ["log_partition", "log_offset"], "left_anti")
+    letters = tables.write("dead_letters", rejected.select(*schemas.DEAD_LETTERS.names))
+    plan = fold.plan_segments(validated)
+    events = fold.fold_input(distinct_records(D.valid_events(validated)), plan)
+
+    def advance(stock: DataFrame) -> DataFrame:
+        return fold.stock_levels(fold.drop_seen_events(events, stock, plan), initial=stock)
+
+    return {
+        "stock_levels": tables.merge(base, "stock_levels", schemas.STOCK, D.applicable_events(D.valid_events(validated)), advance),
+        "dead_letters": [*base.folders.get("dead_letters", []), letters],
+    }
 
 
 def route_dead_letters(tables: PublishedTables, log: DataFrame) -> Version:

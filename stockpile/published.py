@@ -15,14 +15,19 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockpile.sinks import file_system
 
+# Folders of a table that is changed key by key. Tables written with another number cannot be continued.
+BUCKETS = 32
+
 
 class PublishedMeanwhile(RuntimeError):
     """Another job has published a version since this one read the tables."""
@@ -96,6 +101,24 @@ class PublishedTables:
             raise
         return version
 
+    def merge(self, base: Version, table: str, schema: StructType, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The folders of a table with one row per ``record_key`` after ``changes`` to some keys, for ``publish`` to name.
+
+        Such a table lies in ``BUCKETS`` folders by the hash of the key. ``combine`` turns the rows of the folders that
+        hold changed keys into their new rows; the other folders stay as they are. ``changes`` is read twice.
+        """
+        bucket = F.pmod(F.xxhash64("record_key"), F.lit(BUCKETS)).alias("bucket")
+        touched = {row.bucket for row in changes.select(bucket).distinct().collect()}
+        known = {int(folder.rpartition("=")[2]): folder for folder in base.folders.get(table, [])}
+        old = [folder for number, folder in known.items() if number in touched]
+        rows = self.spark.read.schema(schema).parquet(*old) if old else self.spark.createDataFrame([], schema)
+        folder = self.new_folder(table)
+        combine(rows).withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(folder)
+        fs, path = file_system(self.spark, folder)
+        written = [status.getPath().getName() for status in fs.listStatus(path)]
+        known |= {int(name.rpartition("=")[2]): f"{folder}/{name}" for name in written if name.startswith("bucket=")}
+        return [known[number] for number in sorted(known)]
+
     def read(self, table: str, schema: StructType, version: Version | None = None) -> DataFrame:
         """A table as the given version, or the newest one, names it; empty if it has never been published."""
         folders = (version or self.current()).folders.get(table)

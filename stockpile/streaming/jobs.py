@@ -26,12 +26,16 @@ from stockpile.operators import topic as TP
 from stockpile.operators.encode import encode_stock_records
 from stockpile.operators.fold import with_derived
 from stockpile.plans import monitoring as M
+from stockpile.plans.table_jobs import apply_micro_batch
+from stockpile.published import PublishedTables
+from stockpile.session import checkpointed
 from stockpile.sources import tables
 from stockpile.sources.event_log import to_topic_columns
 from stockpile.streaming import fold_state
 
 cloudpickle.register_pickle_by_value(fold_state)
 
+TOPIC_STOCK = "topic_stock"
 STATE_STORE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -164,7 +168,12 @@ def start_table_versions(records: DataFrame, advance, root: str, checkpoint: str
         previous = None if newest is None else spark.read.parquet(newest)
         advance(batch, previous).write.parquet(f"{root.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
-    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return _start_batches(records, merge, checkpoint, available_now)
+
+
+def _start_batches(records: DataFrame, apply, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Hand every micro-batch and its number to ``apply``."""
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -189,23 +198,37 @@ def start_running_totals(
     return start_table_versions(drop_landed_copies(records), add, root, checkpoint, available_now)
 
 
-def start_current_stock(topic: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_stock_table(records: DataFrame, tables: PublishedTables, stream: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the published stock table and dead letters current as log records arrive.
+
+    Each micro-batch is folded by the batch plan, so a key may hold any share of it.
+    Rows are applied once even if a micro-batch is repeated.
+    """
+    return _start_batches(records, lambda batch, number: apply_micro_batch(tables, batch, number, stream), checkpoint, available_now)
+
+
+def start_current_stock(topic: DataFrame, tables: PublishedTables, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep current stock per key from the stock-level topic, whatever order its records arrive in.
 
-    Read it with ``topic_stock``. A deleted key leaves a marker with its
+    Read it with ``topic_stock``. A micro-batch rewrites only the buckets of its keys; a repeated one changes
+    nothing, since the newest record of a key stays the newest. A deleted key leaves a marker with its
     position, so an older record that arrives afterwards does not bring it back.
     """
 
-    def newest(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
-        states = TP.key_states(batch)
-        return TP.newest_states(states if previous is None else states.unionByName(previous))
+    def newest(batch: DataFrame, number: int) -> None:
+        states = checkpointed(TP.newest_states(TP.key_states(batch)))
+        if states.isEmpty():
+            return
+        base = tables.current()
+        merged = tables.merge(base, TOPIC_STOCK, TP.KEY_STATES, states, lambda known: TP.newest_states(known.unionByName(states)))
+        tables.publish(base, {TOPIC_STOCK: merged})
 
-    return start_table_versions(topic, newest, root, checkpoint, available_now)
+    return _start_batches(topic, newest, checkpoint, available_now)
 
 
-def topic_stock(spark: SparkSession, root: str) -> DataFrame:
+def topic_stock(tables: PublishedTables) -> DataFrame:
     """One row per key that the table kept by ``start_current_stock`` holds now."""
-    return TP.stock_of_states(latest_totals(spark, root))
+    return TP.stock_of_states(tables.read(TOPIC_STOCK, TP.KEY_STATES))
 
 
 def stock_topic_records(updates: DataFrame, topic: str) -> DataFrame:

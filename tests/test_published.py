@@ -149,3 +149,21 @@ def test_a_topic_is_read_by_its_options(spark, tmp_path, log):
     read = log_records(spark, {"source": "parquet", "path": path})
     assert rows_of(read.select(*schemas.ENVELOPE_COLUMNS)) == rows_of(log.select(*schemas.ENVELOPE_COLUMNS))
     assert to_topic_columns(read).columns == ["key", "value"]
+
+
+def test_small_changes_rewrite_few_buckets(spark, tables, log):
+    J.apply_micro_batch(tables, log, 0, "log")
+    first = tables.current()
+    assert J.apply_micro_batch(tables, log, 0, "log") == first  # the same micro-batch again
+    end = log.agg(F.max("log_offset")).first()[0]
+    # Made-up events: one for a new key, and a copy of everything that has been applied.
+    value = '{"eventId":"x","eventType":"RECEIPT","sku":"new","locationId":"A","quantityDelta":7}'
+    J.apply_micro_batch(tables, spark.createDataFrame([(0, end + 1, "new:A", value, DAY)], schemas.ENVELOPE), 1, "log")
+    second = tables.current()
+    assert len(set(second.folders["stock_levels"]) - set(first.folders["stock_levels"])) == 1
+    J.apply_micro_batch(tables, log, 2, "log")
+    stock = tables.read("stock_levels", schemas.STOCK)
+    assert stock.where("record_key = 'new:A'").first().on_hand == 7
+    expected = Q.stock_levels(spark, data_dir("odd")).select(*schemas.STOCK_COLUMNS)
+    assert rows_of(stock.where("record_key <> 'new:A'").select(*schemas.STOCK_COLUMNS)) == rows_of(expected)
+    assert J.dead_letters(tables).count() == Q.dead_letter_routing(spark, data_dir("odd")).count()

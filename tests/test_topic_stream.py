@@ -3,6 +3,7 @@
 import datetime as dt
 
 from stockpile import schemas
+from stockpile.published import PublishedTables
 from stockpile.streaming import jobs
 
 NOW = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
@@ -14,7 +15,7 @@ def record(offset, key, on_hand):
 
 
 def test_deleted_keys_return_only_with_newer_records(spark, tmp_path):
-    topic, table = str(tmp_path / "topic"), str(tmp_path / "table")
+    topic, tables = str(tmp_path / "topic"), PublishedTables(spark, str(tmp_path / "tables"))
     schema = "log_partition int, log_offset bigint, record_key string, value string, record_ts timestamp"
     batches = [
         ([record(5, "a", 50), record(6, "b", None), record(4, "c", 4)], {"a": 50, "c": 4}),
@@ -23,7 +24,7 @@ def test_deleted_keys_return_only_with_newer_records(spark, tmp_path):
     ]
     for records, expected in batches:
         spark.createDataFrame(records, schema).coalesce(1).write.mode("append").parquet(topic)
-        jobs.start_current_stock(jobs.read_log_stream(spark, topic), table, str(tmp_path / "checkpoint")).awaitTermination()
-        stock = jobs.topic_stock(spark, table)
+        jobs.start_current_stock(jobs.read_log_stream(spark, topic), tables, str(tmp_path / "checkpoint")).awaitTermination()
+        stock = jobs.topic_stock(tables)
         assert stock.columns == schemas.STOCK_COLUMNS
         assert sorted((r.record_key, r.on_hand) for r in stock.collect()) == sorted(expected.items())
