@@ -33,11 +33,12 @@ STATE_STRUCT = T.StructType(
         T.StructField("sku", T.StringType()),
         T.StructField("location_id", T.StringType()),
         T.StructField("last_updated_micros", T.LongType()),
-        T.StructField("seen_ids", T.ArrayType(T.StringType())),
-        T.StructField("seen_at", T.ArrayType(T.LongType())),
     ]
 )
 
+# Event ids that a key has seen, one entry each, and the log offset of the first event with that id.
+SEEN_KEY, SEEN_VALUE = "event_id string", "log_offset long"
+
 OUTPUT_SCHEMA = (
     "record_key string, kind string, sku string, location_id string, on_hand long, reserved long, "
     "in_transit long, last_updated_micros long, version long, last_offset long, log_partition int, batch_max_record_micros long"
@@ -75,33 +76,28 @@ def seed_state(row) -> tuple:
         row["sku"],
         row["location_id"],
         int(row["last_updated_micros"]),
-        [],
-        [],
     )
 
 
-def fold_step(record_key, pdf: pd.DataFrame, st, emit: str = "all", dedup: bool = False, seen_horizon_micros: int | None = None):
+def fold_step(record_key, pdf: pd.DataFrame, st, emit: str = "all", seen=None):
     """Apply one micro-batch of a key's rows to its state.
 
     Returns ``(output frame or None, new state or None)``; ``st`` is the
     state tuple or None for a new key. ``emit`` is ``all`` (one update per
     applied event) or ``last`` (only the batch's last update, so versions may
-    skip). With ``dedup`` an event id already applied under the key is
-    reported as ``duplicate``; seen ids older than ``seen_horizon_micros`` of
-    arrival time are forgotten (None keeps them).
+    skip). ``seen`` is the map state of event ids for a stock that counts each id
+    once: an event whose id is in it is reported as ``duplicate``, every other
+    one enters it, also if it is not applied (``applies`` is false).
     """
     if st is None:
         x0 = [0, 0, 0]
         version, last_off, last_part = 0, None, None
         sku = location = None
         last_updated = None
-        seen_ids, seen_at = [], []
     else:
         x0 = [int(st[0]), int(st[1]), int(st[2])]
         version, last_off, last_part = int(st[3]), st[4], st[5]
         sku, location, last_updated = st[6], st[7], st[8]
-        seen_ids = list(st[9] if st[9] is not None else [])
-        seen_at = list(st[10] if st[10] is not None else [])
 
     offsets = pdf["log_offset"].to_numpy(dtype=np.int64)
     parts = pdf["log_partition"].to_numpy(dtype=np.int64)
@@ -123,24 +119,17 @@ def fold_step(record_key, pdf: pd.DataFrame, st, emit: str = "all", dedup: bool
     fresh = ~stale
     rows = order[fresh]
     f_offsets, f_parts = offsets[fresh], parts[fresh]
-    if dedup and len(rows):
-        ids = pdf["event_id"].to_numpy()[rows]
-        seen = set(seen_ids)
-        keep = np.empty(len(ids), dtype=bool)
-        for i, event_id in enumerate(ids):
-            keep[i] = event_id not in seen
-            seen.add(event_id)
+    if seen is not None and len(rows):
+        keep = np.empty(len(rows), dtype=bool)
+        for i, (event_id, offset) in enumerate(zip(pdf["event_id"].to_numpy()[rows], f_offsets.tolist())):
+            keep[i] = not seen.containsKey((event_id,))
+            if keep[i]:
+                seen.updateValue((event_id,), (offset,))
         kinds += ["duplicate"] * int((~keep).sum())
         out_offsets.append(f_offsets[~keep])
         out_parts.append(f_parts[~keep])
+        keep &= pdf["applies"].to_numpy(dtype=bool)[rows]
         rows, f_offsets, f_parts = rows[keep], f_offsets[keep], f_parts[keep]
-        seen_ids = seen_ids + list(ids[keep])
-        seen_at = seen_at + pdf["record_micros"].to_numpy(dtype=np.int64)[rows].tolist()
-        if seen_horizon_micros is not None and seen_ids:
-            cutoff = batch_max - seen_horizon_micros
-            kept = [(i, t) for i, t in zip(seen_ids, seen_at) if t >= cutoff]
-            seen_ids = [i for i, _ in kept]
-            seen_at = [t for _, t in kept]
 
     n = len(rows)
     columns = {c: [] for c in COUNTERS}
@@ -167,8 +156,8 @@ def fold_step(record_key, pdf: pd.DataFrame, st, emit: str = "all", dedup: bool
             columns[c] = columns[c][take]
         versions, updated = versions[take], updated[take]
     new_state = None
-    if n or dedup or st is None:
-        new_state = (x0[0], x0[1], x0[2], version, last_off, last_part, sku, location, last_updated, seen_ids, seen_at)
+    if n or st is None:
+        new_state = (x0[0], x0[1], x0[2], version, last_off, last_part, sku, location, last_updated)
     if not kinds:
         return None, new_state
     reported = len(kinds) - len(versions)
@@ -223,12 +212,12 @@ def _concat(batches) -> pd.DataFrame:
     return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
 
 
-def make_fold(emit: str = "all", dedup: bool = False, seen_horizon_micros: int | None = None):
+def make_fold(emit: str = "all"):
     """Group function for ``applyInPandasWithState`` (see ``fold_step``)."""
 
     def fold_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         st = state.get if state.exists else None
-        frame, new_state = fold_step(key[0], _concat(batches), st, emit, dedup, seen_horizon_micros)
+        frame, new_state = fold_step(key[0], _concat(batches), st, emit)
         if new_state is not None:
             state.update(new_state)
         if frame is not None:
@@ -237,22 +226,24 @@ def make_fold(emit: str = "all", dedup: bool = False, seen_horizon_micros: int |
     return fold_group
 
 
-class SeededStockProcessor(StatefulProcessor):
-    """The same fold for ``transformWithStateInPandas``, with keys seeded from a snapshot.
+class StockProcessor(StatefulProcessor):
+    """The same fold for ``transformWithStateInPandas``, with more state than one row per key.
 
-    The snapshot is the operator's initial state: it is read once, when the
-    query starts, rather than joined to every micro-batch.
+    Keys may start from a snapshot, the operator's initial state: it is read once, when the
+    query starts, rather than joined to every micro-batch. With ``dedup`` the event ids of a key are a map, of
+    which a micro-batch touches only the entries of its own events.
     """
 
-    def __init__(self, emit: str = "all", dedup: bool = False, seen_horizon_micros: int | None = None):
-        self.emit, self.dedup, self.horizon = emit, dedup, seen_horizon_micros
+    def __init__(self, emit: str = "all", dedup: bool = False):
+        self.emit, self.dedup = emit, dedup
 
     def init(self, handle) -> None:
         self.state = handle.getValueState("stock", STATE_STRUCT)
+        self.seen = handle.getMapState("seen", SEEN_KEY, SEEN_VALUE) if self.dedup else None
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         st = tuple(self.state.get()) if self.state.exists() else None
-        frame, new_state = fold_step(key[0], _concat(rows), st, self.emit, self.dedup, self.horizon)
+        frame, new_state = fold_step(key[0], _concat(rows), st, self.emit, self.seen)
         if new_state is not None:
             self.state.update(new_state)
         if frame is not None:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockpile import schemas, sinks
+from stockpile.functions import expressions as X
 from stockpile.operators import channels as C
 from stockpile.operators import decode as D
 from stockpile.operators import topic as TP
@@ -64,11 +65,17 @@ def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, se
     event, or after the last applied event of the micro-batch when ``emit`` is
     ``last``), ``stale`` (a record at or below the key's last applied
     position, reported and not applied) or ``duplicate`` (with ``dedup``, an
-    event id already applied under the key, however long ago). ``seed`` is a stock snapshot to
+    event id that the key has had before, however long ago, even if that event was
+    skipped for its quantity). ``seed`` is a stock snapshot to
     start keys from, given to the stateful operator as its initial state.
     """
-    valid = D.valid_events(D.validate_events(D.decode_events(records)))
-    events = D.event_deltas(D.applicable_events(valid)).select(
+    valid = D.valid_events(D.validate_events(D.decode_events(records))).where(F.col("record_key").isNotNull())
+    applies = X.abs_quantity_in_range(F.col("quantity_delta"))
+    if dedup:  # events that are skipped still use up their ids
+        valid = valid.withColumn("applies", applies).withColumn("quantity_delta", F.when(applies, F.col("quantity_delta")).otherwise(0))
+    else:
+        valid = valid.where(applies).withColumn("applies", F.lit(True))
+    events = D.event_deltas(valid).select(
         "record_key",
         "log_partition",
         "log_offset",
@@ -78,22 +85,22 @@ def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, se
         "d_on_hand",
         "d_reserved",
         "d_in_transit",
+        "applies",
         F.unix_micros("event_ts").alias("event_micros"),
         F.unix_micros("record_ts").alias("record_micros"),
     )
-    if seed is None:
+    if seed is None and not dedup:
         out = events.groupBy("record_key").applyInPandasWithState(
-            fold_state.make_fold(emit=emit, dedup=dedup),
+            fold_state.make_fold(emit=emit),
             fold_state.OUTPUT_SCHEMA,
             fold_state.STATE_STRUCT,
             "append",
             "NoTimeout",
         )
     else:
-        # The snapshot becomes the operator's initial state, read once when the
-        # query starts; this operator keeps its state in RocksDB.
+        # This operator keeps its state in RocksDB. A snapshot becomes its initial state, read once when the query starts.
         records.sparkSession.conf.set(STATE_STORE_PROVIDER_CONF, ROCKSDB_PROVIDER)
-        initial = seed.select(
+        initial = seed and seed.select(
             "record_key",
             "on_hand",
             "reserved",
@@ -103,13 +110,13 @@ def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, se
             "sku",
             "location_id",
             F.unix_micros("last_updated").alias("last_updated_micros"),
-        )
+        ).groupBy("record_key")
         out = events.groupBy("record_key").transformWithStateInPandas(
-            statefulProcessor=fold_state.SeededStockProcessor(emit=emit, dedup=dedup),
+            statefulProcessor=fold_state.StockProcessor(emit=emit, dedup=dedup),
             outputStructType=fold_state.OUTPUT_SCHEMA,
             outputMode="Append",
             timeMode="None",
-            initialState=initial.groupBy("record_key"),
+            initialState=initial,
         )
     out = out.withColumn("last_updated", F.timestamp_micros("last_updated_micros")).drop("last_updated_micros")
     return with_derived(out)

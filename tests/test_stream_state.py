@@ -1,8 +1,12 @@
 """The streaming fold's per-key function, driven directly with pandas batches."""
 
+import datetime as dt
+
 import pandas as pd
 
-from stockpile.streaming.fold_state import make_fold
+from stockpile import schemas
+from stockpile.streaming import jobs
+from stockpile.streaming.fold_state import fold_step, make_fold
 
 
 class State:
@@ -46,15 +50,35 @@ def test_fold_across_batches_reports_stale_and_copies():
     assert state.get[:5] == (6, 4, 0, 3, 3)
 
 
-def test_dedup_and_last_only():
-    fold = make_fold(emit="last", dedup=True)
-    state = State()
-    out = run(fold, state, [(1, 0, "a", "S", "L", 3, 0, 0, 1, 1), (2, 0, "a", "S", "L", 3, 0, 0, 2, 2), (3, 0, "b", "S", "L", 1, 0, 0, 3, 3)])
+class Seen(dict):
+    """A stand-in for Spark's map state."""
+
+    containsKey = dict.__contains__
+    updateValue = dict.__setitem__
+
+
+def test_ids_count_once_even_if_their_event_was_skipped():
+    seen, state = Seen(), None
+    rows = batch([(1, 0, "a", "S", "L", 3, 0, 0, 1, 1), (2, 0, "a", "S", "L", 3, 0, 0, 2, 2), (3, 0, "b", "S", "L", 1, 0, 0, 3, 3), (4, 0, "c", "S", "L", 0, 0, 0, 4, 4)])
+    out, state = fold_step("K", rows.assign(applies=[True, True, True, False]), state, "last", seen)
     assert sorted(out.kind) == ["duplicate", "update"]
     update = out[out.kind == "update"].iloc[0]
     assert (update.on_hand, update.version, update.last_offset) == (4, 2, 3)
-    out = run(fold, state, [(4, 0, "a", "S", "L", 3, 0, 0, 4, 4)])
-    assert list(out.kind) == ["duplicate"]
+    rows = batch([(5, 0, "a", "S", "L", 3, 0, 0, 5, 5), (6, 0, "c", "S", "L", 9, 0, 0, 6, 6)])
+    out, state = fold_step("K", rows.assign(applies=True), state, "last", seen)
+    assert list(out.kind) == ["duplicate", "duplicate"] and seen == {("a",): (1,), ("b",): (3,), ("c",): (4,)}
+
+
+def test_redelivery_of_a_skipped_event_is_ignored_in_a_stream(spark, tmp_path):
+    log, out = str(tmp_path / "log"), str(tmp_path / "updates")
+    payload = '{{"eventId":"{}","eventType":"RECEIPT","sku":"s","locationId":"l","quantityDelta":{}}}'
+    for offset, (event_id, units) in enumerate([("a", 9), ("b", -(2**63)), ("b", 5), ("a", 9), ("c", 1)]):
+        row = (0, offset, "s:l", payload.format(event_id, units), dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc))
+        spark.createDataFrame([row], schemas.ENVELOPE).coalesce(1).write.mode("append").parquet(log)
+        if offset in (1, 4):
+            updates = jobs.stock_updates(jobs.read_log_stream(spark, log), dedup=True)
+            jobs.start_file_sink(updates, out, str(tmp_path / "checkpoint")).awaitTermination()
+    assert jobs.current_stock(spark.read.parquet(out)).first().on_hand == 10
 
 
 def test_large_counters_stay_exact_beside_stale_rows():
