@@ -32,9 +32,10 @@ from stockpile.published import PublishedTables
 from stockpile.session import checkpointed
 from stockpile.sources import tables
 from stockpile.sources.event_log import to_topic_columns
-from stockpile.streaming import fold_state
+from stockpile.streaming import fold_state, positions
 
 cloudpickle.register_pickle_by_value(fold_state)
+cloudpickle.register_pickle_by_value(positions)
 
 TOPIC_STOCK = "topic_stock"
 STATE_STORE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -49,13 +50,26 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return tables.read_log_records(spark, path, streaming=True, **options)
 
 
-def drop_landed_copies(records: DataFrame, keys=("log_partition", "log_offset")) -> DataFrame:
-    """Pass each log position on once, whenever it or its copies land.
+def drop_landed_copies(rows: DataFrame, keys=("log_partition", "log_offset")) -> DataFrame:
+    """Pass the first row of each key on, whenever it or its copies land.
 
     There is no watermark: one would drop late records, not only old state. The
-    state is one small entry per position, so keep it in RocksDB on long streams.
+    state is one small entry per key, so filter before; ``first_of_positions`` keeps less.
     """
-    return records.dropDuplicates([*keys])
+    return rows.dropDuplicates([*keys])
+
+
+def first_of_positions(rows: DataFrame) -> DataFrame:
+    """Pass each log position on once, remembering ranges of offsets instead of single ones.
+
+    The state grows with the gaps in the log, not with its length. The rows go through Python, so select the few
+    columns that are needed first; their integers must not be null.
+    """
+    rows.sparkSession.conf.set(STATE_STORE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    blocks = rows.withColumn("block", F.floor(F.col("log_offset") / positions.BLOCK))
+    return blocks.groupBy("log_partition", "block").transformWithStateInPandas(
+        statefulProcessor=positions.FirstOfPosition(), outputStructType=rows.schema, outputMode="Append", timeMode="None"
+    )
 
 
 def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, seed: DataFrame | None = None) -> DataFrame:
@@ -100,7 +114,7 @@ def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, se
     else:
         # This operator keeps its state in RocksDB. A snapshot becomes its initial state, read once when the query starts.
         records.sparkSession.conf.set(STATE_STORE_PROVIDER_CONF, ROCKSDB_PROVIDER)
-        initial = seed and seed.select(
+        initial = None if seed is None else seed.select(
             "record_key",
             "on_hand",
             "reserved",
@@ -123,9 +137,8 @@ def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, se
 
 
 def dead_letter_stream(records: DataFrame) -> DataFrame:
-    """Rejected records, each once, with raw payload and reason."""
-    validated = D.validate_events(D.decode_events(drop_landed_copies(records), keep_value=True), keep_value=True)
-    return D.dead_letters(validated)
+    """Rejected records, each once, with raw payload and reason. Only their positions are remembered."""
+    return drop_landed_copies(D.dead_letters(D.validate_events(D.decode_events(records, keep_value=True), keep_value=True)))
 
 
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
@@ -190,10 +203,13 @@ def start_running_totals(
 ) -> StreamingQuery:
     """Keep additive totals per ``keys`` current as micro-batches arrive.
 
-    Landed copies are removed across the whole stream, then each micro-batch is
+    Log records are validated and landed copies removed across the whole stream, then each micro-batch is
     reduced with ``summarise`` and added to the totals before it; ``finish``
     derives ratios and flags from the sums. No row is dropped for arriving late.
     """
+    outcomes = D.validate_events(D.decode_events(records)).select(
+        "log_partition", "log_offset", "record_ts", "event_type", "source_system", "reject_reason"
+    )
 
     def add(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
         current = summarise(batch)
@@ -202,7 +218,7 @@ def start_running_totals(
             current = current.unionByName(previous.select(*keys, *sums))
         return finish(current.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]))
 
-    return start_table_versions(drop_landed_copies(records), add, root, checkpoint, available_now)
+    return start_table_versions(first_of_positions(outcomes), add, root, checkpoint, available_now)
 
 
 def start_stock_table(records: DataFrame, tables: PublishedTables, stream: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -251,14 +267,12 @@ def dead_letter_topic_records(records: DataFrame, topic: str) -> DataFrame:
 
 def event_count_totals(batch: DataFrame) -> DataFrame:
     """Valid events per type in one micro-batch."""
-    valid = D.valid_events(D.validate_events(D.decode_events(batch)))
-    return M.count_events_by_type(valid)
+    return M.count_events_by_type(batch.where("reject_reason is null"))
 
 
 def error_rate_totals(batch: DataFrame) -> DataFrame:
     """Records and rejects per arrival hour and source system in one micro-batch."""
-    validated = D.validate_events(D.decode_events(batch))
-    return M.error_rates(validated).select("window_start", "source_system", "records", "rejected")
+    return M.error_rates(batch).select("window_start", "source_system", "records", "rejected")
 
 
 def finish_error_rates(totals: DataFrame, threshold: float = M.ERROR_RATE_THRESHOLD) -> DataFrame:
@@ -278,7 +292,7 @@ def latest_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def log_positions(records: DataFrame) -> DataFrame:
     """Positions and arrival times of log records (for lag), copies removed."""
-    return drop_landed_copies(records).select("log_partition", "log_offset", "record_ts")
+    return first_of_positions(records.select("log_partition", "log_offset", "record_ts"))
 
 
 def channel_stream(spark: SparkSession, wms_path: str, pos_path: str, ecom_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
