@@ -298,7 +298,23 @@ def _segment_entries(summary: DataFrame, initial: DataFrame | None) -> DataFrame
     return summary.select(*cols)
 
 
-def stock_changelog(events: DataFrame, initial: DataFrame | None = None, details: bool = False) -> DataFrame:
+def _whole_keys(scanned: DataFrame) -> DataFrame:
+    """``scanned`` with the columns of ``_segment_entries`` for keys that have one segment and start at zero."""
+    whole = Window.partitionBy("record_key", "segment")
+    first = _segment_window().rowsBetween(_UNBOUNDED, Window.currentRow)
+    zero = F.lit(0).cast("bigint")
+    return scanned.select(
+        "*",
+        *[zero.alias(f"x_{c}") for c in COUNTERS],
+        zero.alias("v_before"),
+        F.first("sku").over(first).alias("key_sku"),
+        F.first("location_id").over(first).alias("key_location"),
+        F.lit(None).cast("timestamp").alias("max_ts_before"),
+        F.count("*").over(whole).alias("key_versions"),
+    )
+
+
+def stock_changelog(events: DataFrame, initial: DataFrame | None = None, details: bool = False, segmented: bool = True) -> DataFrame:
     """The stock record after every applied event (versions 1..n per key).
 
     With ``details`` the rows also carry the event's ``log_partition``,
@@ -307,14 +323,20 @@ def stock_changelog(events: DataFrame, initial: DataFrame | None = None, details
     ``is_late``: its event time is before ``latest_before``, the latest event
     time among the key's earlier applied events; ``key_versions`` is the
     key's final version.
+
+    Without ``segmented`` no key may have more than one segment; then one scan does all.
     """
-    # The segment scan is read twice (segment summaries first, then every
-    # event with its entering state). It is written once to the checkpoint
-    # folder, slim columns only and still partitioned by (key, segment), so
-    # the log is decoded once and the join below needs no exchange on this side.
-    scanned = checkpointed(scan_segments(events, per_event=True))
-    entries = _segment_entries(_summarise_segments(scanned), initial)
-    joined = scanned.join(entries, ["record_key", "segment"])
+    scanned = scan_segments(events, per_event=True)
+    if segmented or initial is not None:
+        # The segment scan is read twice (segment summaries first, then every
+        # event with its entering state). It is written once to the checkpoint
+        # folder, slim columns only and still partitioned by (key, segment), so
+        # the log is decoded once and the join below needs no exchange on this side.
+        scanned = checkpointed(scanned)
+        entries = _segment_entries(_summarise_segments(scanned), initial)
+        joined = scanned.join(entries, ["record_key", "segment"])
+    else:
+        joined = _whole_keys(scanned)
     out = joined.select(
         "*",
         *[(F.col(f"s_{c}") + F.greatest(F.col(f"x_{c}"), -F.col(f"m_{c}"))).alias(c) for c in COUNTERS],

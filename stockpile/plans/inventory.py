@@ -107,13 +107,13 @@ class Inventory:
         return not self.segment_plan.isEmpty()
 
     def fold_events(self) -> DataFrame:
-        """Fold input from valid events with copies removed by a map-side-combined aggregate.
+        """Fold input from valid events, shuffled once: the fold removes copies while it scans a key.
 
-        A group of landed copies, however large, is reduced within each input
-        split before any shuffle; only the fold's own columns are carried.
+        Only a key with many records can have a large group of copies. If there is such a key, copies are removed
+        first, by an aggregate that reduces them within each input split.
         """
         keyed = D.valid_events(D.validated_log(self.decodable_records(keyed_only=True), distinct=False))
-        return fold.fold_input(tables.distinct_records(keyed), self.segment_plan)
+        return fold.fold_input(tables.distinct_records(keyed) if self.has_segments else keyed, self.segment_plan)
 
     def deduped(self) -> DataFrame:
         """First arrival of each event id per key."""
@@ -141,4 +141,4 @@ class Inventory:
 
     def changelog(self, details: bool = False) -> DataFrame:
         """The stock record after every applied event; ``details`` adds deltas, clipping and lateness."""
-        return fold.stock_changelog(self.fold_events(), details=details)
+        return fold.stock_changelog(self.fold_events(), details=details, segmented=self.has_segments)

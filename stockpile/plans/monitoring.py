@@ -8,10 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpile.functions import expressions as X
 from stockpile.functions.sizing import broadcast_if_small
+from stockpile.operators.fold import assign_segments
+from stockpile.operators.segments import running_sum_in_key
+from stockpile.session import checkpointed
 
 # Retention periods of the landed topics, in milliseconds.
 EVENT_LOG_RETENTION_MS = 2_592_000_000  # 30 days
@@ -135,30 +139,37 @@ def apply_retention(df: DataFrame, as_of: dt.datetime | str, retention_ms: int,
     return df.where(is_retained(as_of, retention_ms, ts_col))
 
 
-def audit_trail(validated: DataFrame, failed: DataFrame, changelog: DataFrame) -> DataFrame:
+def audit_trail(validated: DataFrame, plan: DataFrame, segmented: bool) -> DataFrame:
     """One row per record and stage: received, rejected, failed, applied, published.
 
-    ``validated`` has one row per log record with its decoded ``event_id`` and
-    ``reject_reason``; ``failed`` holds the events skipped for their quantity;
-    ``changelog`` carries the version each applied event produced.
+    ``validated`` has one row per log record with its decoded ``event_id`` and ``reject_reason``, and is read once.
+    An event's version is the number of events applied to its key so far. ``plan`` splits hot
+    keys into segments if there are any (``segmented``).
     """
-    null_text = F.lit(None).cast("string")
-    null_version = F.lit(None).cast("bigint")
-    received = validated.select(
-        F.lit("received").alias("stage"), "log_partition", "log_offset", "record_key", "event_id",
-        null_text.alias("reject_reason"), null_version.alias("version"),
+    sound = F.col("reject_reason").isNull() & F.col("record_key").isNotNull()
+    in_range = X.abs_quantity_in_range(F.col("quantity_delta"))
+    rows = assign_segments(validated, plan).select(
+        "log_partition", "log_offset", "record_key", "event_id", "reject_reason",
+        (sound & in_range).cast("bigint").alias("applied"), (sound & ~in_range).alias("failed"), "segment",
     )
-    rejected = validated.where(F.col("reject_reason").isNotNull()).select(
-        F.lit("rejected").alias("stage"), "log_partition", "log_offset", "record_key", "event_id", "reject_reason",
-        null_version.alias("version"),
-    )
-    failed_rows = failed.select(
-        F.lit("failed").alias("stage"), "log_partition", "log_offset", "record_key", "event_id",
-        null_text.alias("reject_reason"), null_version.alias("version"),
-    )
-    stages = F.explode(F.array(F.lit("applied"), F.lit("published"))).alias("stage")
-    applied = changelog.select(
-        stages, "log_partition", F.col("last_offset").alias("log_offset"), "record_key", "event_id",
-        null_text.alias("reject_reason"), "version",
-    )
-    return received.unionByName(rejected).unionByName(failed_rows).unionByName(applied)
+    # Records that are not applied do not count towards a version, so they need not lie with their key.
+    aside = -1 - F.pmod(F.xxhash64("log_partition", "log_offset"), F.lit(4096))
+    rows = rows.withColumn("segment", F.when(F.col("applied") == 1, F.col("segment")).otherwise(aside))
+    if segmented:
+        rows = running_sum_in_key(checkpointed(rows), "applied", "version")
+    else:
+        so_far = Window.partitionBy("record_key", "segment").orderBy("log_offset", "log_partition").rowsBetween(Window.unboundedPreceding, 0)
+        rows = rows.withColumn("version", F.sum("applied").over(so_far))
+
+    def stage(name: str, reason: Column | None = None, version: Column | None = None) -> Column:
+        reason, version = (F.lit(None) if value is None else value for value in (reason, version))
+        return F.struct(F.lit(name).alias("stage"), reason.cast("string").alias("reject_reason"), version.cast("bigint").alias("version"))
+
+    stages = F.array_compact(F.array(
+        stage("received"),
+        F.when(F.col("reject_reason").isNotNull(), stage("rejected", F.col("reject_reason"))),
+        F.when(F.col("failed"), stage("failed")),
+        *[F.when(F.col("applied") == 1, stage(name, version=F.col("version"))) for name in ("applied", "published")],
+    ))
+    staged = rows.select("log_partition", "log_offset", "record_key", "event_id", F.explode(stages).alias("s"))
+    return staged.select("s.stage", "log_partition", "log_offset", "record_key", "event_id", "s.reject_reason", "s.version")

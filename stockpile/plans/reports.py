@@ -85,7 +85,8 @@ def stockout_intervals(changelog_details: DataFrame) -> DataFrame:
         "_start",
         "_end",
     )
-    numbered = running_sum_in_key(marked, "_start", "_run")
+    # Few versions start or end a run; they are written once because four branches read them.
+    numbered = running_sum_in_key(checkpointed(marked), "_start", "_run")
     starts = numbered.where(F.col("_start") == 1).select(
         "record_key", "_run", "key_versions", F.col("version").alias("start_version"), F.col("record_ts").alias("start_ts")
     )

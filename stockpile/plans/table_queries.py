@@ -404,8 +404,7 @@ def partition_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per record and stage: received, rejected, failed, applied, published."""
     inv = _inv(spark, base_dir)
-    changelog = inv.changelog(details=True)
-    return M.audit_trail(inv.validated(), D.skip_failed_events(inv.valid()), changelog)
+    return M.audit_trail(inv.validated(), inv.segment_plan, inv.has_segments)
 
 
 # The stock-level topic ------------------------------------------------------------
