@@ -51,9 +51,14 @@ def previous_in_key(df: DataFrame, columns: list[str], key: str = "record_key")
     return joined.drop("_seg_row", "_carry")
 
 
-def running_sum_in_key(df: DataFrame, column: str, name: str, key: str = "record_key") -> DataFrame:
-    """Add ``name``: the running sum of ``column`` over the key's rows so far (inclusive)."""
+def running_sum_in_key(df: DataFrame, column: str, name: str, key: str = "record_key", segmented: bool = True) -> DataFrame:
+    """Add ``name``: the running sum of ``column`` over the key's rows so far (inclusive).
+
+    Without ``segmented`` no key may have more than one segment that counts; then one scan does all.
+    """
     w = _within(key)
+    if not segmented:
+        return df.withColumn(name, F.sum(column).over(w.rowsBetween(_UNBOUNDED, Window.currentRow)))
     df = df.repartition(key, "segment")
     inside = df.withColumn("_inside", F.sum(column).over(w.rowsBetween(_UNBOUNDED, Window.currentRow)))
     totals = df.groupBy(key, "segment").agg(F.sum(column).alias("_total"))

@@ -19,8 +19,10 @@ from stockpile.operators import channels as C
 from stockpile.operators import decode as D
 from stockpile.operators import fold
 from stockpile.operators.encode import encode_stock_records
+from stockpile.operators.segments import running_sum_in_key
 from stockpile.operators.topic import state_recovery
 from stockpile.plans.monitoring import latest_commits
+from stockpile.session import checkpointed
 from stockpile.sources import tables
 from stockpile.sources.tables import distinct_records
 
@@ -112,26 +114,32 @@ def resume_from_topic(
     consumer_group: str = "stock-levels-app",
     plan: DataFrame | None = None,
 ) -> DataFrame:
-    """Rebuild stock from the landed stock-level topic and resume the log after the group's commits.
+    """Rebuild stock from the landed stock-level topic and apply the log's events that it does not hold yet.
 
     The recovered state (newest well-formed record per key, tombstones
-    deleting keys) is the starting point; event log records above the
-    group's latest committed offset of their partition are applied to it in
-    log order (all records of partitions without a commit). Keys first seen
-    in those records start empty. ``last_offset`` is the highest applied
+    deleting keys) is the starting point. Its ``version`` is the number of events that
+    it holds, so exactly the later ones of the key are applied, in log order, whether the group's
+    commits are behind the topic or ahead of it; the log has to reach back to the key's first event. Keys
+    without a recovered state start empty after the group's latest commit of the partition. ``last_offset`` is the highest applied
     event log offset, null for recovered keys that received no event.
     """
-    recovered = state_recovery(tables.read_log_records(spark, topic_path)).withColumn(
+    recovered = checkpointed(state_recovery(tables.read_log_records(spark, topic_path))).withColumn(
         "last_offset", F.lit(None).cast("bigint")
     )
     commits = latest_commits(tables.read_consumer_offsets(spark, offsets_path)).where(
         F.col("consumer_group") == consumer_group
     )
     records = tables.read_log_records(spark, event_log_path)
-    pending = records.join(broadcast_if_small(commits.select("log_partition", "committed_offset")), "log_partition", "left").where(
-        F.col("committed_offset").isNull() | (F.col("log_offset") > F.col("committed_offset"))
-    ).drop("committed_offset")
-    valid = D.valid_events(D.validated_log(pending.where(F.col("record_key").isNotNull()), distinct=False))
+    valid = D.valid_events(D.validated_log(records.where(F.col("record_key").isNotNull()), distinct=False))
     if plan is None:
         plan = fold.plan_segments(records)
-    return fold.stock_levels(fold.fold_input(distinct_records(valid), plan), initial=recovered)
+    segmented = not plan.isEmpty()
+    events = fold.fold_input(distinct_records(valid), plan).withColumn("one", F.lit(1))
+    numbered = running_sum_in_key(checkpointed(events) if segmented else events, "one", "number", segmented=segmented)
+    known = recovered.select("record_key", F.col("version").alias("held"))
+    pending = (
+        numbered.join(known, "record_key", "left")
+        .join(broadcast_if_small(commits.select("log_partition", "committed_offset")), "log_partition", "left")
+        .where(F.coalesce(F.col("number") > F.col("held"), F.col("log_offset") > F.col("committed_offset"), F.lit(True)))
+    )
+    return fold.stock_levels(pending, initial=recovered)

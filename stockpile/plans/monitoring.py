@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpile.functions import expressions as X
@@ -155,11 +155,7 @@ def audit_trail(validated: DataFrame, plan: DataFrame, segmented: bool) -> DataF
     # Records that are not applied do not count towards a version, so they need not lie with their key.
     aside = -1 - F.pmod(F.xxhash64("log_partition", "log_offset"), F.lit(4096))
     rows = rows.withColumn("segment", F.when(F.col("applied") == 1, F.col("segment")).otherwise(aside))
-    if segmented:
-        rows = running_sum_in_key(checkpointed(rows), "applied", "version")
-    else:
-        so_far = Window.partitionBy("record_key", "segment").orderBy("log_offset", "log_partition").rowsBetween(Window.unboundedPreceding, 0)
-        rows = rows.withColumn("version", F.sum("applied").over(so_far))
+    rows = running_sum_in_key(checkpointed(rows) if segmented else rows, "applied", "version", segmented=segmented)
 
     def stage(name: str, reason: Column | None = None, version: Column | None = None) -> Column:
         reason, version = (F.lit(None) if value is None else value for value in (reason, version))

@@ -106,6 +106,11 @@ def retain_event_log(tables: PublishedTables, as_of: dt.datetime | str) -> Versi
     return tables.publish(base, {"event_log": [tables.write("event_log", kept)]})
 
 
+def stock_of_sku(tables: PublishedTables, sku: str) -> DataFrame:
+    """One SKU's rows of the published stock table; files without it are skipped."""
+    return tables.read("stock_levels", schemas.STOCK).where(F.col("sku") == sku)
+
+
 def upsert_snapshot(tables: PublishedTables, log: DataFrame) -> Version:
     """Advance the published ``stock_snapshot`` by the records above each key's ``last_offset``.
 

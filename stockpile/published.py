@@ -106,6 +106,7 @@ class PublishedTables:
 
         Such a table lies in ``BUCKETS`` folders by the hash of the key. ``combine`` turns the rows of the folders that
         hold changed keys into their new rows; the other folders stay as they are. ``changes`` is read twice.
+        Rows are sorted by ``sku`` and have Bloom filters on it, so a lookup by SKU skips most of the files.
         """
         bucket = F.pmod(F.xxhash64("record_key"), F.lit(BUCKETS)).alias("bucket")
         touched = {row.bucket for row in changes.select(bucket).distinct().collect()}
@@ -113,7 +114,8 @@ class PublishedTables:
         old = [folder for number, folder in known.items() if number in touched]
         rows = self.spark.read.schema(schema).parquet(*old) if old else self.spark.createDataFrame([], schema)
         folder = self.new_folder(table)
-        combine(rows).withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(folder)
+        placed = combine(rows).withColumn("bucket", bucket).repartition("bucket").sortWithinPartitions("bucket", "sku")
+        placed.write.option("parquet.bloom.filter.enabled#sku", "true").partitionBy("bucket").parquet(folder)
         fs, path = file_system(self.spark, folder)
         written = [status.getPath().getName() for status in fs.listStatus(path)]
         known |= {int(name.rpartition("=")[2]): f"{folder}/{name}" for name in written if name.startswith("bucket=")}

@@ -1,5 +1,6 @@
 """The stock fold and its variants against the plain-Python model."""
 
+import collections
 import datetime as dt
 import json
 
@@ -10,6 +11,8 @@ import brute_force as B
 from conftest import data_dir
 from stockpile import schemas
 from stockpile.operators import fold
+from stockpile.operators.encode import encode_stock_records
+from stockpile.plans import jobs
 from stockpile.plans import table_queries as Q
 from stockpile.plans.inventory import Inventory
 
@@ -198,10 +201,33 @@ def test_resume_from_topic_matches_model(spark):
         if p not in commits or (c["committed_at"], c["committed_offset"]) > commits[p][0]:
             commits[p] = ((c["committed_at"], c["committed_offset"]), c["committed_offset"])
     valid = B.valid_events(B.read_rows(f"{d}/event_log.parquet"))
-    pending = [e for e in valid if e["log_partition"] not in commits or e["log_offset"] > commits[e["log_partition"]][1]]
+    pending, number = [], collections.Counter()
+    for e in sorted(B.applicable(valid), key=lambda e: (e["log_offset"], e["log_partition"])):
+        key = e["record_key"]
+        number[key] += 1  # a recovered record holds as many events as its version says
+        after_commit = e["log_partition"] not in commits or e["log_offset"] > commits[e["log_partition"]][1]
+        if number[key] > initial[key]["version"] if key in initial else after_commit:
+            pending.append(e)
     expected = B.stock_levels(pending, initial=initial)
     for k, s in initial.items():
         expected.setdefault(k, dict(s, record_key=k))
     got = as_dicts(Q.resume_from_topic(spark, d).collect(), lambda r: r["record_key"])
     fields = ["sku", "location_id", "on_hand", "reserved", "in_transit", "version", "last_offset"]
     assert_same(got, expected, fields)
+
+
+@pytest.mark.parametrize("committed", [0.2, 0.9])  # commits behind what was published, and ahead of it
+def test_a_resumed_job_counts_every_event_once(spark, tmp_path, committed):
+    d = data_dir("odd")
+    changelog = Q.stock_changelog(spark, d)
+    end = changelog.agg(F.max("last_offset")).first()[0]
+    published = encode_stock_records(changelog.where(F.col("last_offset") <= end // 2), keep=("last_offset",))
+    topic = published.select(F.lit(0).alias("log_partition"), F.col("last_offset").alias("log_offset"), "record_key", "value", F.current_timestamp().alias("record_ts"))
+    topic.write.parquet(str(tmp_path / "topic"))
+    commits = [("app", p, int(end * committed), dt.datetime(2026, 3, 1)) for p in range(12)]
+    spark.createDataFrame(commits, schemas.CONSUMER_OFFSETS).write.parquet(str(tmp_path / "commits"))
+    resumed = jobs.resume_from_topic(spark, str(tmp_path / "topic"), f"{d}/event_log.parquet", str(tmp_path / "commits"), "app")
+    columns = ["record_key", "on_hand", "reserved", "in_transit", "version", "last_updated"]
+    held = topic.select("record_key").distinct()
+    expected = Q.stock_levels(spark, d).join(held, "record_key").select(columns)
+    assert sorted(map(tuple, resumed.join(held, "record_key").select(columns).collect())) == sorted(map(tuple, expected.collect()))

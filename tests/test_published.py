@@ -45,6 +45,7 @@ def test_runs_advance_the_stock_table(spark, tables, log):
     assert rows_of(tables.read("stock_levels", schemas.STOCK)) == rows_of(Q.stock_levels(spark, data_dir("odd")).select(*schemas.STOCK_COLUMNS))
     assert rows_of(J.dead_letters(tables)) == rows_of(Q.dead_letter_routing(spark, data_dir("odd")))
     J.route_dead_letters(tables, log)
+    assert rows_of(J.stock_of_sku(tables, "SKU-42")) == rows_of(Q.lookup_stock_by_sku(spark, data_dir("odd")).select(*schemas.STOCK_COLUMNS))
     assert tables.read("stock_levels", schemas.STOCK, seen).count() < tables.read("stock_levels", schemas.STOCK).count()
 
 
