@@ -83,6 +83,16 @@ def merge_channels_to_log(spark: SparkSession, base_dir: str, output_root: str)
     return sinks.write_parquet(ordered, sinks.run_dir(output_root, sinks.new_run_id()))
 
 
+def merged_events(merged: DataFrame) -> DataFrame:
+    """Merged channel events as decoded log records: each feed is a partition of the log, other event types are errors."""
+    kind, feed = F.col("event_type"), F.array_position(F.array(F.lit("WMS"), F.lit("POS"), F.lit("ECOMMERCE")), F.col("source_system"))
+    return merged.select(
+        "*",
+        feed.cast("int").alias("log_partition"),
+        F.when(kind.isNotNull() & ~X.is_known_event_type(kind), F.lit("unknown_event_type")).alias("decode_error"),
+    )
+
+
 def sync_channels(spark: SparkSession, base_dir: str, output_root: str) -> str:
     """Merge the raw feeds into one log, set rejects aside and fold the rest into stock.
 
@@ -93,13 +103,7 @@ def sync_channels(spark: SparkSession, base_dir: str, output_root: str) -> str:
     """
     run = sinks.run_dir(output_root, sinks.new_run_id())
     merged = spark.read.parquet(merge_channels_to_log(spark, base_dir, f"{run}/log"))
-    kind, feed = F.col("event_type"), F.array_position(F.array(F.lit("WMS"), F.lit("POS"), F.lit("ECOMMERCE")), F.col("source_system"))
-    events = merged.select(
-        "*",
-        feed.cast("int").alias("log_partition"),
-        F.when(kind.isNotNull() & ~X.is_known_event_type(kind), F.lit("unknown_event_type")).alias("decode_error"),
-    )
-    validated = D.validate_events(events)
+    validated = D.validate_events(merged_events(merged))
     sinks.write_parquet(validated.where(F.col("reject_reason").isNotNull()), f"{run}/dead_letters")
     stock = fold.stock_levels(fold.fold_input(D.valid_events(validated), fold.plan_segments(merged)))
     sinks.write_parquet(stock, f"{run}/stock_levels")

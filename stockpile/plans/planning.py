@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stockpile.functions import expressions as X
 from stockpile.functions.sizing import broadcast_if_small
+from stockpile.operators.allocation import allocate, with_stretch
 from stockpile.operators.decode import reject_reason
 from stockpile.plans.monitoring import instant_micros
 from stockpile.plans.reports import daily_demand, transfer_reconciliation
@@ -195,3 +196,36 @@ def demand_forecast(deduped_before: DataFrame, as_of: dt.datetime | str) -> Data
     )
     half_life, factor = min(zip(errors, choices), key=lambda e: e[0] or 0.0)[1]
     return keys.select("record_key", (factor * F.col(f"next_{half_life}")).alias("forecast_units"))
+
+
+def order_sourcing(orders: DataFrame, stock: DataFrame) -> DataFrame:
+    """Which location ships how many units of each open order, and how many have to wait (null location).
+
+    ``orders`` is ``order_reservations``; the oldest reservation of a SKU is served first, from the location with the most
+    to sell, each in full before the next.
+    """
+    demand = orders.where("open_units > 0").select("sku", "order_id", "reserved_at", "open_units")
+    demand = with_stretch(demand, "sku", [F.col("reserved_at"), F.col("order_id")], "open_units", "demand").drop("open_units", "reserved_at")
+    supply = stock.where("available_to_sell > 0").select("sku", "location_id", "available_to_sell")
+    supply = with_stretch(supply, "sku", [F.desc("available_to_sell"), F.col("location_id")], "available_to_sell", "supply")
+    shipped = allocate(demand, supply.drop("available_to_sell"), "sku")
+    had = supply.groupBy("sku").agg(F.max("supply_to").alias("had"))
+    missing = F.col("demand_to") - F.greatest("demand_from", F.coalesce("had", F.lit(0)))
+    waiting = demand.join(had, "sku", "left").withColumn("units", missing).where("units > 0").withColumn("location_id", F.lit(None).cast("string"))
+    columns = ["order_id", "sku", "location_id", "units"]
+    return shipped.select(columns).unionByName(waiting.select(columns))
+
+
+def stock_rebalancing(stock: DataFrame, points: DataFrame) -> DataFrame:
+    """Transfers between locations that bring keys up to their location's reorder point from keys above theirs.
+
+    Per SKU the largest lack is filled first, from the largest surplus; no giver falls below its own reorder point.
+    """
+    points = points.where("min_available is not null").select("location_id", F.greatest("min_available", F.lit(0)).alias("wanted"))
+    spare = F.col("available_to_sell") - F.col("wanted")
+    keys = checkpointed(stock.join(broadcast_if_small(points), "location_id").select("sku", "record_key", "location_id", spare.alias("spare")))
+    lacking = keys.where("spare < 0").select("sku", F.col("record_key").alias("to_key"), F.col("location_id").alias("to_location"), (-F.col("spare")).alias("lack"))
+    giving = keys.where("spare > 0").select("sku", F.col("record_key").alias("from_key"), F.col("location_id").alias("from_location"), "spare")
+    demand = with_stretch(lacking, "sku", [F.desc("lack"), F.col("to_key")], "lack", "demand")
+    supply = with_stretch(giving, "sku", [F.desc("spare"), F.col("from_key")], "spare", "supply")
+    return allocate(demand, supply, "sku").select("sku", "from_key", "to_key", "from_location", "to_location", "units")

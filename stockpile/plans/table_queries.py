@@ -31,7 +31,7 @@ from stockpile.plans import reports as R
 from stockpile.plans import table_jobs
 from stockpile.plans.inventory import Inventory
 from stockpile.published import PublishedTables
-from stockpile.session import new_work_dir
+from stockpile.session import checkpointed, new_work_dir
 from stockpile.sources import tables
 from stockpile.sources.event_log import log_records
 
@@ -368,6 +368,22 @@ def order_reservations(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.order_reservations(C.normalize_ecommerce_feed(_feeds(spark, base_dir)[2], distinct=False))
 
 
+def order_sourcing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which location ships each open shop order, from the stock that warehouses and stores report."""
+    warehouse, store, shop = _feeds(spark, base_dir)
+    merged = C.merge_channels(C.normalize_warehouse_feed(warehouse), C.normalize_store_feed(store), C.normalize_ecommerce_feed(shop))
+    goods = merged.where("source_system <> 'ECOMMERCE'")
+    valid = D.valid_events(D.validate_events(jobs.merged_events(goods)))
+    stock = checkpointed(fold.stock_levels(fold.fold_input(valid, fold.plan_segments(goods))))
+    return P.order_sourcing(order_reservations(spark, base_dir), stock)
+
+
+def stock_rebalancing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transfers from locations with stock to spare to those below their reorder point."""
+    points = tables.read_reorder_points(spark, tables.table_path(base_dir, "reorder_points"))
+    return P.stock_rebalancing(stock_levels(spark, base_dir), points)
+
+
 def stock_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock replayed from the event log against the published stock-level topic, key by key."""
     return P.stock_parity(stock_levels(spark, base_dir), state_recovery(spark, base_dir))

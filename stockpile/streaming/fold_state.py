@@ -41,7 +41,8 @@ SEEN_KEY, SEEN_VALUE = "event_id string", "log_offset long"
 
 OUTPUT_SCHEMA = (
     "record_key string, kind string, sku string, location_id string, on_hand long, reserved long, "
-    "in_transit long, last_updated_micros long, version long, last_offset long, log_partition int, batch_max_record_micros long"
+    "in_transit long, last_updated_micros long, version long, last_offset long, log_partition int, batch_max_record_micros long, "
+    "previous_on_hand long"
 )
 
 OUTPUT_COLUMNS = [
@@ -57,6 +58,7 @@ OUTPUT_COLUMNS = [
     "last_offset",
     "log_partition",
     "batch_max_record_micros",
+    "previous_on_hand",
 ]
 
 
@@ -135,6 +137,7 @@ def fold_step(record_key, pdf: pd.DataFrame, st, emit: str = "all", seen=None):
     columns = {c: [] for c in COUNTERS}
     versions = np.empty(0, dtype=np.int64)
     updated = np.empty(0, dtype=np.int64)
+    previous = np.empty(0, dtype=np.int64)
     if n:
         if version == 0 and sku is None:
             sku = pdf["sku"].iloc[rows[0]]
@@ -142,6 +145,7 @@ def fold_step(record_key, pdf: pd.DataFrame, st, emit: str = "all", seen=None):
         for i, c in enumerate(COUNTERS):
             s = np.cumsum(pdf[f"d_{c}"].to_numpy(dtype=np.int64)[rows])
             columns[c] = s + np.maximum(x0[i], -np.minimum.accumulate(s))
+        previous = np.concatenate([[x0[0]], columns["on_hand"][:-1]])
         versions = version + np.arange(1, n + 1, dtype=np.int64)
         updated = pdf["event_micros"].to_numpy(dtype=np.int64)[rows]
         x0 = [int(columns[c][-1]) for c in COUNTERS]
@@ -154,7 +158,7 @@ def fold_step(record_key, pdf: pd.DataFrame, st, emit: str = "all", seen=None):
         out_parts.append(f_parts[take])
         for c in COUNTERS:
             columns[c] = columns[c][take]
-        versions, updated = versions[take], updated[take]
+        versions, updated, previous = versions[take], updated[take], previous[take]
     new_state = None
     if n or st is None:
         new_state = (x0[0], x0[1], x0[2], version, last_off, last_part, sku, location, last_updated)
@@ -178,6 +182,7 @@ def fold_step(record_key, pdf: pd.DataFrame, st, emit: str = "all", seen=None):
                 "last_offset": out_offsets[-1],
                 "log_partition": out_parts[-1].astype(np.int32),
                 "batch_max_record_micros": np.full(count, batch_max, dtype=np.int64),
+                "previous_on_hand": previous,
             }
         )
         return frame, new_state
@@ -201,6 +206,7 @@ def fold_step(record_key, pdf: pd.DataFrame, st, emit: str = "all", seen=None):
             "last_offset": np.concatenate(out_offsets),
             "log_partition": np.concatenate(out_parts).astype(np.int32),
             "batch_max_record_micros": batch_max,
+            "previous_on_hand": padded(previous),
         },
         columns=OUTPUT_COLUMNS,
     )

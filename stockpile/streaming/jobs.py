@@ -136,6 +136,19 @@ def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, se
     return with_derived(out)
 
 
+def low_stock_alerts(updates: DataFrame, points: DataFrame) -> DataFrame:
+    """Updates that take a key's stock below its location's reorder point; none while it stays low.
+
+    ``updates`` must be all of ``stock_updates``, so a fall and a recovery within one micro-batch still alert.
+    """
+    points = F.broadcast(points.where("min_available is not null").select("location_id", "min_available"))  # one row per location
+    before = F.greatest(F.lit(0), "previous_on_hand")
+    falls = (F.col("version") > 1) & (F.col("available_to_sell") < F.col("min_available")) & (before >= F.col("min_available"))
+    return updates.where("kind = 'update'").join(points, "location_id").where(falls).select(
+        "record_key", "version", "sku", "location_id", "available_to_sell", "min_available", "last_updated"
+    )
+
+
 def dead_letter_stream(records: DataFrame) -> DataFrame:
     """Rejected records, each once, with raw payload and reason. Only their positions are remembered."""
     return drop_landed_copies(D.dead_letters(D.validate_events(D.decode_events(records, keep_value=True), keep_value=True)))
