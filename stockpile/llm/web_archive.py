@@ -122,19 +122,23 @@ def archive_records(archive: bytes) -> Iterator[bytes]:
 
 
 def train_dictionary(pages: DataFrame) -> bytes:
-    """A compression dictionary from at most ``SAMPLE_PAGES`` pages, chosen by a hash."""
-    rows = pages.select(F.substring("html", 1, 20_000).alias("html")).where("html <> ''")
-    samples = [r.html.encode() for r in rows.orderBy(F.xxhash64("html"), "html").limit(SAMPLE_PAGES).collect()]
+    """A compression dictionary from the first 20,000 characters of at most ``SAMPLE_PAGES`` different pages, chosen by a hash."""
+    rows = pages.select(F.substring("html", 1, 20_000).alias("html")).where("html <> ''").withColumn("hash", F.xxhash64("html"))
+    # Only hashes are sorted; the pages themselves are fetched once they are chosen.
+    chosen = [row.hash for row in rows.select("hash").distinct().orderBy("hash").limit(SAMPLE_PAGES).collect()]
+    sample = rows.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("html").alias("html"))
+    samples = [row.html.encode() for row in sample.orderBy("hash").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too few samples: common text serves as it is
         return b"".join(samples)[:DICTIONARY_BYTES] or b"<!DOCTYPE html>"
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
-    """Store ``page_id, url, html`` rows as archives in the new folder ``path``, one per task.
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, pages_per_archive: int = 5_000) -> None:
+    """Store ``page_id, url, html`` rows as archives in the new folder ``path``.
 
-    Payloads below ``least_bytes`` are stored in full even if they repeat.
+    Payloads below ``least_bytes`` are stored in full even if they repeat. Readers load an archive as a
+    whole, so none has more than ``pages_per_archive`` records.
     """
     dictionary = train_dictionary(pages)
     payloads = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("sha1", F.sha1("html"))
@@ -143,16 +147,22 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
-        yield _lines([DICTIONARY_MAGIC + struct.pack("<I", len(dictionary)) + dictionary])
+        head = DICTIONARY_MAGIC + struct.pack("<I", len(dictionary)) + dictionary
+        yield _lines([head])
+        written = 0
         for batch in batches:
             lines = []
             for page_id, url, html, first_id in zip(*(c.to_pylist() for c in batch.columns)):
+                if written and written % pages_per_archive == 0:
+                    lines.append(head)  # the writer begins a new file here
                 payload = html.encode()
                 repeats = first_id is not None and page_id != first_id and len(payload) >= least_bytes
                 lines.append(compressor.compress(warc_record(page_id, url, payload, first_id if repeats else None)))
+                written += 1
             yield _lines(lines)
 
-    known.mapInArrow(frames, "value string").write.option("lineSep", EMPTY_FRAME).text(path)
+    archives = known.mapInArrow(frames, "value string").write.option("maxRecordsPerFile", pages_per_archive + 1)
+    archives.option("lineSep", EMPTY_FRAME).text(path)
 
 
 def _lines(frames: list[bytes]) -> pa.RecordBatch:

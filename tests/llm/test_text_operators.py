@@ -15,7 +15,7 @@ from stockpile.llm.boosted_trees import train
 from stockpile.llm.hash_forest import forest_size, nearest_neighbours, ranges_seen
 from stockpile.llm.packing_plan import plan_sequences
 from stockpile.llm.repeated_passages import remove_repeated_passages
-from stockpile.llm.web_archive import parse_record, read_archives, warc_record, write_archives
+from stockpile.llm.web_archive import DICTIONARY_MAGIC, archive_records, parse_record, read_archives, train_dictionary, warc_record, write_archives
 
 SCHEMA = "doc_id long, text string, source string, size string, bands int"  # the last two clash with columns made on the way
 
@@ -273,6 +273,26 @@ def test_archives_round_trip(spark, tmp_path):
         parse_record(record.replace(b"body", b"bod"))
 
 
+def test_every_archive_has_a_dictionary_and_a_limit(spark, tmp_path):
+    rows = [(i, f"u{i}", f"<p>{prose(i % 40, 200)}</p>") for i in range(100)]
+    path = str(tmp_path / "warc")
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2), path, pages_per_archive=7)
+    archives = [file.read_bytes() for file in (tmp_path / "warc").glob("part-*")]
+    assert all(archive.startswith(DICTIONARY_MAGIC) and len(list(archive_records(archive))) <= 7 for archive in archives)
+    found = {r.page_id: r for r in read_archives(spark, path).collect()}
+    for page_id, _, html in rows:
+        first = page_id % 40
+        response = found[first]
+        assert response.payload.decode() == html and response.record_type == "response"
+        assert (found[page_id].record_type, found[page_id].refers_to) == (("response", None) if page_id == first else ("revisit", first))
+
+
+def test_the_dictionary_sample_is_small_for_many_partitions(spark):
+    # 300 partitions with a different large page each, and one page that is everywhere.
+    pages = spark.range(600, numPartitions=300).selectExpr("if(id % 2 = 0, repeat(concat('<p>', id, '</p>'), 4000), repeat('same', 5000)) html")
+    assert len(train_dictionary(pages)) <= 32_768
+
+
 def test_nearest_neighbours_match_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(200, 8)).round(2).tolist()
