@@ -149,9 +149,10 @@ def repeat_documents(documents: DataFrame) -> DataFrame:
     """``documents`` with every row as often as the mix holds it."""
     key = F.xxhash64("doc_id", "text")
     copies = saved(mix_sources(documents, key).groupBy("key").agg(F.sum("copies").alias("copies"), F.count("*").alias("n")), "copies")
-    keyed = documents.withColumn("key", key)
+    # The documents' own columns travel in one, so none of them can clash with those made here.
+    keyed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), key.alias("key"))
     if not copies.where("n > 1").isEmpty():  # repeated rows share their copies
         keyed = keyed.dropDuplicates(["key"])
     taken = copies.where("copies > 0").select("key", "copies")
     repeated = keyed.join(broadcast_if_small(taken), "key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(*documents.columns)
+    return repeated.select("document.*")
