@@ -23,7 +23,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     bound_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = quality.fit_quality_model(quality.labelled_sample(docs, labels))
-    return quality.judge_quality(docs, model).where("kept").select(*docs.columns)
+    # The documents' own columns get other names meanwhile, so that none is taken for a statistic.
+    own = [name if name == "text" else f"own_{i}" for i, name in enumerate(docs.columns)]
+    return quality.judge_quality(docs.toDF(*own), model).where("kept").select(*own).toDF(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
