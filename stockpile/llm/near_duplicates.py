@@ -8,8 +8,8 @@ times costs as much as one copied twice.
 1. Each text gets a dart signature of 125 coordinates, in 25 bands of five. A
    pair at 0.8 shares a band with a probability above 0.9999.
 2. Texts that share a band are tied to the band's first text, unless their
-   signatures differ widely. Connected ties form families: a superset of the
-   classes.
+   signatures differ widely; those that differ are compared with each other.
+   Connected ties form families: a superset of the classes.
 3. Each family is compared exactly, and its links give the classes. A large one
    is first compared in random parts; then every two of its texts that are still
    in different classes are compared by signature, and exactly if that is close.
@@ -24,6 +24,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,23 +72,55 @@ def _signed(documents: DataFrame) -> DataFrame:
     return map_batches(documents.select("doc_id", "text"), sign, schema)
 
 
-def _ties(texts: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of texts that share a band with its first text and roughly agree in signature."""
+def _beside_first(texts: DataFrame) -> DataFrame:
+    """``a, b, agreement, bands``: texts ``a`` that share ``bands`` with ``b``, the first text of each.
+
+    ``agreement`` is the part of the signature that both have alike. Bands are
+    listed only if ``a`` may have a partner there that is no match for ``b``.
+    """
     members = texts.select("text_id", F.explode("bands").alias("band"))
     first = members.groupBy("band").agg(F.min("text_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    pairs = members.join(first, "band").where("text_id > b").select(F.col("text_id").alias("a"), "b").distinct()
+    pairs = (
+        members.join(first, "band").where("text_id > b")
+        .groupBy(F.col("text_id").alias("a"), "b").agg(F.collect_list(F.when(F.col("n") > 2, F.col("band"))).alias("bands"))
+    )
     signed = texts.select("text_id", "coordinates")
 
     def agree(batch: pa.RecordBatch) -> pa.RecordBatch:
         x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(batch.num_rows, -1) for c in "xy")
-        close = pa.array((x == y).mean(1) >= LOOSE)
-        return pa.RecordBatch.from_arrays([batch.column("a").filter(close), batch.column("b").filter(close)], ["a", "b"])
+        agreement = (x == y).mean(1)
+        bands = pc.if_else(pa.array(agreement < LOOSE + 1 - CLOSE), batch.column("bands"), None)
+        return pa.RecordBatch.from_arrays(
+            [batch.column("a"), batch.column("b"), pa.array(agreement), bands], ["a", "b", "agreement", "bands"]
+        )
 
     both = (
         pairs.join(signed.withColumnsRenamed({"text_id": "a", "coordinates": "x"}), "a")
         .join(signed.withColumnsRenamed({"text_id": "b", "coordinates": "y"}), "b")
     )
-    return map_batches(both.select("a", "b", "x", "y"), agree, "a long, b long")
+    return map_batches(both.select("a", "b", "bands", "x", "y"), agree, "a long, b long, agreement double, bands array<long>")
+
+
+def _families(texts: DataFrame) -> DataFrame:
+    """``node, root`` of the texts that ties lead to a smaller one.
+
+    Ties to the first text of a band suffice if all its texts then are in one
+    family. In other bands, texts of different families are compared with each
+    other. Those that agree with the first on ``LOOSE + 1 - CLOSE`` are left out:
+    whatever agrees with them on ``CLOSE`` agrees with the first on ``LOOSE``.
+    """
+    beside = saved(_beside_first(texts), "beside-first")
+    ties = beside.where(F.col("agreement") >= LOOSE).select("a", "b")
+    families = connected_components(ties)
+    others = beside.select(F.explode("bands").alias("band"), F.col("a").alias("node"))
+    placed = others.join(families, "node", "left").select("band", "node", F.coalesce("root", "node").alias("class"))
+    placed = saved(placed, "band-members")
+    divided = (
+        placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
+        .where("low < high").select("band", "n")
+    )
+    met = _meetings(placed.join(divided, "band").withColumnRenamed("band", "root"), texts, one_per_class=True)
+    return connected_components(families.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(met))
 
 
 def link_similar(ids: np.ndarray, texts: list[str | None]) -> np.ndarray:
@@ -133,7 +166,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         .where("doc_id = text_id").select("text_id", "bands", "coordinates").dropDuplicates(["text_id"]),
         "texts",
     )
-    families = connected_components(_ties(texts))
+    families = _families(texts)
     members = families.select("node", "root").unionByName(families.select(F.col("root").alias("node"), "root").distinct())
     classes = _classes(documents, members, texts)
     first = signed.groupBy("digest").agg(F.min("doc_id").alias("text_id"))
@@ -193,18 +226,16 @@ def close_pairs(ids: np.ndarray, classes: np.ndarray, signatures: np.ndarray, fi
     return ids[one[a]], ids[other[b]]
 
 
-def _links_across(documents: DataFrame, placed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links ``a, b`` between texts ``node`` of one family ``root`` of ``n`` texts that have different classes so far.
+def _meetings(placed: DataFrame, texts: DataFrame, one_per_class: bool = False) -> DataFrame:
+    """Pairs ``a, b`` of texts ``node`` of one group ``root`` of ``n`` texts whose signatures agree and whose classes differ.
 
-    A family is dealt into blocks and every two blocks meet in a task, so no pair
-    is left out. Only signatures are dealt; the work grows with the square of a
-    family that has not become one class.
+    A group is dealt into blocks and every two blocks meet in a task, so no pair
+    is left out. Only signatures are dealt. ``one_per_class`` returns one pair
+    for every two classes that meet in a task, which is enough to unite them.
     """
-    divided = placed.groupBy("root").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     blocks = F.ceil(F.col("n") / FAMILY)
-    block = F.pmod(F.xxhash64("node"), blocks)
     dealt = (
-        placed.join(divided.select("root"), "root").withColumn("block", block)
+        placed.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         .join(texts.select(F.col("text_id").alias("node"), "coordinates"), "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .select(
@@ -215,10 +246,22 @@ def _links_across(documents: DataFrame, placed: DataFrame, texts: DataFrame) ->
 
     def meet(both: pa.Table) -> pa.Table:
         signatures = np.frombuffer(b"".join(both.column("coordinates").to_pylist()), np.uint16).reshape(both.num_rows, -1)
-        a, b = close_pairs(*(both.column(c).to_numpy() for c in ("node", "class")), signatures, both.column("first").to_numpy())
+        ids, classes = (both.column(c).to_numpy() for c in ("node", "class"))
+        a, b = close_pairs(classes if one_per_class else ids, classes, signatures, both.column("first").to_numpy())
+        if one_per_class and len(a):
+            a, b = np.unique(np.stack([a, b]), axis=1)
         return pa.table({"a": a, "b": b})
 
-    pairs = saved(dealt.groupBy("root", "low", "high").applyInArrow(meet, "a long, b long"), "close-pairs")
+    return saved(dealt.groupBy("root", "low", "high").applyInArrow(meet, "a long, b long"), "close-pairs")
+
+
+def _links_across(documents: DataFrame, placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` between texts ``node`` of one family ``root`` of ``n`` texts that have different classes so far.
+
+    The work grows with the square of a family that has not become one class.
+    """
+    divided = placed.groupBy("root").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    pairs = _meetings(placed.join(divided.select("root"), "root"), texts)
 
     def similar(batch: pa.RecordBatch) -> pa.RecordBatch:
         x, y = (batch.column(c).to_pylist() for c in "xy")

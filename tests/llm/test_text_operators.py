@@ -97,6 +97,38 @@ def test_large_families_lose_no_pair(spark, monkeypatch):
     assert [found[i] for i in range(150)] == expected
 
 
+def test_no_link_is_lost_behind_less_similar_texts(spark):
+    # Made-up signatures: ten texts with smaller ids head every band that the pair 100, 101 shares, and agree on nothing else.
+    size, draw = near_duplicates.BANDS * near_duplicates.BAND_ROWS, np.random.default_rng(5)
+    pair = draw.integers(0, 1 << 16, size).astype(np.uint16)
+    other = pair.copy()
+    other[50:75] += 1
+    heads = [draw.integers(0, 1 << 16, size).astype(np.uint16) for _ in range(10)]
+    rows = [(i, [i], head.tobytes()) for i, head in enumerate(heads)]
+    rows += [(100, list(range(10)), pair.tobytes()), (101, list(range(10)), other.tobytes())]
+    families = near_duplicates._families(spark.createDataFrame(rows, "text_id long, bands array<long>, coordinates binary"))
+    assert [tuple(row) for row in families.collect()] == [(101, 100)]
+
+
+def test_families_hold_every_close_pair_that_shares_a_band(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FAMILY", 8)
+    # Made-up signatures in a few crowded bands, whose texts agree to all degrees.
+    size, draw = near_duplicates.BANDS * near_duplicates.BAND_ROWS, np.random.default_rng(6)
+    bases = draw.integers(0, 1 << 16, (12, size))
+    signatures = np.array([np.where(draw.random(size) < draw.uniform(0, 0.6), draw.integers(0, 1 << 16, size), bases[i % 12]) for i in range(120)])
+    signatures = signatures.astype(np.uint16)
+    bands = draw.integers(0, 6, (120, 2))
+    rows = [(i, sorted(set(b.tolist())), s.tobytes()) for i, (b, s) in enumerate(zip(bands, signatures))]
+    found = near_duplicates._families(spark.createDataFrame(rows, "text_id long, bands array<long>, coordinates binary"))
+    root = dict(found.collect())
+    pairs = [
+        (a, b) for a in range(120) for b in range(a)
+        if (signatures[a] == signatures[b]).mean() >= near_duplicates.CLOSE and set(rows[a][1]) & set(rows[b][1])
+    ]
+    assert len(pairs) > 50 and all(root.get(a, a) == root.get(b, b) for a, b in pairs)
+    assert len({root.get(i, i) for i in range(120)}) > 12
+
+
 def test_repeated_passages_match_every_window(documents):
     first, expected = {}, {}
     for doc_id, text in sorted(texts_of(documents).items()):
