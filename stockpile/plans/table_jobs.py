@@ -23,28 +23,42 @@ from stockpile.operators.erase import erase_user_ids
 from stockpile.operators.topic import compact_latest
 from stockpile.plans.monitoring import EVENT_LOG_RETENTION_MS, apply_retention
 from stockpile.published import PublishedTables, Version
+from stockpile.sources.offsets import furthest, next_offsets, records_after, records_through
 from stockpile.sources.tables import distinct_records, spread_input
 
-# The last log offset that is in the stock table, and in the dead letters.
-COVERED = "stock_through_offset"
-ROUTED = "dead_letters_through_offset"
+# The last offset of each log partition that is in the stock table, and in the dead letters.
+COVERED = "stock_through_offsets"
+ROUTED = "dead_letters_through_offsets"
 
 
-def advance_stock(tables: PublishedTables, log: DataFrame, through: int | None = None) -> Version:
+def advance_stock(tables: PublishedTables, log: DataFrame, through: int | None = None, at_most: int | None = None) -> Version:
     """Apply the log records that earlier runs have not covered to the published stock table.
 
     ``log`` holds envelope columns and may have lost the records of earlier runs. A run covers every offset up to
-    ``through``, or up to the log's end. New dead letters are added to theirs.
+    ``through``, or up to the log's end, but ``at_most`` so many offsets of each partition. Partitions advance
+    independently. New dead letters are added to theirs.
     """
     base = tables.current()
-    covered = base.facts.get(COVERED)
-    new = log if covered is None else log.where(F.col("log_offset") > covered)
-    if through is None:
-        through = new.agg(F.max("log_offset")).first()[0]
-    if through is None or (covered is not None and through <= covered):
+    covered = base.facts.get(COVERED, {})
+    new = records_after(log, covered)
+    end = next_offsets(new if through is None else new.where(F.col("log_offset") <= through), at_most)
+    if not end:
         return base
-    folders = _apply(tables, base, new.where(F.col("log_offset") <= through))
-    return tables.publish(base, folders, **{COVERED: through, ROUTED: max(through, base.facts.get(ROUTED, through))})
+    folders = _apply(tables, base, records_through(new, end))
+    covered = furthest(covered, end)
+    return tables.publish(base, folders, **{COVERED: covered, ROUTED: furthest(covered, base.facts.get(ROUTED, {}))})
+
+
+def catch_up(tables: PublishedTables, log: DataFrame, at_most: int) -> Version:
+    """Advance the published stock table to the log's end in runs of ``at_most`` offsets of each partition.
+
+    Every run is published, so a long backlog needs the disk of one run only, and a job that stops halfway goes on
+    from its last run.
+    """
+    version = tables.current()
+    while (after := advance_stock(tables, log, at_most=at_most)) != version:
+        version = after
+    return version
 
 
 def apply_micro_batch(tables: PublishedTables, records: DataFrame, batch_id: int, stream: str) -> Version:
@@ -84,14 +98,14 @@ def _apply(tables: PublishedTables, base: Version, new: DataFrame) -> dict[str,
 def route_dead_letters(tables: PublishedTables, log: DataFrame) -> Version:
     """Add the rejected records that no earlier run has seen to the published dead letters, each once."""
     base = tables.current()
-    seen = base.facts.get(ROUTED)
-    new = log if seen is None else log.where(F.col("log_offset") > seen)
-    end = new.agg(F.max("log_offset")).first()[0]
-    if end is None:
+    seen = base.facts.get(ROUTED, {})
+    new = records_after(log, seen)
+    end = next_offsets(new)
+    if not end:
         return base
-    new = new.where(F.col("log_offset") <= end)
-    rejected = distinct_records(D.dead_letters(D.validated_log(new, keep_value=True, distinct=False)))
-    return tables.publish(base, {"dead_letters": [*base.folders.get("dead_letters", []), tables.write("dead_letters", rejected)]}, **{ROUTED: end})
+    rejected = distinct_records(D.dead_letters(D.validated_log(records_through(new, end), keep_value=True, distinct=False)))
+    folders = [*base.folders.get("dead_letters", []), tables.write("dead_letters", rejected)]
+    return tables.publish(base, {"dead_letters": folders}, **{ROUTED: furthest(seen, end)})
 
 
 def dead_letters(tables: PublishedTables) -> DataFrame:

@@ -188,6 +188,17 @@ def incremental_stock_sync(spark: SparkSession, base_dir: str, runs: int = 3) ->
     return published.read("stock_levels", schemas.STOCK)
 
 
+def stock_catch_up(spark: SparkSession, base_dir: str, at_most: int | None = None) -> DataFrame:
+    """The stock table after a backlog was applied by ranges of ``at_most`` offsets of each partition, by default a third of the log's."""
+    published = PublishedTables(spark, new_work_dir(spark, "stock-table"))
+    log = log_records(spark, tables.table_path(base_dir, "event_log"))
+    if at_most is None:
+        first, last = log.agg(F.min("log_offset"), F.max("log_offset")).first()
+        at_most = 1 if first is None else (last - first) // 3 + 1
+    table_jobs.catch_up(published, log, at_most)
+    return published.read("stock_levels", schemas.STOCK)
+
+
 def topic_housekeeping(spark: SparkSession, base_dir: str, as_of: str = HOUSEKEEPING_AS_OF) -> DataFrame:
     """What stays of every topic after expired and superseded records are gone for all readers."""
     landed = ("wms_movements", "pos_tickets", "ecom_messages", "event_log", "stock_topic")

@@ -39,7 +39,7 @@ class Version:
 
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
-    facts: dict[str, int | str] = field(default_factory=dict)
+    facts: dict[str, int | str | dict[str, int]] = field(default_factory=dict)
 
 
 class PublishedTables:
@@ -78,7 +78,7 @@ class PublishedTables:
         rows.write.parquet(folder)
         return folder
 
-    def publish(self, base: Version, folders: dict[str, list[str]], **facts: int | str) -> Version:
+    def publish(self, base: Version, folders: dict[str, list[str]], **facts: int | str | dict[str, int]) -> Version:
         """Replace the folders of the given tables, and the given facts, in the version after ``base``.
 
         Folders may lie anywhere, so tables that another job has landed can be published as they are.
