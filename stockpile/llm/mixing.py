@@ -6,8 +6,9 @@ source's words stay at their target: two documents exchange words, in a random
 direction, until one of them has a whole number of copies, and the other goes
 on to meet the next one. Groups of documents settle this way at the same time,
 and what remains of each group, one document, meets the others a level higher,
-until one document per source is left and is rounded to the nearest copy. The
-random directions are hashes of the documents, so reruns agree.
+until one document per source is left and is rounded to the nearest copy. It can
+be a large one; a few smaller documents then gain or lose a copy to make up for it.
+The random directions are hashes of the documents, so reruns agree.
 
 Everything is built-in column expressions. A null text has size 0; a null
 source is a source of its own; repeated rows are documents of their own; an
@@ -25,6 +26,7 @@ from stockpile.llm.storage import saved
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 GROUP = 64
+CHOICES = 8  # documents per source, doubling of size and direction that may make up for the last rounding
 _UNIT = 1 << 30
 _WHOLE = 1e-9  # fractions this close to 0 or 1 are whole
 
@@ -110,6 +112,30 @@ def _round_groups(units: DataFrame, level: int) -> DataFrame:
     )
 
 
+def _made_up(rounded: DataFrame) -> DataFrame:
+    """``row, change``: documents that gain or lose a copy so that their source comes closer to its target.
+
+    ``rounded`` holds ``source, row, size, key, whole, extra`` and the ``exact`` number of copies. Larger documents
+    are tried first, and each changes only if that brings the source closer.
+    """
+    change = F.when(F.col("extra") == 0, 1).otherwise(-1)
+    one = F.struct("size", "key", "row", change.alias("change"))
+    allowed = (F.col("whole") + F.col("extra") + change).between(0, MOST_COPIES)
+    choices = (
+        rounded.groupBy("source", change.alias("change"), F.floor(F.log2("size")).alias("doubling"), F.pmod("key", F.lit(CHOICES)).alias("nth"))
+        .agg(F.min(F.when(allowed, one)).alias("one"), F.sum(F.col("size") * (F.col("exact") - F.col("whole") - F.col("extra"))).alias("missing"))
+        .groupBy("source").agg(F.sum("missing").alias("missing"), F.sort_array(F.collect_list("one"), asc=False).alias("choices"))
+    )
+    start = F.struct(F.col("missing"), F.array().cast("array<struct<row: bigint, change: int>>").alias("changed"))
+
+    def attempt(state: Column, choice: Column) -> Column:
+        left = state["missing"] - choice["size"] * choice["change"]
+        changed = F.concat(state["changed"], F.array(F.struct(choice["row"].alias("row"), choice["change"].alias("change"))))
+        return F.when(F.abs(left) < F.abs(state["missing"]), F.struct(left.alias("missing"), changed.alias("changed"))).otherwise(state)
+
+    return choices.select(F.explode(F.aggregate("choices", start, attempt)["changed"]).alias("one")).select("one.*")
+
+
 def mix_sources(documents: DataFrame, key: Column | None = None) -> DataFrame:
     """``doc_id, size, source_size, target, copies, taken`` of every row of ``documents``.
 
@@ -122,7 +148,7 @@ def mix_sources(documents: DataFrame, key: Column | None = None) -> DataFrame:
     targets = saved(source_targets(sizes), "targets")
     copies = F.col("target") / F.col("source_size")
     with_targets = sizes.join(broadcast_if_small(targets), sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
-    fields = {"size": F.col("size"), "key": F.col("key"), "doc_id": F.col("doc_id"), "whole": F.floor(copies).cast("int"), "fraction": copies % 1}
+    fields = {"size": F.col("size"), "key": F.col("key"), "doc_id": F.col("doc_id"), "whole": F.floor(copies).cast("int"), "fraction": copies % 1, "exact": copies}
     some = F.col("size") > 0
     units = with_targets.where(some).select("source", "n_documents", F.struct(*(c.alias(n) for n, c in fields.items())).alias("unit"))
     most = targets.agg(F.max("n_documents")).first()[0] or 0
@@ -137,7 +163,11 @@ def mix_sources(documents: DataFrame, key: Column | None = None) -> DataFrame:
     every = units.select("source", "unit")
     for part in settled:
         every = every.unionByName(part)
-    taken = every.select("source", "unit.doc_id", "unit.size", "unit.key", (F.col("unit.whole") + F.round("unit.fraction")).cast("int").alias("copies"))
+    rounded = every.select("source", "unit.*", F.round("unit.fraction").cast("int").alias("extra"), F.monotonically_increasing_id().alias("row"))
+    rounded = saved(rounded.drop("fraction"), "rounded-copies")
+    made_up = saved(_made_up(rounded), "made-up")
+    number = F.col("whole") + F.col("extra") + F.coalesce("change", F.lit(0))
+    taken = rounded.join(broadcast_if_small(made_up), "row", "left").select("source", "doc_id", "size", "key", number.cast("int").alias("copies"))
     wordless = sizes.where(~some).select("source", "doc_id", "size", "key", F.lit(1).alias("copies"))
     mixed = taken.unionByName(wordless)
     return mixed.join(broadcast_if_small(targets), mixed["source"].eqNullSafe(targets["source"])).select(

@@ -8,8 +8,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from conftest import data_dir
 from stockpile.llm import license_scan, mixing, near_duplicates, packing, personal_data, quality, token_counts
 from stockpile.llm.boosted_trees import train
 from stockpile.llm.hash_forest import forest_size, nearest_neighbours, ranges_seen
@@ -203,6 +205,37 @@ def test_mixing_keeps_to_targets_and_limits(spark):
     assert mixing.repeat_documents(docs).count() == sum(r.copies for r in rows)
 
 
+def direct_targets(sizes):
+    """The target of each source, found by sharing all words again and again until no source is above three times its own."""
+    names = sorted((name for name in sizes if name is not None), key=lambda name: [ord(c) for c in name]) + [None] * (None in sizes)
+    weight = {name: i % 3 + 1 for i, name in enumerate(names)}
+    capped = {}
+    while True:
+        left, open_ones = sum(sizes.values()) - sum(capped.values()), [name for name in names if name not in capped]
+        shares = {name: left * weight[name] / sum(weight[n] for n in open_ones) for name in open_ones}
+        above = {name: 3 * sizes[name] for name in open_ones if shares[name] > 3 * sizes[name]}
+        if not above:
+            return {**capped, **shares}
+        capped |= above
+
+
+def test_every_source_comes_near_its_target(spark):
+    docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet")
+    sizes, lengths = {}, {}
+    for row in docs.select("source", "text").collect():
+        words = len(re.findall(r"[^\x20\x09-\x0D]+", row.text or ""))
+        sizes[row.source] = sizes.get(row.source, 0) + words
+        lengths.setdefault(row.source, []).append(words)
+    expected = direct_targets(sizes)
+    mixed = mixing.mix_sources(docs.withColumn("key", F.lit("x"))).groupBy("source_size", "target").agg(F.sum("taken").alias("taken"), F.max("copies").alias("most"))
+    found = {row.source_size: row for row in mixed.collect()}
+    assert len(set(sizes.values())) == len(sizes) == len(found) > 3
+    for source, size in sizes.items():
+        assert found[size].target == pytest.approx(expected[source])
+        assert abs(found[size].taken - expected[source]) <= np.median(lengths[source]) / 2
+        assert found[size].most <= 3
+
+
 def test_fixed_personal_data_follows_the_patterns():
     patterns = [
         r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
