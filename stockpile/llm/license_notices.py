@@ -13,24 +13,16 @@ _CREATIVE_COMMONS = {
 }
 _VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
 
-# Name, family and the identifiers that stand for it in SPDX lines.
-_SPDX = [
-    ("MIT", "mit", ["MIT"]),
-    ("MIT", "mit", ["Apache-2.0 OR MIT"]),
-    ("Apache-2.0", "apache", ["Apache-2.0", "MIT OR Apache-2.0"]),
-    ("BSD", "bsd", ["BSD-2-Clause", "BSD-3-Clause"]),
-    ("ISC", "isc", ["ISC"]),
-    ("GPL-2.0", "gpl", ["GPL-2.0"]),
-    ("GPL-3.0", "gpl", ["GPL-3.0"]),
-    ("LGPL-2.1", "gpl", ["LGPL-2.1"]),
-    ("LGPL-3.0", "gpl", ["LGPL-3.0"]),
-    ("AGPL-3.0", "gpl", ["AGPL-3.0"]),
-    ("MPL-2.0", "mpl", ["MPL-2.0"]),
-    ("EPL-1.0", "epl", ["EPL-1.0"]),
-    ("EPL-2.0", "epl", ["EPL-2.0"]),
-    ("CC0-1.0", "cc", ["CC0-1.0"]),
-    ("Unlicense", "unlicense", ["Unlicense"]),
-    *((f"CC-{code}-{version}", "cc", [f"CC-{code}-{version}"]) for code in _CREATIVE_COMMONS for version in _VERSIONS),
+# SPDX identifiers whose licenses have another name here.
+SPDX_NAMES = {"BSD-2-Clause": "BSD", "BSD-3-Clause": "BSD"}
+
+# Titles of the GNU licenses' full texts, with the version and date below them.
+_GNU_TITLES = [
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
 ]
 
 NOTICES = [
@@ -110,5 +102,13 @@ NOTICES = [
     ("CC0-1.0", "cc", "has waived all copyright and related or neighboring rights to"),
     ("Unlicense", "unlicense", "This is free and unencumbered software released into the public domain."),
     ("all-rights-reserved", "reserved", "All rights reserved."),
-    *((name, family, f"SPDX-License-Identifier: {identifier}") for name, family, identifiers in _SPDX for identifier in identifiers),
+    *((name, "gpl", title) for name, title in _GNU_TITLES),
+    ("Apache-2.0", "apache", "Apache License Version 2.0, January 2004"),
+    ("BSL-1.0", "boost", "Distributed under the Boost Software License, Version 1.0."),
+    (
+        "BSL-1.0",
+        "boost",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license",
+    ),
 ]

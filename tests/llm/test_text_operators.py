@@ -317,6 +317,13 @@ def test_standard_license_notices_are_known(spark):
         "# SPDX-License-Identifier: GPL-2.0-or-later": {"GPL-2.0"},
         "# SPDX-License-Identifier: MIT OR Apache-2.0": {"MIT", "Apache-2.0"},
         "# SPDX-License-Identifier: CC-BY-SA-4.0": {"CC-BY-SA-4.0"},
+        "/* SPDX-License-Identifier: MIT-0 */": {"MIT-0"},
+        "# spdx-license-identifier: mit AND BSD-3-Clause": {"MIT", "BSD"},
+        "# SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR (Zlib AND EPL-2.0).": {"GPL-2.0", "Zlib", "EPL-2.0"},
+        "# SPDX-License-Identifier:\n# SPDX-License-Identifier: ISC, SPDX-License-Identifier: GPL-3.0+": {"ISC", "GPL-3.0"},
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": {"GPL-3.0"},
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": {"LGPL-3.0"},
+        "(See accompanying file or distributed under the Boost Software License, Version 1.0.)": {"BSL-1.0"},
     }
     found = {i: set() for i in range(len(texts))}
     for r in license_scan.scan_licenses(table(spark, [f"{prose(9, 20)}\n{t} {prose(8, 20)}" for t in texts]), license_scan.notices(spark)).collect():
@@ -324,6 +331,30 @@ def test_standard_license_notices_are_known(spark):
     assert list(found.values()) == list(texts.values())
 
 
+def test_license_matches_equal_direct_containment(spark):
+    def runs(text):
+        words = [word for word in re.split(r"[\W_]+", text.lower()) if word]
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    # Made-up texts: parts of notices, with a word changed here and there.
+    draw, long_ones = random.Random(3), [notice for notice in license_scan.NOTICES if runs(notice[2])]
+    texts = []
+    for i in range(150):
+        words = draw.choice(long_ones)[2].split()
+        words = words[draw.choice([0, 0, 1, 2]) :]
+        if draw.random() < 0.4:
+            words[draw.randrange(len(words))] = "other"
+        texts.append(f"{prose(i, 12)} {' '.join(words)} {prose(i + 1, 12)}")
+    expected = set()
+    for i, text in enumerate(texts):
+        held = [(family, len(runs(text) & runs(notice)) / len(runs(notice)), name) for name, family, notice in long_ones]
+        best = {family: max(share for f, share, _ in held if f == family) for family, _, _ in held}
+        expected |= {(i, name, share) for family, share, name in held if share >= 0.8 and share == best[family]}
+    found = license_scan.scan_licenses(table(spark, texts), license_scan.notices(spark, long_ones)).collect()
+    assert {(r.doc_id, r.license, r.containment) for r in found} == expected
+    assert 30 < len({i for i, _, _ in expected}) < 150
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(5, "http://e.org/ö", "<p>é</p>"), (3, None, "<p>é</p>"), (7, "u", None), (9, "v", ""), (1, "w", "P*M\x18\0\0\0\0" * 9)]
     path = str(tmp_path / "warc")
