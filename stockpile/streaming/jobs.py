@@ -1,7 +1,7 @@
 """Streaming jobs over the event log and the raw channel feeds.
 
 Row-level steps (decoding, validation, deltas, normalisation) are the same
-column expressions as in batch. The stock fold keeps one state row per key in
+column expressions as in batch. The stock fold keeps the state of a group of keys in
 ``applyInPandasWithState`` (window functions are not available on streams);
 its output is appended to a Parquet file sink, whose checkpointed metadata
 log makes each micro-batch's files visible exactly once even when a batch is
@@ -89,11 +89,15 @@ def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, se
         valid = valid.withColumn("applies", applies).withColumn("quantity_delta", F.when(applies, F.col("quantity_delta")).otherwise(0))
     else:
         valid = valid.where(applies).withColumn("applies", F.lit(True))
+    key_group = F.pmod(F.xxhash64("record_key"), F.lit(fold_state.KEY_GROUPS)).alias("key_group")
+    # 16 bytes stand for a key and an event id.
+    seen_as = [F.unhex(F.md5(F.concat(F.md5("record_key"), "event_id"))).alias("event_id")] if dedup else []
     events = D.event_deltas(valid).select(
+        key_group,
         "record_key",
         "log_partition",
         "log_offset",
-        "event_id",
+        *seen_as,
         "sku",
         "location_id",
         "d_on_hand",
@@ -104,8 +108,8 @@ def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, se
         F.unix_micros("record_ts").alias("record_micros"),
     )
     if seed is None and not dedup:
-        out = events.groupBy("record_key").applyInPandasWithState(
-            fold_state.make_fold(emit=emit),
+        out = events.groupBy("key_group").applyInPandasWithState(
+            fold_state.make_group_fold(emit=emit),
             fold_state.OUTPUT_SCHEMA,
             fold_state.STATE_STRUCT,
             "append",
@@ -115,6 +119,7 @@ def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, se
         # This operator keeps its state in RocksDB. A snapshot becomes its initial state, read once when the query starts.
         records.sparkSession.conf.set(STATE_STORE_PROVIDER_CONF, ROCKSDB_PROVIDER)
         initial = None if seed is None else seed.select(
+            key_group,
             "record_key",
             "on_hand",
             "reserved",
@@ -124,8 +129,8 @@ def stock_updates(records: DataFrame, emit: str = "all", dedup: bool = False, se
             "sku",
             "location_id",
             F.unix_micros("last_updated").alias("last_updated_micros"),
-        ).groupBy("record_key")
-        out = events.groupBy("record_key").transformWithStateInPandas(
+        ).groupBy("key_group")
+        out = events.groupBy("key_group").transformWithStateInPandas(
             statefulProcessor=fold_state.StockProcessor(emit=emit, dedup=dedup),
             outputStructType=fold_state.OUTPUT_SCHEMA,
             outputMode="Append",
@@ -338,22 +343,12 @@ def current_stock(updates: DataFrame, seed: DataFrame | None = None) -> DataFram
 def live_stock(spark: SparkSession, checkpoint: str, keys: list[str] | None = None) -> DataFrame:
     """Current stock straight from a running (or stopped) stock stream's state store.
 
-    Reads the per-key state of the fold through Spark's state data source at
+    Reads the state of the fold through Spark's state data source at
     the latest committed batch, so keys can be looked up without a published
     table. ``keys`` narrows it to the requested keys.
     """
-    state = spark.read.format("statestore").load(checkpoint)
-    stock = state.select(
-        F.col("key.record_key").alias("record_key"),
-        F.col("value.groupState.sku").alias("sku"),
-        F.col("value.groupState.location_id").alias("location_id"),
-        F.col("value.groupState.on_hand").alias("on_hand"),
-        F.col("value.groupState.reserved").alias("reserved"),
-        F.col("value.groupState.in_transit").alias("in_transit"),
-        F.timestamp_micros(F.col("value.groupState.last_updated_micros")).alias("last_updated"),
-        F.col("value.groupState.version").alias("version"),
-        F.col("value.groupState.last_offset").alias("last_offset"),
-    ).where(F.col("version") > 0)
+    groups = spark.read.format("statestore").load(checkpoint).select("value.groupState.*")
+    stock = groups.select(F.inline(F.arrays_zip(*groups.columns))).withColumn("last_updated", F.timestamp_micros("last_updated_micros"))
     if keys is not None:
         stock = stock.where(F.col("record_key").isin(*dict.fromkeys(keys)))
     return with_derived(stock).select(*schemas.STOCK_COLUMNS)

@@ -1,12 +1,13 @@
 """The streaming fold's per-key function, driven directly with pandas batches."""
 
 import datetime as dt
+import random
 
 import pandas as pd
 
 from stockpile import schemas
 from stockpile.streaming import jobs
-from stockpile.streaming.fold_state import fold_step, make_fold
+from stockpile.streaming.fold_state import fold_step, make_fold, make_group_fold
 
 
 class State:
@@ -88,3 +89,19 @@ def test_large_counters_stay_exact_beside_stale_rows():
     out = run(fold, state, [(1, 0, "a", "S", "L", large - 2, 0, 0, 1, 1), (2, 0, "b", "S", "L", 2, 0, 0, 2, 2)])
     assert list(out.kind) == ["stale", "update"]
     assert out.on_hand.isna().tolist() == [True, False] and out.on_hand[1] == large
+
+
+def test_a_group_of_keys_folds_in_one_call_like_each_key_alone():
+    draw, group, alone = random.Random(3), State(), {key: State() for key in "abcde"}
+    for first in (0, 40, 80):
+        # Offsets overlap with the batch before, so some rows are stale; some keys are new.
+        keys = "abcde"[: 3 + first // 40]
+        rows = [(draw.choice(keys), offset, offset % 2) for offset in range(max(0, first - 10), first + 40)]
+        rows = [(k, o, p, str(o), f"sku {o}", "L", draw.randint(-9, 9), draw.randint(-9, 9), 0, o, o) for k, o, p in rows]
+        draw.shuffle(rows)
+        together = pd.concat(make_group_fold()((7,), iter([batch([r[1:] for r in rows]).assign(record_key=[r[0] for r in rows])]), group))
+        for key in keys:
+            expected = pd.concat(make_fold()((key,), iter([batch([r[1:] for r in rows if r[0] == key])]), alone[key]))
+            found = together[together.record_key == key]
+            assert found.astype(object).where(found.notna(), None).values.tolist() == expected.astype(object).where(expected.notna(), None).values.tolist()
+    assert {key: state for *state, key in zip(*group.value)} == {key: list(state.value) for key, state in alone.items()}
