@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor
 
-BLOCK = 65_536  # offsets per group
+BLOCK = 1_048_576  # offsets per group; a log with many gaps has few records in each, and every group costs a call
 RANGES = "first array<long>, last array<long>"
 
 

@@ -36,3 +36,12 @@ def test_state_stays_flat_over_a_log_without_gaps(spark, tmp_path):
     assert sizes == [2, 2, 2]
     passed = spark.read.parquet(out)
     assert passed.count() == passed.distinct().count() == 2 * 900
+
+
+def test_a_sparse_log_has_few_groups(spark, tmp_path):
+    log, out, checkpoint = (str(tmp_path / name) for name in ("log", "positions", "checkpoint"))
+    rows = [(0, o * 100_000, "k", None, dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc)) for o in range(10)]
+    spark.createDataFrame(rows, schemas.ENVELOPE).coalesce(1).write.parquet(log)
+    jobs.start_file_sink(jobs.log_positions(jobs.read_log_stream(spark, log)), out, checkpoint).awaitTermination()
+    assert spark.read.parquet(out).count() == 10
+    assert spark.read.format("statestore").option("stateVarName", "ranges").load(checkpoint).count() == 1
