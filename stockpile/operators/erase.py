@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpile.functions.sizing import broadcast_if_small
+from stockpile.session import checkpointed
 
 # A field userId up to its text, and the text as it is written, escapes included.
 _FIELD = r'"userId"\s*+:\s*+'
@@ -35,7 +36,8 @@ def erase_user_ids(records: DataFrame, user_ids: DataFrame) -> DataFrame:
     ids = user_ids.select("user_id").where("user_id is not null").distinct()
     written = F.explode(F.array_distinct(F.regexp_extract_all("value", F.lit(_FIELD + _TEXT), F.lit(1)))).alias("written")
     found = records.select(*_POSITION, written).withColumn("user_id", _unescaped(F.col("written"))).join(ids, "user_id", "left_semi")
-    changes = found.groupBy(*_POSITION).agg(F.collect_set("written").alias("erased"))
+    # Saved, since the log is searched for it, and ``user_ids`` may come from the log as well; it is read twice.
+    changes = checkpointed(found.groupBy(*_POSITION).agg(F.collect_set("written").alias("erased")))
     cleaned = F.aggregate("erased", F.col("value"), _without)
     result = records.join(broadcast_if_small(changes), _POSITION, "left").withColumn("value", F.coalesce(cleaned, "value"))
     if "user_id" in records.columns:
