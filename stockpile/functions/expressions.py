@@ -73,14 +73,19 @@ def variant_text(variant: Column, field: str) -> Column:
     return F.try_variant_get(variant, f"$[0].{field}", "string")
 
 
-def integer_field(variant: Column, field: str, quoted: bool = True) -> tuple[Column, Column]:
-    """(value, bad) for a 64-bit integer field.
+def variant_texts(variant: Column, fields: list[str]) -> Column:
+    """A struct of fields as text (``variant_text``), taken from the object in one go."""
+    return F.try_variant_get(variant, "$[0]", f"struct<{', '.join(f'`{field}`: string' for field in fields)}>")
+
+
+def integer_field(variant: Column, field: str, quoted: bool = True, text: Column | None = None) -> tuple[Column, Column]:
+    """(value, bad) for a 64-bit integer field, whose ``text`` may be given if it has been taken already.
 
     ``value`` is null when the field is missing or null. ``bad`` is true when
     it is present but not an integer within 64 bits (a quoted integer counts
     only if ``quoted``; fractions such as 5.0, exponents, words and booleans do not).
     """
-    text = variant_text(variant, field)
+    text = variant_text(variant, field) if text is None else text
     kinds = ("BIGINT", "STRING") if quoted else ("BIGINT",)
     value = F.when(text.rlike(_INTEGER_PATTERN) & field_kind(variant, field).isin(*kinds), text.try_cast("bigint"))
     bad = text.isNotNull() & value.isNull()
@@ -95,14 +100,14 @@ def epoch_seconds_to_timestamp(seconds: Column) -> Column:
     return F.timestamp_micros(micros)
 
 
-def instant_field(variant: Column, field: str) -> tuple[Column, Column]:
-    """(timestamp, bad) for an instant given as ISO-8601 text or epoch seconds.
+def instant_field(variant: Column, field: str, text: Column | None = None) -> tuple[Column, Column]:
+    """(timestamp, bad) for an instant given as ISO-8601 text or epoch seconds; ``text`` as in ``integer_field``.
 
     ISO text must carry a zone; a JSON number (not a quoted one) is read
     exactly as decimal seconds, never through a double. Sub-microsecond digits
     are cut off.
     """
-    text = variant_text(variant, field)
+    text = variant_text(variant, field) if text is None else text
     seconds = F.try_variant_get(variant, f"$[0].{field}", "decimal(38,18)")
     is_number = ~field_kind(variant, field).isin("STRING", "BOOLEAN")
     from_iso = F.when(text.rlike(_ISO_INSTANT_PATTERN), text.try_cast("timestamp"))

@@ -15,6 +15,9 @@ from stockpile import schemas
 from stockpile.functions import expressions as X
 from stockpile.sources.tables import distinct_records, spread_input
 
+PAYLOAD_FIELDS = [
+    "eventId", "eventType", "sku", "locationId", "quantityDelta", "sourceSystem", "timestamp", "correlationId", "userId", "reason"
+]
 DECODED_COLUMNS = schemas.EVENT_COLUMNS + ["decode_error"]
 VALIDATED_COLUMNS = schemas.EVENT_COLUMNS + ["reject_reason"]
 DEAD_LETTER_COLUMNS = schemas.EVENT_COLUMNS + ["value", "reject_reason"]
@@ -29,12 +32,16 @@ def decode_events(records: DataFrame, keep_value: bool = False) -> DataFrame:
     null. Rows with a decode error carry null payload columns. A missing or
     null quantity becomes 0; unknown fields are ignored.
     """
-    value = F.col("value")
+    value, v, text = F.col("value"), F.col("_v"), F.col("_text")
     parsed = records.withColumn("_v", X.parse_json_variant(value))
-    v = F.col("_v")
-    quantity, bad_quantity = X.integer_field(v, "quantityDelta")
-    event_ts, bad_ts = X.instant_field(v, "timestamp")
-    event_type = X.variant_text(v, "eventType")
+    # Each step is a column of its own, so what several later ones need is computed once.
+    texts = parsed.withColumn("_text", X.variant_texts(v, PAYLOAD_FIELDS))
+    quantity, _ = X.integer_field(v, "quantityDelta", text=text["quantityDelta"])
+    event_ts, _ = X.instant_field(v, "timestamp", text=text["timestamp"])
+    typed = texts.withColumns({"_quantity": quantity, "_event_ts": event_ts})
+    bad_quantity = text["quantityDelta"].isNotNull() & F.col("_quantity").isNull()
+    bad_ts = text["timestamp"].isNotNull() & F.col("_event_ts").isNull()
+    event_type = text["eventType"]
 
     decode_error = (
         F.when(X.is_null_payload(value), F.lit("null_event"))
@@ -42,18 +49,18 @@ def decode_events(records: DataFrame, keep_value: bool = False) -> DataFrame:
         .when(event_type.isNotNull() & ~X.is_known_event_type(event_type), F.lit("unknown_event_type"))
     )
     fields = {
-        "event_id": X.variant_text(v, "eventId"),
+        "event_id": text["eventId"],
         "event_type": event_type,
-        "sku": X.variant_text(v, "sku"),
-        "location_id": X.variant_text(v, "locationId"),
-        "quantity_delta": F.coalesce(quantity, F.lit(0).cast("bigint")),
-        "source_system": X.variant_text(v, "sourceSystem"),
-        "event_ts": event_ts,
-        "correlation_id": X.variant_text(v, "correlationId"),
-        "user_id": X.variant_text(v, "userId"),
-        "reason": X.variant_text(v, "reason"),
+        "sku": text["sku"],
+        "location_id": text["locationId"],
+        "quantity_delta": F.coalesce("_quantity", F.lit(0).cast("bigint")),
+        "source_system": text["sourceSystem"],
+        "event_ts": F.col("_event_ts"),
+        "correlation_id": text["correlationId"],
+        "user_id": text["userId"],
+        "reason": text["reason"],
     }
-    with_error = parsed.withColumn("decode_error", decode_error)
+    with_error = typed.withColumn("decode_error", decode_error)
     ok = F.col("decode_error").isNull()
     decoded = F.struct(
         "log_partition",

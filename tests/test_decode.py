@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import brute_force as B
 from conftest import data_dir
+from stockpile import schemas
 from stockpile.operators import decode as D
 from stockpile.operators.topic import decode_stock_topic
 from stockpile.operators import encode as E
@@ -153,3 +154,10 @@ def test_stock_topic_fields_have_to_be_of_their_kind(spark):
     topic = spark.createDataFrame(rows, "log_partition int, log_offset bigint, record_key string, record_ts timestamp, value string")
     errors = {r["log_offset"]: r["parse_error"] for r in decode_stock_topic(topic).collect()}
     assert errors == {0: None, 1: "malformed_json", 2: "malformed_json", 3: "malformed_json", 4: None, 5: "malformed_json"}
+
+
+def test_payload_fields_are_taken_from_the_parsed_json_in_one_go(spark):
+    records = spark.createDataFrame([(0, 1, "A:s", '{"eventId":"e"}', dt.datetime(2026, 2, 2))], schemas.ENVELOPE)
+    plan = D.decode_events(records)._jdf.queryExecution().optimizedPlan().toString()
+    # All texts at once, then what tells the kind of the quantity and the time.
+    assert plan.count("try_variant_get(") <= 7
