@@ -17,7 +17,7 @@ this. Null and empty texts have no words. Rows with a null id neither remove
 nor lose words. Rows with equal ids count as one document, but each loses the
 words of its own text.
 
-Texts are compressed before they are shuffled, and what is noted about them are
+Texts are compressed and shuffled once, by id, and what is noted about them are
 positions and hashes of 32 bits, so the disk space needed stays a small multiple
 of the table's.
 """
@@ -34,14 +34,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpile.llm.fm_index import FmIndex
-from stockpile.llm.storage import saved
-from stockpile.llm.text import encoded, map_batches, window_codes, word_codes
+from stockpile.llm.storage import dealt_by, saved
+from stockpile.llm.text import encoded, map_batches, mixed, window_codes, word_codes
 
 WINDOW = 13
 RUN = 8
-CHARS_PER_BUCKET = 64_000_000  # of text, whose run hashes one task compares
-STRETCHES_PER_SHARD = 200_000
-BROADCAST_BYTES = 32 << 20
+CHARS_PER_BUCKET = 32_000_000  # of text, whose run hashes one task compares
+STRETCHES_PER_SHARD = 25_000  # an index and its search take about 1.2 kB of memory for each
 WHOLE = -1  # noted instead of windows for a copy of an earlier text
 
 
@@ -74,31 +73,37 @@ def _halves(codes: np.ndarray) -> np.ndarray:
     return (codes >> np.uint64(32)).astype(np.uint32)
 
 
-def _beside(documents: DataFrame, notes: DataFrame, on: list[str], how: str = "left") -> DataFrame:
-    """``documents`` joined with ``notes``, which are broadcast only if they are measured to be small."""
-    size = notes.agg(F.sum(4 * F.size("note") + 40)).first()[0] or 0
-    return documents.join(F.broadcast(notes) if size <= BROADCAST_BYTES else notes, on, how)
+PARCEL = "place long, runs binary, owners binary"
+
+
+def _parcels(runs: np.ndarray, owners: np.ndarray, place: np.ndarray, places: int) -> list[pa.Array]:
+    """Columns of ``PARCEL``: one row for each place that gets any of the ``runs``."""
+    order = np.argsort(place, kind="stable")
+    bounds = np.searchsorted(place[order], np.arange(places + 1))
+    parts = [(b, order[i:j]) for b, (i, j) in enumerate(zip(bounds, bounds[1:])) if i < j]
+    # Steps from owner to owner are small numbers, which compress well.
+    columns = [[b for b, _ in parts], [runs[p].tobytes() for _, p in parts], [np.diff(owners[p], prepend=0).tobytes() for _, p in parts]]
+    return [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.binary(), pa.binary()])]
+
+
+def _opened(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of all ``parcels`` and their owners."""
+    runs = np.frombuffer(b"".join(parcels.column("runs").to_pylist()), np.uint32)
+    return runs, np.concatenate([np.cumsum(np.frombuffer(steps, np.int64)) for steps in parcels.column("owners").to_pylist()])
 
 
 def _shared_runs(documents: DataFrame, buckets: int) -> DataFrame:
     """``doc_id, note``: half the hash of each of a document's runs that other documents hold, too."""
+    names = ["place", "runs", "owners"]
 
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = batch.column("doc_id").to_numpy()
         found = [np.unique(filed_windows(word_codes(_words(text)))[0]) for text in batch.column("text").to_pylist()]
-        runs, owner = np.concatenate(found), np.repeat(ids, [len(x) for x in found])
-        bucket = (runs % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        parts = [(b, order[i:j]) for b, (i, j) in enumerate(zip(bounds, bounds[1:])) if i < j]
-        # Steps from owner to owner are small numbers, which compress well.
-        columns = [[b for b, _ in parts], [_halves(runs[p]).tobytes() for _, p in parts], [np.diff(owner[p], prepend=0).tobytes() for _, p in parts]]
-        types = [pa.int64(), pa.binary(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "runs", "owners"])
+        runs, owners = np.concatenate(found), np.repeat(ids, [len(x) for x in found])
+        return pa.RecordBatch.from_arrays(_parcels(_halves(runs), owners, (runs % np.uint64(buckets)).astype(np.int64), buckets), names)
 
     def compare(bucket: pa.Table) -> pa.Table:
-        runs = np.frombuffer(b"".join(bucket.column("runs").to_pylist()), np.uint32)
-        owners = np.concatenate([np.cumsum(np.frombuffer(steps, np.int64)) for steps in bucket.column("owners").to_pylist()])
+        runs, owners = _opened(bucket)
         order = np.argsort(runs, kind="stable")
         runs, owners = runs[order], owners[order]
         starts = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
@@ -106,14 +111,21 @@ def _shared_runs(documents: DataFrame, buckets: int) -> DataFrame:
         several = np.repeat(np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts), sizes)
         runs, owners = runs[several], owners[several]
         order = np.argsort(owners, kind="stable")
+        runs, owners = runs[order], owners[order]
+        place = (mixed(owners.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        return pa.table(_parcels(runs, owners, place, buckets), names)
+
+    def note(place: pa.Table) -> pa.Table:
+        runs, owners = _opened(place)
+        order = np.argsort(owners, kind="stable")
         ids, firsts = np.unique(owners[order], return_index=True)
         ends = pa.array(np.append(firsts, len(order)), pa.int32())
-        note = pa.ListArray.from_arrays(ends, pa.array(runs[order].view(np.int32), pa.int32()))
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "note": note})
+        notes = pa.ListArray.from_arrays(ends, pa.array(runs[order].view(np.int32), pa.int32()))
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "note": notes})
 
-    dealt = map_batches(documents.select("doc_id", "text"), deal, "bucket long, runs binary, owners binary")
-    shared = dealt.groupBy("bucket").applyInArrow(compare, "doc_id long, note array<int>")
-    return shared.groupBy("doc_id").agg(F.flatten(F.collect_list("note")).alias("note"))
+    dealt = map_batches(documents.select("doc_id", "text"), deal, PARCEL)
+    shared = dealt.groupBy("place").applyInArrow(compare, PARCEL)
+    return shared.groupBy("place").applyInArrow(note, "doc_id long, note array<int>")
 
 
 def _stretches(documents: DataFrame) -> DataFrame:
@@ -182,24 +194,28 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     digests = saved(digests, "digests")
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = digests.join(first, "digest").where("doc_id > first_id").select("doc_id", "text_key").distinct()
-    copies = saved(copies.withColumn("note", F.array(F.lit(WHOLE))), "copies")
+    copies = saved(copies, "copies")
     buckets = math.ceil((digests.agg(F.sum("n")).first()[0] or 1) / CHARS_PER_BUCKET)
-    packed, row = _packed(documents), ["doc_id", "text_key"]
-    originals = _beside(packed.where("doc_id is not null"), copies, row, "left_anti")
-    shared = saved(_shared_runs(originals, buckets), "shared-runs")
-    stretches = saved(_stretches(_beside(originals, shared, ["doc_id"], "inner")), "stretches")
+    packed = _packed(documents)
+    texts = dealt_by(packed.where("doc_id is not null"), "doc_id", buckets)
+    copied = copies.groupBy("doc_id").agg(F.collect_list("text_key").alias("copied"))
+    originals = texts.join(copied, "doc_id", "left").where("copied is null or not array_contains(copied, text_key)").drop("copied")
+    stretches = saved(_stretches(originals.join(_shared_runs(originals, buckets), "doc_id")), "stretches")
     stretch = F.xxhash64("words").alias("stretch")
     distinct = stretches.groupBy("run", "words").agg(F.min("doc_id").alias("holder")).select("run", stretch, "words", "holder")
     distinct = saved(distinct, "distinct")
     shards = math.ceil(distinct.count() / STRETCHES_PER_SHARD)
     earliest = _earliest(distinct, max(shards, 1))
     held_before = F.transform("earliest", lambda holder, i: F.when(holder < F.col("doc_id"), F.col("first") + i))
-    notes = (
-        stretches.select(*row, "first", "run", stretch).join(earliest, ["run", "stretch"])
-        .select(*row, F.array_compact(held_before).alias("windows")).where(F.size("windows") > 0)
-        .groupBy(*row).agg(F.flatten(F.collect_list("windows")).alias("note"))
+    windows = (
+        stretches.select("doc_id", "text_key", "first", "run", stretch).join(earliest, ["run", "stretch"])
+        .select("doc_id", "text_key", F.array_compact(held_before).alias("windows")).where(F.size("windows") > 0)
     )
-    notes = saved(notes.unionByName(copies), "notes")
+    windows = windows.unionByName(copies.withColumn("windows", F.array(F.lit(WHOLE))))
+    notes = saved(windows.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "windows")).alias("notes")), "notes")
+    own = F.filter("notes", lambda n: n["text_key"] == F.col("text_key"))
+    noted = texts.join(notes, "doc_id", "left").select("doc_id", "text", F.flatten(F.transform(own, lambda n: n["windows"])).alias("note"))
+    without_id = packed.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<int>").alias("note"))
 
     def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
         n_words, n_removed, digests, texts = [], [], [], []
@@ -218,4 +234,4 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_words", "n_removed", "kept_sha256", "kept"])
 
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"
-    return map_batches(_beside(packed, notes, row), keep, schema)
+    return map_batches(noted.unionByName(without_id), keep, schema)

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -16,7 +17,7 @@ from stockpile.llm import license_scan, mixing, near_duplicates, packing, person
 from stockpile.llm.boosted_trees import train
 from stockpile.llm.hash_forest import forest_size, nearest_neighbours, ranges_seen
 from stockpile.llm.packing_plan import plan_sequences
-from stockpile.llm.repeated_passages import remove_repeated_passages
+from stockpile.llm.repeated_passages import STRETCHES_PER_SHARD, earliest_holders, remove_repeated_passages
 from stockpile.llm.web_archive import DICTIONARY_MAGIC, archive_records, parse_record, read_archives, train_dictionary, warc_record, write_archives
 
 SCHEMA = "doc_id long, text string, source string, size string, bands int"  # the last two clash with columns made on the way
@@ -146,6 +147,25 @@ def test_repeated_passages_match_every_window(documents):
     assert found[12][1] == 60
 
 
+def test_a_shard_of_passages_takes_little_memory():
+    draw = np.random.default_rng(1)
+    stretches = [draw.integers(0, 50_000, 18).astype(np.uint32).tobytes() for _ in range(STRETCHES_PER_SHARD)]
+    tracemalloc.start()
+    earliest_holders(stretches, np.arange(len(stretches)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+
+
+def test_rows_of_one_id_lose_the_words_of_their_own_text(spark):
+    shared, other = prose(21, 30), prose(22, 30)
+    rows = [(1, shared), (2, f"{prose(23, 20)} {shared}"), (2, other), (None, shared), (3, other), (3, f"{other} end")]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_words", "n_removed")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(1, 30, 0), (2, 50, 30), (2, 30, 0), (None, 30, 0), (3, 30, 30), (3, 31, 30)], key=str
+    )
+
+
 def test_packing_places_every_token_once(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, capacity = Tokenizer.from_file(path), 64
